@@ -18,8 +18,10 @@ from playstats.operators.attribution import primary_artist_plays, primary_genre_
 from playstats.operators.measures import track_play_measures as track_measures
 from playstats.operators.ordering import number_rows
 from playstats.operators.plays import play_history_build as build_plays
-from playstats.plans import dashboard, marts, quality
-from playstats.session import use_utc
+from playstats.plans import dashboard, jobs, marts, publish, quality
+from playstats.schemas import ARTIST_COLUMNS, PLAY_COLUMNS, STORED_SNAPSHOT_COLUMNS
+from playstats.session import fresh_dir, use_utc
+from playstats.sources import play_store
 from playstats.sources import feed
 from playstats.sources.artist_lookups import parse_artist_responses as parse_lookups
 from playstats.sources.tables import LandedTables
@@ -339,3 +341,69 @@ def mart_models(plays: DataFrame, artists: DataFrame) -> dict[str, DataFrame]:
 def warehouse_tests(spark, folder):
     t = _tables(spark, folder)
     return quality.column_assertions(mart_models(build_plays(t.feed_snapshots), t.artists))
+
+
+# --- jobs that write tables (each into a fresh folder under the scratch root) --
+
+def feed_snapshot_ingest(spark, folder):
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "snapshot-ingest")
+    jobs.ingest_snapshots(t.feed_snapshots, f"{root}/snapshots", f"{root}/quarantine")
+    return jobs.read_stored_snapshots(spark, f"{root}/snapshots").select(*STORED_SNAPSHOT_COLUMNS)
+
+
+def play_history_build(spark, folder):
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "play-build")
+    jobs.build_play_table(t.feed_snapshots, f"{root}/plays", f"{root}/rejects")
+    return play_store.read_plays(spark, f"{root}/plays").select(*PLAY_COLUMNS)
+
+
+def upsert_artists_job(spark, folder):
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "artist-upsert")
+    jobs.upsert_artist_lookups(t.artists, parse_lookups(t.artist_responses), NOW, f"{root}/artists")
+    return spark.read.parquet(f"{root}/artists").select(*ARTIST_COLUMNS)
+
+
+def artist_enrichment_on_ingest(spark, folder):
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "artist-enrichment")
+    stored = feed.storable_snapshots(t.feed_snapshots, distinct=False)
+    jobs.enrich_artists(stored, t.artists, parse_lookups(t.artist_responses), NOW,
+                        f"{root}/artists", f"{root}/unresolved")
+    return spark.read.parquet(f"{root}/artists").select(*ARTIST_COLUMNS)
+
+
+def artist_metadata_backfill(spark, folder):
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "artist-backfill")
+    jobs.backfill_artists(t.feed_snapshots, t.artists, parse_lookups(t.artist_responses), NOW,
+                          f"{root}/artists", f"{root}/plan", f"{root}/summary")
+    return spark.read.parquet(f"{root}/artists").select(*ARTIST_COLUMNS)
+
+
+def _written_plays(spark, t: LandedTables, root: str) -> DataFrame:
+    """Build and write the play table, then read it back (cuts the lineage)."""
+    jobs.build_play_table(t.feed_snapshots, f"{root}/plays", f"{root}/rejects")
+    return play_store.read_plays(spark, f"{root}/plays").select(*PLAY_COLUMNS)
+
+
+def mart_refresh(spark, folder):
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "mart-refresh")
+    plays = _written_plays(spark, t, root)
+    return publish.publish_tables(spark, publish.build_marts(plays, t.artists), f"{root}/marts",
+                                  "analytics", publish.MART_DESCRIPTIONS)
+
+
+def dashboard_refresh(spark, folder):
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "dashboard-refresh")
+    plays = _written_plays(spark, t, root)
+    summary = publish.publish_tables(spark, publish.build_marts(plays, t.artists),
+                                     f"{root}/marts", "analytics", publish.MART_DESCRIPTIONS)
+    published = {r["table"]: spark.table(r["qualified_name"]) for r in summary.collect()}
+    reads = publish.dashboard_reads(published, _listeners(t), TODAY, FROM_DATE, CHART_DAYS)
+    return publish.publish_tables(spark, reads, f"{root}/reads", "dashboard",
+                                  {name: f"Dashboard read: {name}" for name in reads})
