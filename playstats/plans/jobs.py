@@ -31,7 +31,7 @@ _COUNT_SHAPE = f"items ARRAY<STRUCT<played_at: STRING>>, {schemas.CORRUPT} STRIN
 
 
 
-def _append_new(df: DataFrame, path: str, key: list[str], ddl: str,
+def append_new(df: DataFrame, path: str, key: list[str], ddl: str,
                 partition_by: str | None = None) -> None:
     """Append rows whose key the table at ``path`` does not hold yet."""
     spark = df.sparkSession
@@ -60,10 +60,10 @@ def ingest_snapshots(landed: DataFrame, table_path: str, quarantine_path: str) -
     keep = (classified.where(F.col("status") == "ok").dropDuplicates(["id"])
             .select(*schemas.STORED_SNAPSHOT_COLUMNS,
                     F.to_date("collected_at").alias(SNAPSHOT_PARTITION)))
-    _append_new(keep, table_path, ["id"], STORED_SNAPSHOT_DDL, SNAPSHOT_PARTITION)
+    append_new(keep, table_path, ["id"], STORED_SNAPSHOT_DDL, SNAPSHOT_PARTITION)
     bad = (classified.where(F.col("status") == "invalid").dropDuplicates(["id"])
            .select("id", "listener_id", "collected_at", "landed_at", "payload"))
-    _append_new(bad, quarantine_path, ["id"], QUARANTINE_DDL)
+    append_new(bad, quarantine_path, ["id"], QUARANTINE_DDL)
     summary = (classified.dropDuplicates(["id"]).groupBy()
                .agg(*[F.count_if(F.col("status") == s).alias(s) for s in
                       ("ok", "empty", "error", "invalid")]))
@@ -79,17 +79,17 @@ def read_stored_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SNAPSHOT_DDL).parquet(path)
 
 
-def _typed(snapshots: DataFrame) -> DataFrame:
+def typed_feed_items(snapshots: DataFrame) -> DataFrame:
     return typed_items(explode_items(snapshots))
 
 
-def _rejects(typed: DataFrame) -> DataFrame:
+def rejected_rows(typed: DataFrame) -> DataFrame:
     return (typed.where(F.col("reason").isNotNull())
             .select("snapshot_id", "listener_id", "position", "reason", "played_at_text")
             .dropDuplicates(["snapshot_id", "position"]))
 
 
-def _candidates(typed: DataFrame) -> DataFrame:
+def candidate_rows(typed: DataFrame) -> DataFrame:
     return (typed.where(F.col("reason").isNull())
             .withColumn("ingested_at", F.col("collected_at"))
             .withColumnRenamed("position", "item_position")
@@ -102,9 +102,9 @@ def build_play_table(snapshots: DataFrame, table_path: str, rejects_path: str) -
     Items are parsed once (kept on disk) and feed both outputs; landed copies
     of a response collapse in the deduplication.
     """
-    typed = _typed(snapshots).persist(StorageLevel.DISK_ONLY)
-    play_store.write_plays(keep_winners(_candidates(typed)), table_path)
-    _rejects(typed).write.mode("overwrite").parquet(rejects_path)
+    typed = typed_feed_items(snapshots).persist(StorageLevel.DISK_ONLY)
+    play_store.write_plays(keep_winners(candidate_rows(typed)), table_path)
+    rejected_rows(typed).write.mode("overwrite").parquet(rejects_path)
     typed.unpersist()
 
 
@@ -119,9 +119,9 @@ def load_play_increment(snapshots: DataFrame, table_path: str, rejects_path: str
     play_store.recover_pending(spark, table_path)
     stored = play_store.read_plays(spark, table_path)
     batch_snaps = snapshots_since(snapshots, stored)
-    typed = _typed(batch_snaps).persist(StorageLevel.DISK_ONLY)
-    batch = keep_winners(_candidates(typed))
-    _append_new(_rejects(typed), rejects_path, ["snapshot_id", "position"], REJECT_DDL)
+    typed = typed_feed_items(batch_snaps).persist(StorageLevel.DISK_ONLY)
+    batch = keep_winners(candidate_rows(typed))
+    append_new(rejected_rows(typed), rejects_path, ["snapshot_id", "position"], REJECT_DDL)
     parts = play_store.upsert_plays(spark, table_path, batch, batch_wins=True)
     typed.unpersist()
     return parts
