@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.schemas import ARTIST_COLUMNS
-from playstats.sources.feed import with_payload
+from playstats.sources.feed import valid_items, with_payload
 from playstats.sources.artist_lookups import CATALOGUE_COLUMNS
 
 METADATA_COLUMNS = ["artist_name", "image_url", "profile_url", "genres", "popularity"]
@@ -21,9 +21,10 @@ _FIRST_ARTIST_SHAPE = ("items ARRAY<STRUCT<track: STRUCT<artists: "
 
 def first_listed_artists(snapshots: DataFrame) -> DataFrame:
     """(lead_id, lead_name) of the first listed artist of every item of valid payloads."""
-    parsed = with_payload(snapshots, _FIRST_ARTIST_SHAPE).where("valid_json")
+    parsed = with_payload(snapshots, _FIRST_ARTIST_SHAPE)
     first = F.get(F.col("item.track.artists"), 0)
-    return (parsed.select(F.explode("doc.items").alias("item"))
+    items = valid_items(F.col("doc"), F.col("valid_json"))
+    return (parsed.select(F.explode(items).alias("item"))
             .select(first["id"].alias("lead_id"), first["name"].alias("lead_name")))
 
 

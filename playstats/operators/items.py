@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playstats.functions.images import tallest_image_url
 from playstats.functions.text import sorted_artist_names
 from playstats.functions.time import parse_instant
-from playstats.sources.feed import INTEGER_TEXT, with_payload
+from playstats.sources.feed import INTEGER_TEXT, valid_items, with_payload
 
 REASON_MISSING_PLAYED_AT = "missing_played_at"
 REASON_BAD_PLAYED_AT = "bad_played_at"
@@ -24,9 +24,9 @@ def explode_items(snapshots: DataFrame) -> DataFrame:
     remove them on narrow columns after projecting.
     """
     parsed = with_payload(snapshots)
-    return (parsed.where("valid_json")
-            .select(F.col("id").alias("snapshot_id"), "listener_id", "collected_at",
-                    F.posexplode("doc.items").alias("position", "item")))
+    items = valid_items(F.col("doc"), F.col("valid_json"))
+    return parsed.select(F.col("id").alias("snapshot_id"), "listener_id", "collected_at",
+                         F.posexplode(items).alias("position", "item"))
 
 
 def typed_items(items: DataFrame) -> DataFrame:

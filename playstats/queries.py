@@ -20,7 +20,7 @@ from playstats.operators.ordering import number_rows
 from playstats.operators.plays import play_history_build as build_plays
 from playstats.plans import dashboard, jobs, marts, publish, quality
 from playstats.schemas import ARTIST_COLUMNS, PLAY_COLUMNS, STORED_SNAPSHOT_COLUMNS
-from playstats.session import fresh_dir, use_utc
+from playstats.session import fresh_dir, materialize, use_utc
 from playstats.sources import play_store
 from playstats.sources import feed
 from playstats.sources.artist_lookups import parse_artist_responses as parse_lookups
@@ -39,9 +39,15 @@ def _tables(spark: SparkSession, folder: str) -> LandedTables:
 
 
 def _plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The play table built lazily, for queries that read it once."""
     return build_plays(_tables(spark, folder).feed_snapshots)
 
 
+def _shared_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The play table written once, for queries whose plans read it several times."""
+    return materialize(build_plays(_tables(spark, folder).feed_snapshots), "plays")
+
+
 def _listeners(t: LandedTables) -> DataFrame:
     return t.feed_snapshots.select("listener_id").distinct()
 
@@ -86,7 +92,7 @@ def play_history(spark, folder):
 
 def plays_after_cursor(spark, folder):
     t = _tables(spark, folder)
-    plays = build_plays(t.feed_snapshots)
+    plays = materialize(build_plays(t.feed_snapshots), "plays")
     cursor = feed.latest_cursor(t.feed_snapshots)
     joined = plays.join(cursor, "listener_id", "left")
     after = F.timestamp_millis(F.col("after_ms"))
@@ -167,11 +173,11 @@ def primary_genres(spark, folder):
 
 
 def latest_track_metadata(spark, folder):
-    return marts.latest_track_metadata_mart(_plays(spark, folder))
+    return marts.latest_track_metadata_mart(_shared_plays(spark, folder))
 
 
 def trailing_window_plays(spark, folder):
-    return windows.trailing_window_plays(_plays(spark, folder))
+    return windows.trailing_window_plays(_shared_plays(spark, folder))
 
 
 def calendar_period_plays(spark, folder):
@@ -183,13 +189,13 @@ def track_play_measures(spark, folder):
 
 
 def top_tracks_all_time(spark, folder):
-    return marts.top_tracks_all_time(track_measures(_plays(spark, folder)), n=10)
+    return marts.top_tracks_all_time(track_measures(_shared_plays(spark, folder)), n=10)
 
 
 # --- marts --------------------------------------------------------------------
 
 def recent_tracks(spark, folder):
-    return marts.recent_tracks(_plays(spark, folder))
+    return marts.recent_tracks(_shared_plays(spark, folder))
 
 
 def daily_listening_totals(spark, folder):
@@ -197,48 +203,48 @@ def daily_listening_totals(spark, folder):
 
 
 def listening_totals_windows(spark, folder):
-    return marts.listening_totals_windows(_plays(spark, folder))
+    return marts.listening_totals_windows(_shared_plays(spark, folder))
 
 
 def approx_listening_totals_windows(spark, folder):
-    return marts.approx_listening_totals_windows(_plays(spark, folder))
+    return marts.approx_listening_totals_windows(_shared_plays(spark, folder))
 
 
 def top_tracks_rolling(spark, folder):
-    return marts.top_tracks_rolling(_plays(spark, folder))
+    return marts.top_tracks_rolling(_shared_plays(spark, folder))
 
 
 def top_tracks_calendar(spark, folder):
-    return marts.top_tracks_calendar(_plays(spark, folder))
+    return marts.top_tracks_calendar(_shared_plays(spark, folder))
 
 
 def top_artists_rolling(spark, folder):
     t = _tables(spark, folder)
-    return marts.top_artists_rolling(build_plays(t.feed_snapshots), t.artists)
+    return marts.top_artists_rolling(materialize(build_plays(t.feed_snapshots), "plays"), t.artists)
 
 
 def top_artists_calendar(spark, folder):
     t = _tables(spark, folder)
-    return marts.top_artists_calendar(build_plays(t.feed_snapshots), t.artists)
+    return marts.top_artists_calendar(materialize(build_plays(t.feed_snapshots), "plays"), t.artists)
 
 
 def top_genres_rolling(spark, folder):
     t = _tables(spark, folder)
-    return marts.top_genres_rolling(build_plays(t.feed_snapshots), t.artists)
+    return marts.top_genres_rolling(materialize(build_plays(t.feed_snapshots), "plays"), t.artists)
 
 
 def top_genres_calendar(spark, folder):
     t = _tables(spark, folder)
-    return marts.top_genres_calendar(build_plays(t.feed_snapshots), t.artists)
+    return marts.top_genres_calendar(materialize(build_plays(t.feed_snapshots), "plays"), t.artists)
 
 
 def global_top_tracks_calendar(spark, folder):
-    return marts.global_top_tracks_calendar(_plays(spark, folder))
+    return marts.global_top_tracks_calendar(_shared_plays(spark, folder))
 
 
 def global_top_artists_rolling(spark, folder):
     t = _tables(spark, folder)
-    return marts.global_top_artists_rolling(build_plays(t.feed_snapshots), t.artists)
+    return marts.global_top_artists_rolling(materialize(build_plays(t.feed_snapshots), "plays"), t.artists)
 
 
 def global_daily_totals(spark, folder):
@@ -256,20 +262,20 @@ def recent_page(spark, folder):
 
 
 def rolling_leaderboard(spark, folder):
-    return dashboard.rolling_leaderboard(marts.top_tracks_rolling(_plays(spark, folder)))
+    return dashboard.rolling_leaderboard(marts.top_tracks_rolling(_shared_plays(spark, folder)))
 
 
 def calendar_leaderboard(spark, folder):
-    return dashboard.calendar_leaderboard(marts.top_tracks_calendar(_plays(spark, folder)))
+    return dashboard.calendar_leaderboard(marts.top_tracks_calendar(_shared_plays(spark, folder)))
 
 
 def totals_for_window(spark, folder):
-    return dashboard.totals_for_window(marts.listening_totals_windows(_plays(spark, folder)))
+    return dashboard.totals_for_window(marts.listening_totals_windows(_shared_plays(spark, folder)))
 
 
 def all_time_kpis(spark, folder):
     t = _tables(spark, folder)
-    totals = marts.listening_totals_windows(build_plays(t.feed_snapshots))
+    totals = marts.listening_totals_windows(materialize(build_plays(t.feed_snapshots), "plays"))
     return dashboard.all_time_kpis(totals, _listeners(t))
 
 
@@ -279,26 +285,26 @@ def daily_totals_range(spark, folder):
 
 
 def daily_minutes_series(spark, folder):
-    daily = marts.daily_listening_totals(_plays(spark, folder))
+    daily = marts.daily_listening_totals(_shared_plays(spark, folder))
     return dashboard.daily_minutes_series(daily, TODAY, CHART_DAYS)
 
 
 def today_minutes(spark, folder):
     t = _tables(spark, folder)
-    daily = marts.daily_listening_totals(build_plays(t.feed_snapshots))
+    daily = marts.daily_listening_totals(materialize(build_plays(t.feed_snapshots), "plays"))
     return dashboard.today_minutes(daily, _listeners(t), TODAY)
 
 
 def leaderboard_labels(spark, folder):
     t = _tables(spark, folder)
-    board = marts.top_genres_rolling(build_plays(t.feed_snapshots), t.artists)
+    board = marts.top_genres_rolling(materialize(build_plays(t.feed_snapshots), "plays"), t.artists)
     return dashboard.leaderboard_labels(board)
 
 
 # --- quality ------------------------------------------------------------------
 
 def play_null_report(spark, folder):
-    return quality.play_null_report(_plays(spark, folder))
+    return quality.play_null_report(_shared_plays(spark, folder))
 
 
 def duplicate_play_keys(spark, folder):
@@ -340,7 +346,7 @@ def mart_models(plays: DataFrame, artists: DataFrame) -> dict[str, DataFrame]:
 
 def warehouse_tests(spark, folder):
     t = _tables(spark, folder)
-    return quality.column_assertions(mart_models(build_plays(t.feed_snapshots), t.artists))
+    return quality.column_assertions(mart_models(materialize(build_plays(t.feed_snapshots), "plays"), t.artists))
 
 
 # --- jobs that write tables (each into a fresh folder under the scratch root) --

@@ -63,3 +63,17 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the scratch root."""
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the scratch root and return the read-back table.
+
+    Used where one intermediate feeds several branches of a plan: the branches
+    prune different columns, so Spark would otherwise recompute it for each.
+    The copy lives in the shared scratch folder, so a lost executor does not
+    lose it, and reads of it are still column-pruned.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

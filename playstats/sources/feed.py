@@ -21,6 +21,16 @@ def with_payload(snapshots: DataFrame, shape: str = schemas.FEED_PAYLOAD) -> Dat
             .withColumn("valid_json", is_valid_json(F.col("doc"), F.col("payload"))))
 
 
+def valid_items(doc: Column, valid_json: Column) -> Column:
+    """The items array of a well-formed payload, NULL otherwise.
+
+    Exploding this (rather than filtering on validity first) keeps the parse
+    in one projection: a filter on the parsed document would be pushed below
+    that projection and parse every payload again.
+    """
+    return F.when(valid_json, doc["items"])
+
+
 def snapshot_status(doc: Column, valid_json: Column) -> Column:
     """'invalid', 'error' (no items array), 'empty' (items = []) or 'ok'."""
     items = doc["items"]

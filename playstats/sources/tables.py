@@ -14,6 +14,19 @@ def read_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer splits than the session can run at once.
+
+    A table written as a few large, unsplittable row groups would otherwise be
+    parsed by a handful of tasks. Large inputs already have many splits and are
+    returned unchanged, so no shuffle is added where the scan is parallel.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 class LandedTables:
     """The feed responses, artist lookups and stored artist dimension in one folder.
 
@@ -30,7 +43,7 @@ class LandedTables:
 
     @property
     def feed_snapshots(self) -> DataFrame:
-        return read_table(self.spark, self.path("feed_snapshots"), schemas.FEED_SNAPSHOTS)
+        return spread(read_table(self.spark, self.path("feed_snapshots"), schemas.FEED_SNAPSHOTS))
 
     @property
     def artist_responses(self) -> DataFrame:
