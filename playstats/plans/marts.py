@@ -93,31 +93,44 @@ def listening_totals_windows(plays: DataFrame) -> DataFrame:
         *TIME, "first_played_at", "last_played_at")
 
 
-def approx_listening_totals_windows(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`listening_totals_windows`, with HyperLogLog++ distinct counts.
-
-    Everything comes out of one aggregation per listener with fixed-size
-    sketches, instead of two extra aggregations per distinct entity.
+def narrowest_window(played_at, anchor):
+    """Index in WINDOWS of the narrowest trailing window holding the play."""
+    tag = F.lit(len(WINDOWS) - 1)
+    for i in reversed(range(len(WINDOWS) - 1)):
+        tag = F.when(in_window(played_at, anchor, WINDOWS[i][2]), F.lit(i)).otherwise(tag)
+    return tag
+
+
+def approx_listening_totals_windows(plays: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """As :func:`listening_totals_windows`, with HLL sketch distinct counts.
+
+    Windows nest, so each play is tagged with its narrowest window, the plays
+    are aggregated per (listener, tag) into counts and mergeable HLL sketches,
+    and each tag row is then unioned into every window that contains it. No
+    per-entity aggregation is needed, which is what makes it cheap for many
+    listeners; ``lg_config_k=14`` keeps the relative error near 0.8%.
     """
     anchored = with_anchor(_with_primary_artist(plays), BY)
-    sketches = []
-    for i, (_, _, days) in enumerate(WINDOWS):
-        inside = in_window(F.col("played_at"), F.col("anchor"), days)
-        sketches += [F.approx_count_distinct(F.when(inside, F.col("track_id")), rsd).alias(f"t{i}"),
-                     F.approx_count_distinct(F.when(inside, F.col("primary_artist")), rsd).alias(f"a{i}")]
-    agg = windowed_measures(anchored, BY, extra_aggs=sketches)
-    entries = F.array(*[F.struct(F.lit(k).alias("window_key"), F.lit(label).alias("window_label"),
-                                 F.col(f"c{i}").alias("play_count"),
-                                 F.col(f"t{i}").alias("distinct_track_count"),
-                                 F.col(f"a{i}").alias("distinct_artist_count"),
-                                 F.col(f"d{i}").cast("bigint").alias("total_duration_ms"),
-                                 F.col(f"f{i}").alias("first_played_at"),
-                                 F.col(f"l{i}").alias("last_played_at"))
-                        for i, (k, label, _) in enumerate(WINDOWS)])
-    stacked = (agg.select(*BY, F.explode(entries).alias("w")).select(*BY, "w.*")
-               .where(F.col("play_count") > 0))
-    return _units(stacked).select(
-        *BY, *WINDOW, "play_count",
+    tagged = anchored.withColumn("tag", narrowest_window(F.col("played_at"), F.col("anchor")))
+    per_tag = tagged.groupBy(*BY, "tag").agg(
+        F.count(F.lit(1)).alias("play_count"),
+        F.sum(F.col("duration_ms").cast("bigint")).alias("total_duration_ms"),
+        F.min("played_at").alias("first_played_at"), F.max("played_at").alias("last_played_at"),
+        F.hll_sketch_agg("track_id", lg_config_k).alias("tracks"),
+        F.hll_sketch_agg("primary_artist", lg_config_k).alias("artists"))
+    keys = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(k).alias("window_key"),
+                              F.lit(label).alias("window_label"))
+                     for i, (k, label, _) in enumerate(WINDOWS)])
+    spread_up = per_tag.select("*", F.explode(F.filter(keys, lambda w: w["i"] >= F.col("tag"))).alias("w"))
+    windows = spread_up.groupBy(*BY, "w.window_key", "w.window_label").agg(
+        F.sum("play_count").alias("play_count"),
+        F.sum("total_duration_ms").alias("total_duration_ms"),
+        F.min("first_played_at").alias("first_played_at"),
+        F.max("last_played_at").alias("last_played_at"),
+        F.hll_sketch_estimate(F.hll_union_agg("tracks")).alias("distinct_track_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("artists")).alias("distinct_artist_count"))
+    return _units(windows).select(
+        *BY, *WINDOW, F.col("play_count").cast("bigint").alias("play_count"),
         F.least("distinct_track_count", "play_count").cast("bigint").alias("distinct_track_count"),
         F.least("distinct_artist_count", "play_count").cast("bigint").alias("distinct_artist_count"),
         *TIME, "first_played_at", "last_played_at")
