@@ -254,6 +254,232 @@ SELECT CAST(played_at AS DATE) AS play_date, count(*) AS play_count,
 FROM plays GROUP BY 1"""
 
 
+PRIMARY_CTE = r"""
+primary_plays AS (
+    SELECT *, trim(split_part(artist_names, ',', 1), ' ') AS artist_name
+    FROM plays WHERE coalesce(artist_names, '') <> ''
+)"""
+
+RECENT_TRACKS = "WITH " + PLAYS_CTE + r"""
+SELECT *, date_trunc('day', played_at) AS played_at_date, duration_ms / 60000.0::DOUBLE AS duration_minutes
+FROM (SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY played_at DESC) AS rn FROM plays)
+WHERE rn <= 50"""
+
+TRACK_PLAY_MEASURES = "WITH " + PLAYS_CTE + r"""
+SELECT listener_id, track_id, track_name, count(*) AS play_count,
+       CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms,
+       sum(duration_ms) / 60000.0::DOUBLE AS total_minutes,
+       sum(duration_ms) / 3600000.0::DOUBLE AS total_hours,
+       sum(duration_ms) / 86400000.0::DOUBLE AS total_days, max(played_at) AS last_played_at
+FROM plays WHERE track_id IS NOT NULL GROUP BY ALL"""
+
+RANK_TOP_N = "WITH " + PLAYS_CTE + r""",
+m AS (
+    SELECT listener_id, track_id, track_name, count(*) AS play_count,
+           CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms
+    FROM plays WHERE track_id IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM (
+    SELECT listener_id, row_number() OVER (PARTITION BY listener_id ORDER BY play_count DESC,
+               total_duration_ms DESC NULLS FIRST, track_name ASC NULLS LAST, track_id) AS rank,
+           track_id, track_name, play_count, total_duration_ms
+    FROM m) WHERE rank <= 10"""
+
+LATEST_TRACK_METADATA = "WITH " + PLAYS_CTE + r"""
+SELECT listener_id, track_id, l.n AS track_name, l.a AS artist_names, l.c AS album_cover_url,
+       l.p AS last_played_at
+FROM (SELECT listener_id, track_id,
+             arg_max({'n': track_name, 'a': artist_names, 'c': album_cover_url, 'p': played_at}, played_at) AS l
+      FROM plays WHERE track_id IS NOT NULL GROUP BY 1, 2)"""
+
+PRIMARY_ARTIST_PLAYS = "WITH " + PLAYS_CTE + "," + PRIMARY_CTE + r"""
+SELECT listener_id, played_at, artist_name, duration_ms FROM primary_plays"""
+
+PRIMARY_GENRE_PLAYS = "WITH " + PLAYS_CTE + "," + PRIMARY_CTE + r"""
+SELECT p.listener_id, p.played_at, d.artist_id, d.genres[1] AS genre, p.duration_ms
+FROM primary_plays p JOIN artists d ON trim(d.artist_name, ' ') = p.artist_name
+WHERE len(d.genres) > 0"""
+
+TRAILING_WINDOW_PLAYS = "WITH " + PLAYS_CTE + "," + WINDOWS_CTE + r""",
+anchors AS (SELECT listener_id, max(played_at) AS anchor FROM plays GROUP BY 1)
+SELECT p.listener_id, p.played_at, w.window_key, w.window_label
+FROM plays p JOIN anchors a USING (listener_id)
+JOIN windows w ON w.days IS NULL OR p.played_at >= a.anchor - to_days(w.days)"""
+
+CALENDAR_PERIOD_PLAYS = "WITH " + PLAYS_CTE + r"""
+SELECT listener_id, played_at, 'month' AS period_type, date_trunc('month', played_at) AS period_start,
+       strftime(played_at, '%Y-%m') AS period_label FROM plays
+UNION ALL
+SELECT listener_id, played_at, 'year', date_trunc('year', played_at), strftime(played_at, '%Y') FROM plays"""
+
+TOP_TRACKS_CALENDAR = "WITH " + PLAYS_CTE + r""",
+base AS (SELECT * FROM plays WHERE track_id IS NOT NULL),
+periods AS (
+    SELECT *, 'month' AS period_type, date_trunc('month', played_at) AS period_start,
+           strftime(played_at, '%Y-%m') AS period_label FROM base
+    UNION ALL
+    SELECT *, 'year', date_trunc('year', played_at), strftime(played_at, '%Y') FROM base
+),
+agg AS (
+    SELECT listener_id, period_type, period_start, period_label, track_id, track_name,
+           count(*) AS play_count, CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms,
+           max(played_at) AS last_played_at
+    FROM periods GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY listener_id, period_type, period_start
+        ORDER BY play_count DESC, total_duration_ms DESC NULLS FIRST, track_name ASC NULLS LAST,
+                 track_id) AS rank
+    FROM agg
+),
+meta AS (
+    SELECT listener_id, track_id, arg_max({'a': artist_names, 'c': album_cover_url}, played_at) AS l
+    FROM base GROUP BY 1, 2
+)
+SELECT r.listener_id, period_type, CAST(period_start AS TIMESTAMP) AS period_start, period_label,
+       r.track_id, track_name, m.l.a AS artist_names, m.l.c AS album_cover_url, play_count,
+       total_duration_ms / 60000.0::DOUBLE AS total_minutes,
+       total_duration_ms / 3600000.0::DOUBLE AS total_hours,
+       total_duration_ms / 86400000.0::DOUBLE AS total_days, last_played_at, rank
+FROM ranked r JOIN meta m USING (listener_id, track_id) WHERE rank <= 50"""
+
+TOP_ARTISTS_CALENDAR = "WITH " + PLAYS_CTE + "," + PRIMARY_CTE + r""",
+periods AS (
+    SELECT *, 'month' AS period_type, date_trunc('month', played_at) AS period_start,
+           strftime(played_at, '%Y-%m') AS period_label FROM primary_plays
+    UNION ALL
+    SELECT *, 'year', date_trunc('year', played_at), strftime(played_at, '%Y') FROM primary_plays
+),
+agg AS (
+    SELECT listener_id, period_type, period_start, period_label, artist_name, count(*) AS play_count,
+           CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms, max(played_at) AS last_played_at
+    FROM periods GROUP BY ALL
+),
+joined AS (
+    SELECT g.*, d.artist_id, d.image_url FROM agg g
+    LEFT JOIN artists d ON trim(d.artist_name, ' ') = g.artist_name
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY listener_id, period_type, period_start
+        ORDER BY play_count DESC, total_duration_ms DESC NULLS FIRST, artist_name,
+                 artist_id ASC NULLS LAST) AS rank
+    FROM joined
+)
+SELECT listener_id, period_type, CAST(period_start AS TIMESTAMP) AS period_start, period_label,
+       artist_name AS artist_names, image_url, play_count,
+       total_duration_ms / 60000.0::DOUBLE AS total_minutes,
+       total_duration_ms / 3600000.0::DOUBLE AS total_hours,
+       total_duration_ms / 86400000.0::DOUBLE AS total_days, last_played_at, rank
+FROM ranked WHERE rank <= 50"""
+
+TOP_GENRES_ROLLING = "WITH " + PLAYS_CTE + "," + PRIMARY_CTE + "," + WINDOWS_CTE + r""",
+anchors AS (SELECT listener_id, max(played_at) AS anchor FROM primary_plays GROUP BY 1),
+gp AS (
+    SELECT p.*, d.genres[1] AS genre FROM primary_plays p
+    JOIN artists d ON trim(d.artist_name, ' ') = p.artist_name WHERE len(d.genres) > 0
+),
+tagged AS (
+    SELECT g.*, w.window_key, w.window_label FROM gp g JOIN anchors a USING (listener_id)
+    JOIN windows w ON w.days IS NULL OR g.played_at >= a.anchor - to_days(w.days)
+),
+agg AS (
+    SELECT listener_id, window_key, window_label, genre, count(*) AS play_count,
+           CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms, max(played_at) AS last_played_at
+    FROM tagged GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY listener_id, window_key
+        ORDER BY play_count DESC, total_duration_ms DESC NULLS FIRST, genre) AS rank FROM agg
+)
+SELECT listener_id, window_key, window_label, genre, play_count,
+       total_duration_ms / 60000.0::DOUBLE AS total_minutes,
+       total_duration_ms / 3600000.0::DOUBLE AS total_hours,
+       total_duration_ms / 86400000.0::DOUBLE AS total_days, last_played_at, rank
+FROM ranked WHERE rank <= 50"""
+
+GLOBAL_TOP_TRACKS_CALENDAR = "WITH " + PLAYS_CTE + r""",
+base AS (SELECT * FROM plays WHERE track_id IS NOT NULL),
+periods AS (
+    SELECT *, 'month' AS period_type, date_trunc('month', played_at) AS period_start,
+           strftime(played_at, '%Y-%m') AS period_label FROM base
+    UNION ALL
+    SELECT *, 'year', date_trunc('year', played_at), strftime(played_at, '%Y') FROM base
+),
+agg AS (
+    SELECT period_type, period_start, period_label, track_id, track_name, count(*) AS play_count,
+           count(DISTINCT listener_id) AS listeners,
+           CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms, max(played_at) AS last_played_at
+    FROM periods GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY period_type, period_start
+        ORDER BY play_count DESC, total_duration_ms DESC NULLS FIRST, track_name ASC NULLS LAST,
+                 track_id) AS rank FROM agg
+),
+meta AS (
+    SELECT track_id, arg_max({'a': artist_names}, (played_at, -listener_id)) AS l FROM base GROUP BY 1
+)
+SELECT period_type, CAST(period_start AS TIMESTAMP) AS period_start, period_label, rank,
+       r.track_id, track_name, m.l.a AS artist_names, play_count, listeners,
+       total_duration_ms / 60000.0::DOUBLE AS total_minutes,
+       total_duration_ms / 3600000.0::DOUBLE AS total_hours,
+       total_duration_ms / 86400000.0::DOUBLE AS total_days, last_played_at
+FROM ranked r JOIN meta m USING (track_id) WHERE rank <= 50"""
+
+GLOBAL_TOP_ARTISTS_ROLLING = "WITH " + PLAYS_CTE + "," + PRIMARY_CTE + "," + WINDOWS_CTE + r""",
+anchor AS (SELECT max(played_at) AS anchor FROM primary_plays),
+tagged AS (
+    SELECT p.*, w.window_key, w.window_label FROM primary_plays p CROSS JOIN anchor a
+    JOIN windows w ON w.days IS NULL OR p.played_at >= a.anchor - to_days(w.days)
+),
+agg AS (
+    SELECT window_key, window_label, artist_name, count(*) AS play_count,
+           count(DISTINCT listener_id) AS listeners,
+           CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms, max(played_at) AS last_played_at
+    FROM tagged GROUP BY ALL
+),
+joined AS (
+    SELECT g.*, d.artist_id, d.image_url FROM agg g
+    LEFT JOIN artists d ON trim(d.artist_name, ' ') = g.artist_name
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY window_key ORDER BY play_count DESC,
+        total_duration_ms DESC NULLS FIRST, artist_name, artist_id ASC NULLS LAST) AS rank
+    FROM joined
+)
+SELECT window_key, window_label, rank, artist_name AS artist_names, image_url, play_count, listeners,
+       total_duration_ms / 60000.0::DOUBLE AS total_minutes,
+       total_duration_ms / 3600000.0::DOUBLE AS total_hours,
+       total_duration_ms / 86400000.0::DOUBLE AS total_days, last_played_at
+FROM ranked WHERE rank <= 50"""
+
+PLAY_NULL_REPORT = "WITH " + PLAYS_CTE + r"""
+SELECT listener_id, count(*) AS play_rows, count_if(track_id IS NULL) AS null_track_id,
+       count_if(duration_ms IS NULL) AS null_duration_ms,
+       count_if(artist_names IS NULL) AS null_artist_names,
+       count_if(album_cover_url IS NULL) AS null_album_cover_url
+FROM plays GROUP BY 1"""
+
+HISTORY_ARTISTS = "WITH " + FEED_ITEMS_CTE + r"""
+SELECT DISTINCT json_extract_string(item, '$.track.artists[0].name') AS artist_name,
+       json_extract_string(item, '$.track.artists[0].id') AS artist_id
+FROM raw_items
+WHERE json_extract_string(item, '$.track.artists[0].name') IS NOT NULL
+  AND json_extract_string(item, '$.track.artists[0].id') IS NOT NULL"""
+
+LEAD_ARTIST_IDS = "WITH " + FEED_ITEMS_CTE + r"""
+SELECT DISTINCT json_extract_string(item, '$.track.artists[0].id') AS artist_id
+FROM raw_items WHERE coalesce(json_extract_string(item, '$.track.artists[0].id'), '') <> ''"""
+
+DUPLICATE_LANDINGS = r"""
+SELECT id, count(*) AS copies, count(DISTINCT (listener_id, collected_at, landed_at, payload)) = 1 AS identical
+FROM feed_snapshots GROUP BY 1 HAVING count(*) > 1"""
+
+RECONCILE_PLAYS = "WITH " + PLAYS_CTE + r"""
+SELECT (SELECT count(*) FROM plays) AS plays_row_count,
+       (SELECT max(played_at) FROM typed) AS latest_raw_played_at,
+       (SELECT max(played_at) FROM plays) AS latest_fact_played_at"""
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries stated here."""
     return {
@@ -268,4 +494,22 @@ def reference_sql() -> dict[str, str]:
         "top_artists_rolling": TOP_ARTISTS_ROLLING,
         "top_genres_calendar": TOP_GENRES_CALENDAR,
         "global_daily_totals": GLOBAL_DAILY_TOTALS,
+        "recent_tracks": RECENT_TRACKS,
+        "track_play_measures": TRACK_PLAY_MEASURES,
+        "rank_top_n": RANK_TOP_N,
+        "latest_track_metadata": LATEST_TRACK_METADATA,
+        "primary_artist_plays": PRIMARY_ARTIST_PLAYS,
+        "primary_genre_plays": PRIMARY_GENRE_PLAYS,
+        "trailing_window_plays": TRAILING_WINDOW_PLAYS,
+        "calendar_period_plays": CALENDAR_PERIOD_PLAYS,
+        "top_tracks_calendar": TOP_TRACKS_CALENDAR,
+        "top_artists_calendar": TOP_ARTISTS_CALENDAR,
+        "top_genres_rolling": TOP_GENRES_ROLLING,
+        "global_top_tracks_calendar": GLOBAL_TOP_TRACKS_CALENDAR,
+        "global_top_artists_rolling": GLOBAL_TOP_ARTISTS_ROLLING,
+        "play_null_report": PLAY_NULL_REPORT,
+        "history_artists": HISTORY_ARTISTS,
+        "lead_artist_ids": LEAD_ARTIST_IDS,
+        "duplicate_landings": DUPLICATE_LANDINGS,
+        "reconcile_plays": RECONCILE_PLAYS,
     }
