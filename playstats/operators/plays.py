@@ -62,15 +62,23 @@ def high_water_mark(plays: DataFrame) -> DataFrame:
                                 F.lit(EPOCH).cast("timestamp")).alias("mark"))
 
 
+def high_water_mark_micros(plays: DataFrame) -> int:
+    """The high-water mark as epoch microseconds (one scalar, fetched once)."""
+    return high_water_mark(plays).select(F.unix_micros("mark")).first()[0]
+
+
 def snapshots_since(snapshots: DataFrame, plays: DataFrame) -> DataFrame:
     """Snapshots collected strictly after the play table's high-water mark.
 
-    The mark is a one-row frame, so the comparison is a broadcast nested-loop
-    filter with a proven size of one row.
+    The mark is applied as a literal, so the filter reaches the Parquet scan
+    and, on a snapshot table partitioned by ``collected_date``, prunes every
+    partition before the mark's day.
     """
-    mark = high_water_mark(plays)
-    return (snapshots.join(F.broadcast(mark), F.col("collected_at") > F.col("mark"))
-            .drop("mark"))
+    mark = F.timestamp_micros(F.lit(high_water_mark_micros(plays)))
+    cond = F.col("collected_at") > mark
+    if "collected_date" in snapshots.columns:
+        cond = cond & (F.col("collected_date") >= F.to_date(mark))
+    return snapshots.where(cond)
 
 
 def merge_plays(stored: DataFrame, batch: DataFrame, batch_wins: bool = True) -> DataFrame:
