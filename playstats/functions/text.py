@@ -34,6 +34,18 @@ def primary_artist(artist_names: Column) -> Column:
                   trim_spaces(F.split_part(artist_names, F.lit(","), F.lit(1))))
 
 
+def upper_first(text: Column) -> Column:
+    """Upper-case the first character with simple (one-to-one) case mapping.
+
+    ``upper`` applies full case mapping, which can expand a character ('ß'
+    becomes 'SS'); such characters have no single-character upper case and
+    stay as they are.
+    """
+    first = F.substring(text, 1, 1)
+    up = F.upper(first)
+    return F.when(F.length(up) == 1, up).otherwise(first)
+
+
 def capitalise_words(text: Column) -> Column:
     """Split on single spaces, drop empty pieces, upper-case each first letter.
 
@@ -41,11 +53,10 @@ def capitalise_words(text: Column) -> Column:
     joined by one space: 'uk  r&B' gives 'Uk R&B'.
     """
     pieces = F.filter(F.split(text, " "), lambda p: p != "")
-    words = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
-                                                   F.substr(p, F.lit(2))))
+    words = F.transform(pieces, lambda p: F.concat(upper_first(p), F.substr(p, F.lit(2))))
     return F.array_join(words, " ")
 
 
 def initial(text: Column) -> Column:
     """First character upper-cased, even a space; NULL for null or ''."""
-    return F.when(F.coalesce(text, F.lit("")) != "", F.upper(F.substring(text, 1, 1)))
+    return F.when(F.coalesce(text, F.lit("")) != "", upper_first(text))

@@ -132,11 +132,12 @@ def test_today_minutes_null_versus_zero(spark):
 
 def test_genre_labels(spark):
     board = spark.createDataFrame([(1, "all_time", 1, "uk  r&B", 3), (1, "all_time", 2, "", 2),
-                                   (1, "all_time", 3, None, 1), (1, "all_time", 4, " lo-fi beats", 1)],
+                                   (1, "all_time", 3, None, 1), (1, "all_time", 4, " lo-fi beats", 1),
+                                   (1, "all_time", 5, "ßoul élan", 1)],
                                   "listener_id BIGINT, window_key STRING, rank BIGINT, genre STRING, play_count BIGINT")
     got = {r.rank: (r.label, r.initial) for r in dashboard.leaderboard_labels(board).collect()}
     assert got == {1: ("Uk R&B", "U"), 2: ("Unknown", "?"), 3: ("Unknown", "?"),
-                   4: ("Lo-fi Beats", " ")}
+                   4: ("Lo-fi Beats", " "), 5: ("ßoul Élan", "ß")}
 
 
 def test_freshness_thresholds(spark):
