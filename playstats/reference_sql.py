@@ -480,6 +480,213 @@ SELECT (SELECT count(*) FROM plays) AS plays_row_count,
        (SELECT max(played_at) FROM typed) AS latest_raw_played_at,
        (SELECT max(played_at) FROM plays) AS latest_fact_played_at"""
 
+# Reporting parameters the named queries are run with.
+NOW_SQL = "TIMESTAMP '2026-07-01 00:00:00'"
+TODAY_SQL = "DATE '2026-06-15'"
+FROM_DATE_SQL = "DATE '2026-01-01'"
+
+ROLLING_LEADERBOARD = r"""
+SELECT listener_id, rank, track_id, track_name, artist_names, album_cover_url, play_count, total_minutes
+FROM (""" + TOP_TRACKS_ROLLING + r""") WHERE window_key = '30d' AND rank <= 5"""
+
+CALENDAR_LEADERBOARD = r"""
+SELECT * FROM (
+    SELECT listener_id,
+           CAST(row_number() OVER (PARTITION BY listener_id ORDER BY period_start DESC, rank) AS INTEGER) AS position,
+           period_start, period_label, rank, track_id, track_name, play_count
+    FROM (""" + TOP_TRACKS_CALENDAR + r""") WHERE period_type = 'month')
+WHERE position <= 50"""
+
+TOTALS_FOR_WINDOW = r"""
+SELECT listener_id, CAST(row_number() OVER (PARTITION BY listener_id ORDER BY window_key) AS INTEGER) AS position,
+       window_key, play_count, distinct_track_count, distinct_artist_count, total_minutes
+FROM (""" + LISTENING_TOTALS_WINDOWS + ")"
+
+DAILY_TOTALS_RANGE = r"""
+SELECT listener_id, CAST(row_number() OVER (PARTITION BY listener_id ORDER BY play_date) AS INTEGER) AS position,
+       play_date, play_count, total_minutes
+FROM (""" + DAILY_LISTENING_TOTALS + ") WHERE play_date >= " + FROM_DATE_SQL
+
+RECENT_PAGE = r"""
+SELECT * FROM (
+    SELECT listener_id, CAST(row_number() OVER (PARTITION BY listener_id ORDER BY played_at DESC) AS INTEGER) AS position,
+           played_at, track_name, coalesce(artist_names, 'Unknown') AS artist_names, album_name,
+           album_cover_url, duration_minutes
+    FROM (""" + RECENT_TRACKS + r""")) WHERE position <= 10"""
+
+ALL_TIME_KPIS = r"""
+SELECT l.listener_id, coalesce(CAST(floor(t.total_minutes + 0.5) AS BIGINT), 0) AS total_minutes,
+       coalesce(t.play_count, 0) AS total_songs, coalesce(t.distinct_artist_count, 0) AS total_artists
+FROM (SELECT DISTINCT listener_id FROM feed_snapshots) l
+LEFT JOIN (SELECT * FROM (""" + LISTENING_TOTALS_WINDOWS + r""") WHERE window_key = 'all_time') t
+USING (listener_id)"""
+
+TODAY_MINUTES = r"""
+SELECT l.listener_id,
+       CASE WHEN d.listener_id IS NULL THEN NULL ELSE coalesce(d.today, 0.0) END AS minutes
+FROM (SELECT DISTINCT listener_id FROM feed_snapshots) l
+LEFT JOIN (SELECT listener_id,
+                  max(CASE WHEN play_date = """ + TODAY_SQL + r""" THEN floor(total_minutes * 100 + 0.5) / 100 END) AS today
+           FROM (""" + DAILY_LISTENING_TOTALS + r""") GROUP BY 1) d USING (listener_id)"""
+
+DAILY_MINUTES_SERIES = r"""
+WITH daily AS (""" + DAILY_LISTENING_TOTALS + r"""),
+ends AS (SELECT listener_id, greatest(""" + TODAY_SQL + r""", max(play_date)) AS end_date FROM daily GROUP BY 1),
+span AS (
+    SELECT listener_id, CAST(unnest(generate_series(end_date - INTERVAL 89 DAY, CAST(end_date AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS play_date
+    FROM ends
+),
+ordered AS (
+    SELECT listener_id, play_date, 0 AS last_flag FROM span WHERE play_date <> """ + TODAY_SQL + r"""
+    UNION ALL
+    SELECT listener_id, """ + TODAY_SQL + r""", 1 FROM ends
+)
+SELECT o.listener_id,
+       CAST(row_number() OVER (PARTITION BY o.listener_id ORDER BY o.last_flag, o.play_date) AS INTEGER) AS position,
+       o.play_date, coalesce(floor(d.total_minutes * 100 + 0.5) / 100, 0.0) AS minutes
+FROM ordered o LEFT JOIN daily d USING (listener_id, play_date)"""
+
+DUPLICATE_PLAY_KEYS = "WITH " + PLAYS_CTE + r"""
+SELECT listener_id, played_at, count(*) AS occurrences FROM plays
+WHERE played_at IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1"""
+
+SOURCE_FRESHNESS = r"""
+WITH stored AS (
+    SELECT listener_id, timezone('UTC', collected_at) AS collected_at FROM feed_snapshots
+    WHERE json_valid(payload) AND json_type(payload, '$.items') = 'ARRAY'
+      AND json_array_length(payload, '$.items') > 0
+), newest AS (SELECT listener_id, max(collected_at) AS max_loaded_at FROM stored GROUP BY 1)
+SELECT listener_id, max_loaded_at,
+       (epoch_us(""" + NOW_SQL + r""") - epoch_us(max_loaded_at)) / 1000000.0 AS age_seconds,
+       CASE WHEN (epoch_us(""" + NOW_SQL + r""") - epoch_us(max_loaded_at)) > CAST(21600000000 AS BIGINT) THEN 'error'
+            WHEN (epoch_us(""" + NOW_SQL + r""") - epoch_us(max_loaded_at)) > CAST(10800000000 AS BIGINT) THEN 'warn'
+            ELSE 'pass' END AS status
+FROM newest"""
+
+WAREHOUSE_VALIDATION = "WITH " + PLAYS_CTE + r""",
+raw AS (SELECT listener_id, max(played_at) AS latest_raw_played_at FROM typed GROUP BY 1),
+fact AS (SELECT listener_id, count(*) AS play_rows, max(played_at) AS latest_fact_played_at FROM plays GROUP BY 1)
+SELECT r.listener_id, coalesce(f.play_rows, 0) AS play_rows, r.latest_raw_played_at, f.latest_fact_played_at,
+       coalesce(r.latest_raw_played_at = f.latest_fact_played_at, false) AS in_sync
+FROM raw r LEFT JOIN fact f USING (listener_id)"""
+
+ALBUM_COVER_URLS = "WITH " + FEED_ITEMS_CTE + r"""
+SELECT snapshot_id, position, album_cover_url FROM typed"""
+
+TRACK_ARTIST_NAMES = "WITH " + FEED_ITEMS_CTE + r"""
+SELECT snapshot_id, position, artist_names FROM typed"""
+
+PLAYS_AFTER_CURSOR = "WITH " + PLAYS_CTE + r""",
+cursor AS (""" + LATEST_CURSOR + r""")
+SELECT p.* FROM plays p LEFT JOIN cursor c USING (listener_id)
+WHERE c.after_ms IS NULL OR p.played_at > timezone('UTC', to_timestamp(c.after_ms / 1000.0))"""
+
+FEED_SNAPSHOT_INGEST = r"""
+SELECT DISTINCT id, listener_id, collected_at, payload FROM feed_snapshots
+WHERE json_valid(payload) AND json_type(payload, '$.items') = 'ARRAY'
+  AND json_array_length(payload, '$.items') > 0"""
+
+CATALOGUE_CTE = r"""
+lookups AS (
+    SELECT response_id, fetched_at, CAST(json_extract(body, '$.artists') AS JSON[]) AS arr
+    FROM artist_responses
+),
+entries AS (
+    SELECT response_id, fetched_at, unnest(arr) AS a, generate_subscripts(arr, 1) AS pos FROM lookups
+),
+catalogue AS (
+    SELECT json_extract_string(a, '$.id') AS artist_id,
+           arg_max({
+               'artist_name': json_extract_string(a, '$.name'),
+               'image_url': list_sort(list_transform(
+                   list_filter(CAST(json_extract(a, '$.images') AS JSON[]), lambda im: json_type(im) = 'OBJECT'),
+                   lambda im, i: {'neg': -coalesce(TRY_CAST(json_extract_string(im, '$.height') AS BIGINT), 0),
+                                  'pos': i, 'url': json_extract_string(im, '$.url')}))[1].url,
+               'profile_url': json_extract_string(a, '$.external_urls.web'),
+               'genres': coalesce(CAST(json_extract(a, '$.genres') AS VARCHAR[]), []),
+               'popularity': TRY_CAST(json_extract_string(a, '$.popularity') AS INTEGER),
+               'fetched_at': fetched_at}, (fetched_at, response_id, pos)) AS r
+    FROM entries
+    WHERE json_type(a) = 'OBJECT' AND coalesce(json_extract_string(a, '$.id'), '') <> ''
+    GROUP BY 1
+)"""
+
+PARSE_ARTIST_RESPONSES = "WITH " + CATALOGUE_CTE + r"""
+SELECT artist_id, r.artist_name, r.image_url, r.profile_url, r.genres, r.popularity, r.fetched_at FROM catalogue"""
+
+LEAD_IDS_CTE = FEED_ITEMS_CTE + r""",
+lead_ids AS (
+    SELECT DISTINCT json_extract_string(item, '$.track.artists[0].id') AS artist_id
+    FROM raw_items WHERE coalesce(json_extract_string(item, '$.track.artists[0].id'), '') <> ''
+),
+new_ids AS (SELECT artist_id FROM lead_ids WHERE artist_id NOT IN (SELECT artist_id FROM artists))"""
+
+NEW_ARTIST_IDS = "WITH " + LEAD_IDS_CTE + "\nSELECT artist_id FROM new_ids"
+
+UNRESOLVED_ARTIST_IDS = "WITH " + LEAD_IDS_CTE + "," + CATALOGUE_CTE + r"""
+SELECT artist_id FROM new_ids WHERE artist_id NOT IN (SELECT artist_id FROM catalogue)"""
+
+ARTIST_ENRICHMENT_ON_INGEST = "WITH " + LEAD_IDS_CTE + "," + CATALOGUE_CTE + r"""
+SELECT artist_id, artist_name, image_url, profile_url, genres, popularity, first_seen_at,
+       last_updated_at, updated_at FROM artists
+UNION ALL
+SELECT c.artist_id, r.artist_name, r.image_url, r.profile_url, r.genres, r.popularity,
+       """ + NOW_SQL + ", " + NOW_SQL + ", " + NOW_SQL + r"""
+FROM catalogue c WHERE c.artist_id IN (SELECT artist_id FROM new_ids)"""
+
+UPSERT_CTE = r"""
+upserted AS (
+    SELECT coalesce(u.artist_id, d.artist_id) AS artist_id,
+           CASE WHEN u.artist_id IS NOT NULL THEN u.r.artist_name ELSE d.artist_name END AS artist_name,
+           CASE WHEN u.artist_id IS NOT NULL THEN u.r.image_url ELSE d.image_url END AS image_url,
+           CASE WHEN u.artist_id IS NOT NULL THEN u.r.profile_url ELSE d.profile_url END AS profile_url,
+           CASE WHEN u.artist_id IS NOT NULL THEN u.r.genres ELSE d.genres END AS genres,
+           CASE WHEN u.artist_id IS NOT NULL THEN u.r.popularity ELSE d.popularity END AS popularity,
+           coalesce(d.first_seen_at, """ + NOW_SQL + r""") AS first_seen_at,
+           CASE WHEN u.artist_id IS NOT NULL THEN """ + NOW_SQL + r""" ELSE d.last_updated_at END AS last_updated_at,
+           CASE WHEN u.artist_id IS NOT NULL THEN """ + NOW_SQL + r""" ELSE d.updated_at END AS updated_at
+    FROM artists d FULL OUTER JOIN updates u ON d.artist_id = u.artist_id
+)"""
+
+UPSERT_ARTISTS = "WITH " + CATALOGUE_CTE + r""",
+updates AS (SELECT * FROM catalogue),""" + UPSERT_CTE + "\nSELECT * FROM upserted"
+
+PLAN_CTE = FEED_ITEMS_CTE + r""",
+pairs AS (
+    SELECT DISTINCT json_extract_string(item, '$.track.artists[0].name') AS artist_name,
+           json_extract_string(item, '$.track.artists[0].id') AS artist_id
+    FROM raw_items
+    WHERE json_extract_string(item, '$.track.artists[0].name') IS NOT NULL
+      AND json_extract_string(item, '$.track.artists[0].id') IS NOT NULL
+),
+plan AS (
+    SELECT p.artist_name, p.artist_id,
+           CASE WHEN d.artist_id IS NULL THEN 'NEW'
+                WHEN d.image_url IS NULL OR d.genres IS NULL OR d.popularity IS NULL THEN 'UPDATE' END AS status
+    FROM pairs p LEFT JOIN artists d USING (artist_id)
+)"""
+
+BACKFILL_PLAN = "WITH " + PLAN_CTE + "\nSELECT * FROM plan WHERE status IS NOT NULL"
+
+BACKFILL_SUMMARY = "WITH " + PLAN_CTE + "," + CATALOGUE_CTE + r""",
+planned AS (SELECT DISTINCT artist_id, status FROM plan WHERE status IS NOT NULL)
+SELECT count_if(status = 'NEW' AND artist_id IN (SELECT artist_id FROM catalogue)) AS added,
+       count_if(status = 'UPDATE' AND artist_id IN (SELECT artist_id FROM catalogue)) AS updated,
+       count_if(artist_id NOT IN (SELECT artist_id FROM catalogue)) AS unresolved
+FROM planned"""
+
+ARTIST_METADATA_BACKFILL = "WITH " + PLAN_CTE + "," + CATALOGUE_CTE + r""",
+updates AS (
+    SELECT * FROM catalogue WHERE artist_id IN (SELECT artist_id FROM plan WHERE status IS NOT NULL)
+),""" + UPSERT_CTE + "\nSELECT * FROM upserted"
+
+ARTISTS_MISSING_METADATA = r"""
+SELECT artist_id, artist_name, first_seen_at,
+       row_number() OVER (ORDER BY first_seen_at DESC, artist_id) AS position
+FROM artists WHERE image_url IS NULL OR genres IS NULL OR popularity IS NULL"""
+
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries stated here."""
     return {
@@ -512,4 +719,28 @@ def reference_sql() -> dict[str, str]:
         "lead_artist_ids": LEAD_ARTIST_IDS,
         "duplicate_landings": DUPLICATE_LANDINGS,
         "reconcile_plays": RECONCILE_PLAYS,
+        "rolling_leaderboard": ROLLING_LEADERBOARD,
+        "calendar_leaderboard": CALENDAR_LEADERBOARD,
+        "totals_for_window": TOTALS_FOR_WINDOW,
+        "daily_totals_range": DAILY_TOTALS_RANGE,
+        "recent_page": RECENT_PAGE,
+        "all_time_kpis": ALL_TIME_KPIS,
+        "today_minutes": TODAY_MINUTES,
+        "daily_minutes_series": DAILY_MINUTES_SERIES,
+        "duplicate_play_keys": DUPLICATE_PLAY_KEYS,
+        "source_freshness": SOURCE_FRESHNESS,
+        "warehouse_validation": WAREHOUSE_VALIDATION,
+        "album_cover_urls": ALBUM_COVER_URLS,
+        "track_artist_names": TRACK_ARTIST_NAMES,
+        "plays_after_cursor": PLAYS_AFTER_CURSOR,
+        "feed_snapshot_ingest": FEED_SNAPSHOT_INGEST,
+        "parse_artist_responses": PARSE_ARTIST_RESPONSES,
+        "new_artist_ids": NEW_ARTIST_IDS,
+        "unresolved_artist_ids": UNRESOLVED_ARTIST_IDS,
+        "artist_enrichment_on_ingest": ARTIST_ENRICHMENT_ON_INGEST,
+        "upsert_artists": UPSERT_ARTISTS,
+        "backfill_plan": BACKFILL_PLAN,
+        "backfill_summary": BACKFILL_SUMMARY,
+        "artist_metadata_backfill": ARTIST_METADATA_BACKFILL,
+        "artists_missing_metadata": ARTISTS_MISSING_METADATA,
     }
