@@ -81,6 +81,22 @@ def snapshots_since(snapshots: DataFrame, plays: DataFrame) -> DataFrame:
     return snapshots.where(cond)
 
 
+def plays_after_cursor(plays: DataFrame, cursors: DataFrame, limit: int | None = None) -> DataFrame:
+    """Plays strictly after each listener's cursor (epoch ms); no cursor means all.
+
+    ``cursors`` has one row per listener (``listener_id, after_ms``). With a
+    ``limit``, each listener keeps its newest ``limit`` plays, as one poll of
+    the feed would return them.
+    """
+    joined = plays.join(cursors.select("listener_id", "after_ms"), "listener_id", "left")
+    after = F.timestamp_millis(F.col("after_ms"))
+    newer = joined.where(F.col("after_ms").isNull() | (F.col("played_at") > after)).drop("after_ms")
+    if limit is None:
+        return newer
+    w = Window.partitionBy("listener_id").orderBy(F.col("played_at").desc())
+    return newer.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= limit).drop("_n")
+
+
 def merge_plays(stored: DataFrame, batch: DataFrame, batch_wins: bool = True) -> DataFrame:
     """Upsert ``batch`` into ``stored`` on the play key.
 

@@ -18,6 +18,7 @@ from playstats.operators.attribution import primary_artist_plays, primary_genre_
 from playstats.operators.measures import track_play_measures as track_measures
 from playstats.operators.ordering import number_rows
 from playstats.operators.plays import play_history_build as build_plays
+from playstats.operators.plays import plays_after_cursor as after_cursor
 from playstats.plans import dashboard, jobs, marts, publish, quality
 from playstats.schemas import ARTIST_COLUMNS, PLAY_COLUMNS, STORED_SNAPSHOT_COLUMNS
 from playstats.session import fresh_dir, materialize, use_utc
@@ -92,12 +93,7 @@ def play_history(spark, folder):
 
 def plays_after_cursor(spark, folder):
     t = _tables(spark, folder)
-    plays = materialize(build_plays(t.feed_snapshots), "plays")
-    cursor = feed.latest_cursor(t.feed_snapshots)
-    joined = plays.join(cursor, "listener_id", "left")
-    after = F.timestamp_millis(F.col("after_ms"))
-    return (joined.where(F.col("after_ms").isNull() | (F.col("played_at") > after))
-            .drop("after_ms"))
+    return after_cursor(build_plays(t.feed_snapshots), feed.latest_cursor(t.feed_snapshots))
 
 
 # --- artist dimension ---------------------------------------------------------

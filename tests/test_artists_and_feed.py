@@ -99,3 +99,16 @@ def test_parse_status_and_duplicate_landings(spark):
     assert got[3][:2] == ("error", None) and got[4][:2] == ("invalid", None)
     dups = {r.id: (r.copies, r.identical) for r in duplicate_landings(df).collect()}
     assert dups == {1: (2, True), 5: (2, False)}
+
+
+def test_plays_after_cursor_with_and_without_limit(spark):
+    from playstats.operators.plays import play_history_build, plays_after_cursor
+    rows = [(1, 7, "2024-01-01T11:00:00", payload([item("2024-01-01T10:0%d:00Z" % i) for i in range(5)],
+                                                   after=str(int(ts("2024-01-01T10:01:00").timestamp() * 1000)))),
+            (2, 8, "2024-01-01T11:00:00", payload([item("2024-01-01T10:00:00Z")], after=None))]
+    snaps = feed(spark, rows)
+    plays = play_history_build(snaps)
+    got = sorted((r.listener_id, r.played_at.minute) for r in plays_after_cursor(plays, latest_cursor(snaps)).collect())
+    assert got == [(7, 2), (7, 3), (7, 4), (8, 0)]
+    newest = plays_after_cursor(plays, latest_cursor(snaps), limit=2).collect()
+    assert sorted((r.listener_id, r.played_at.minute) for r in newest) == [(7, 3), (7, 4), (8, 0)]
