@@ -79,7 +79,8 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     Re-publishing replaces the files and the catalogue entry. Returns one row
     per table with its row count.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    db_path = _sql_text(os.path.join(root, f"_{database}.db"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{db_path}'")
     out = []
     for name, df in tables.items():
         path = os.path.join(root, name)
