@@ -74,6 +74,24 @@ def warehouse_validation(items: DataFrame, plays: DataFrame) -> DataFrame:
                    F.lit(False)).alias("in_sync"))
 
 
+def check_columns(df: DataFrame, not_null: list[str] = (),
+                  accepted: dict[str, list[str]] | None = None) -> DataFrame:
+    """Failures per column rule, in one pass over ``df``.
+
+    ``not_null`` counts NULLs; ``accepted`` counts values outside the allowed
+    set (NULL passes, as in the warehouse tests). Returns (test, column_name,
+    failures) rows.
+    """
+    checks = [("not_null", c, F.count_if(F.col(c).isNull())) for c in not_null]
+    for c, values in (accepted or {}).items():
+        checks.append(("accepted_values", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*values))))
+    counts = df.agg(*[expr.cast("bigint").alias(f"_{i}") for i, (_, _, expr) in enumerate(checks)])
+    rows = F.array(*[F.struct(F.lit(t).alias("test"), F.lit(c).alias("column_name"),
+                              F.col(f"_{i}").alias("failures"))
+                     for i, (t, c, _) in enumerate(checks)])
+    return counts.select(F.explode(rows).alias("r")).select("r.*")
+
+
 def _not_null(model: str, columns: list[str]):
     return [(model, "not_null", c, F.count_if(F.col(c).isNull())) for c in columns]
 
