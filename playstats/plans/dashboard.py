@@ -32,20 +32,31 @@ def recent_page(recent: DataFrame, limit: int = 50, page: int = 0, size: int = 1
                     "album_name", "album_cover_url", "duration_minutes"))
 
 
-def rolling_leaderboard(board: DataFrame, window_key: str = "30d", n: int = 5) -> DataFrame:
-    """One window of the rolling track chart, top ``n``."""
+# Columns the track cards show.
+TRACK_CARD = ["track_id", "track_name", "artist_names", "album_cover_url", "play_count", "total_minutes"]
+TRACK_LIST = ["track_id", "track_name", "play_count"]
+
+
+def rolling_leaderboard(board: DataFrame, window_key: str = "30d", n: int = 5,
+                        columns: list[str] | None = None) -> DataFrame:
+    """One window of a rolling chart (tracks, artists or genres), top ``n`` in rank order.
+
+    ``columns`` picks the chart columns to show after the rank (the track
+    card's by default).
+    """
+    shown = TRACK_CARD if columns is None else columns
     return (board.where((F.col("window_key") == window_key) & (F.col("rank") <= n))
-            .select(*BY, "rank", "track_id", "track_name", "artist_names", "album_cover_url",
-                    "play_count", "total_minutes"))
+            .select(*BY, "rank", *shown))
 
 
-def calendar_leaderboard(board: DataFrame, period_type: str = "month", limit: int = 50) -> DataFrame:
-    """Newest period first, then rank; the limit spans periods."""
+def calendar_leaderboard(board: DataFrame, period_type: str = "month", limit: int = 50,
+                         columns: list[str] | None = None) -> DataFrame:
+    """A calendar chart newest period first, then rank; the limit spans periods."""
+    shown = TRACK_LIST if columns is None else columns
     rows = board.where(F.col("period_type") == period_type)
     numbered = _numbered(rows, [F.col("period_start").desc(), F.col("rank").asc()])
     return (numbered.where(F.col("position") <= limit)
-            .select(*BY, "position", "period_start", "period_label", "rank", "track_id",
-                    "track_name", "play_count"))
+            .select(*BY, "position", "period_start", "period_label", "rank", *shown))
 
 
 def totals_for_window(totals: DataFrame, window_key: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playstats.plans import dashboard, marts
 
@@ -117,10 +116,11 @@ def dashboard_reads(published: dict[str, DataFrame], listeners: DataFrame,
     return {
         "recent_page": dashboard.recent_page(published["recent_tracks"]),
         "top_tracks_card": dashboard.rolling_leaderboard(published["top_tracks_rolling"], "30d", 5),
-        "top_artists_card": published["top_artists_rolling"]
-        .where((F.col("window_key") == "30d") & (F.col("rank") <= 5)),
+        "top_artists_card": dashboard.rolling_leaderboard(
+            published["top_artists_rolling"], "30d", 5, ["artist_names", "image_url", "play_count"]),
         "top_genres_card": dashboard.leaderboard_labels(
-            published["top_genres_rolling"].where(F.col("rank") <= 5)),
+            dashboard.rolling_leaderboard(published["top_genres_rolling"], "all_time", 5,
+                                          ["window_key", "genre", "play_count"])),
         "monthly_tracks": dashboard.calendar_leaderboard(published["top_tracks_calendar"]),
         "window_totals": dashboard.totals_for_window(published["listening_totals_windows"]),
         "kpis": dashboard.all_time_kpis(published["listening_totals_windows"], listeners),

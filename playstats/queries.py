@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playstats.operators import artist_dim, items as item_ops, windows
 from playstats.operators.attribution import primary_artist_plays, primary_genre_plays
