@@ -1,4 +1,4 @@
-"""The stored play table: Parquet partitioned by play month, upserted in place.
+"""The stored play table: Parquet partitioned by UTC play date, upserted in place.
 
 Plain Parquet has no transactions, so an upsert is done in two steps: the
 merged rows of the touched partitions are first written to a staging folder
@@ -21,21 +21,42 @@ from playstats.operators.plays import merge_plays
 from playstats.schemas import PLAY_COLUMNS, PLAY_LINEAGE
 from playstats.sources import fs
 
-PARTITION = "play_month"
+# Day partitions bound what an upsert rewrites: an hourly batch touches today's
+# partition plus the few days its late or re-delivered plays fall on.
+PARTITION = "play_date"
 PLAY_TABLE_DDL = ("listener_id BIGINT, played_at TIMESTAMP, track_id STRING, track_name STRING, "
                   "artist_names STRING, album_name STRING, album_cover_url STRING, "
                   "duration_ms INT, explicit BOOLEAN, context_uri STRING, ingested_at TIMESTAMP, "
-                  "snapshot_id BIGINT, item_position INT, play_month STRING")
+                  "snapshot_id BIGINT, item_position INT, play_date DATE")
+
+
+def partition_value(played_at):
+    """The partition a play belongs to."""
+    return F.to_date(played_at)
 
 
 def with_partition(plays: DataFrame) -> DataFrame:
-    return plays.withColumn(PARTITION, F.date_format("played_at", "yyyy-MM"))
+    return plays.withColumn(PARTITION, partition_value(F.col("played_at")))
+
+
+# Rows per written file; a large day is split into several files.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def stored_columns(df: DataFrame) -> DataFrame:
     return df.select(*PLAY_COLUMNS, *PLAY_LINEAGE, PARTITION)
 
 
+def laid_out(df: DataFrame) -> DataFrame:
+    """Cluster rows by partition so each day is written as few files, not one per task."""
+    return df.repartition(PARTITION)
+
+
+def _writer(df: DataFrame):
+    return (laid_out(df).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy(PARTITION))
+
+
 def read_plays(spark: SparkSession, path: str) -> DataFrame:
     """The stored play table with its lineage and partition columns."""
     return spark.read.schema(PLAY_TABLE_DDL).parquet(path)
@@ -43,8 +64,7 @@ def read_plays(spark: SparkSession, path: str) -> DataFrame:
 
 def write_plays(plays: DataFrame, path: str) -> None:
     """Replace the whole table (a full build)."""
-    (stored_columns(with_partition(plays)).write.mode("overwrite")
-     .partitionBy(PARTITION).parquet(path))
+    _writer(stored_columns(with_partition(plays))).mode("overwrite").parquet(path)
 
 
 def _staging_root(table_path: str) -> str:
@@ -53,8 +73,8 @@ def _staging_root(table_path: str) -> str:
 
 def _publish(spark: SparkSession, staged: str, table_path: str) -> None:
     rows = read_plays(spark, staged)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(table_path))
+    (_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .parquet(table_path))
 
 
 def recover_pending(spark: SparkSession, table_path: str) -> int:
@@ -86,8 +106,7 @@ def upsert_plays(spark: SparkSession, table_path: str, batch: DataFrame,
     affected = stored.join(touched, PARTITION, "left_semi")
     merged = merge_plays(affected.drop(PARTITION), batch.drop(PARTITION), batch_wins=batch_wins)
     staged = os.path.join(_staging_root(table_path), f"run-{uuid.uuid4().hex}")
-    (stored_columns(with_partition(merged)).write.mode("overwrite")
-     .partitionBy(PARTITION).parquet(staged))
+    _writer(stored_columns(with_partition(merged))).mode("overwrite").parquet(staged)
     parts = read_plays(spark, staged).select(PARTITION).distinct().count()
     _publish(spark, staged, table_path)
     fs.delete_own(spark, staged)

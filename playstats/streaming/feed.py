@@ -18,7 +18,9 @@ from playstats.sources.feed import storable_snapshots
 
 DAILY_TOTALS_DDL = ("listener_id BIGINT, play_date DATE, play_count BIGINT, "
                     "distinct_track_count BIGINT, total_minutes DOUBLE, total_hours DOUBLE, "
-                    "total_days DOUBLE, total_duration_ms BIGINT, play_month STRING")
+                    "total_days DOUBLE, total_duration_ms BIGINT")
+DAILY_TOTALS_COLUMNS = ["listener_id", "play_date", "play_count", "distinct_track_count",
+                        "total_minutes", "total_hours", "total_days", "total_duration_ms"]
 
 
 def read_landed_stream(spark: SparkSession, landing_dir: str,
@@ -42,7 +44,7 @@ def _start(stream: DataFrame, fold: Callable[[DataFrame, int], None], checkpoint
 def fold_plays(batch: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
     """Merge one micro-batch of responses into the play table.
 
-    Returns the batch's winning play rows (with lineage). Per play key the
+    Returns the play-table partitions the batch touched. Per play key the
     larger ``ingested_at`` wins, then the larger snapshot id, then the earlier
     item: the build's own rule, applied across stored and new rows, so late or
     re-delivered responses and replays converge to the full build.
@@ -53,11 +55,12 @@ def fold_plays(batch: DataFrame, table_path: str, rejects_path: str) -> DataFram
     jobs.append_new(jobs.rejected_rows(typed), rejects_path, ["snapshot_id", "position"],
                      jobs.REJECT_DDL)
     play_store.upsert_plays(spark, table_path, winners, batch_wins=False)
-    months = winners.select(F.date_format("played_at", "yyyy-MM").alias(play_store.PARTITION)).distinct()
-    months = months.persist(StorageLevel.DISK_ONLY)
-    months.count()
+    touched = winners.select(play_store.partition_value(F.col("played_at"))
+                             .alias(play_store.PARTITION)).distinct()
+    touched = touched.persist(StorageLevel.DISK_ONLY)
+    touched.count()
     typed.unpersist()
-    return months
+    return touched
 
 
 def stream_snapshot_ingest(stream: DataFrame, table_path: str, quarantine_path: str,
@@ -81,26 +84,25 @@ def stream_daily_totals(stream: DataFrame, table_path: str, rejects_path: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep per-listener daily totals current as responses arrive.
 
-    Each batch is folded into the play table first; then the months it touched
-    are recomputed from the play table and replace those months of the totals
-    table. A re-delivered play is one row of the play table, so it never counts
+    Each batch is folded into the play table first; then the days it touched
+    are recomputed from the play table and replace those days of the totals
+    table (partitioned by day like the play table). A re-delivered play is one row of the play table, so it never counts
     twice, and a replaced play counts with its newest values.
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        months = fold_plays(batch, table_path, rejects_path)
-        plays = play_store.read_plays(spark, table_path).join(months, play_store.PARTITION,
+        touched = fold_plays(batch, table_path, rejects_path)
+        plays = play_store.read_plays(spark, table_path).join(touched, play_store.PARTITION,
                                                               "left_semi")
-        daily = marts.daily_listening_totals(plays).withColumn(
-            play_store.PARTITION, F.date_format("play_date", "yyyy-MM"))
-        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(play_store.PARTITION).parquet(totals_path))
-        months.unpersist()
+        daily = marts.daily_listening_totals(plays.drop(play_store.PARTITION))
+        (daily.repartition("play_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("play_date").parquet(totals_path))
+        touched.unpersist()
     return _start(stream, fold, checkpoint, "daily_totals", available_now)
 
 
 def read_daily_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    return spark.read.schema(DAILY_TOTALS_DDL).parquet(totals_path).drop(play_store.PARTITION)
+    return spark.read.schema(DAILY_TOTALS_DDL).parquet(totals_path).select(*DAILY_TOTALS_COLUMNS)
 
 
 def stream_artist_enrichment(stream: DataFrame, artists_path: str, catalogue: DataFrame,
