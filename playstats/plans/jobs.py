@@ -103,7 +103,9 @@ def build_play_table(snapshots: DataFrame, table_path: str, rejects_path: str) -
     of a response collapse in the deduplication.
     """
     typed = typed_feed_items(snapshots).persist(StorageLevel.DISK_ONLY)
-    play_store.write_plays(keep_winners(candidate_rows(typed)), table_path)
+    candidates = candidate_rows(typed)
+    granularity = play_store.choose_granularity(candidates)
+    play_store.write_plays(keep_winners(candidates), table_path, granularity)
     rejected_rows(typed).write.mode("overwrite").parquet(rejects_path)
     typed.unpersist()
 
@@ -122,7 +124,9 @@ def load_play_increment(snapshots: DataFrame, table_path: str, rejects_path: str
     typed = typed_feed_items(batch_snaps).persist(StorageLevel.DISK_ONLY)
     batch = keep_winners(candidate_rows(typed))
     append_new(rejected_rows(typed), rejects_path, ["snapshot_id", "position"], REJECT_DDL)
-    parts = play_store.upsert_plays(spark, table_path, batch, batch_wins=True)
+    touched = play_store.upsert_plays(spark, table_path, batch, batch_wins=True)
+    parts = touched.count()
+    touched.unpersist()
     typed.unpersist()
     return parts
 

@@ -1,4 +1,11 @@
-"""The stored play table: Parquet partitioned by UTC play date, upserted in place.
+"""The stored play table: Parquet partitioned by play day or month, upserted in place.
+
+Partitions are sized by volume. When a day holds enough plays to fill a
+reasonable file, the table is partitioned by UTC day (``play_date``), so an
+hourly upsert rewrites only today's partition and the few days its late or
+re-delivered plays fall on. Smaller tables are partitioned by month
+(``play_month``, the month's first day) to avoid a directory of tiny files.
+The layout is read back from the table itself, so later writes keep it.
 
 Plain Parquet has no transactions, so an upsert is done in two steps: the
 merged rows of the touched partitions are first written to a staging folder
@@ -14,57 +21,84 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.operators.plays import merge_plays
 from playstats.schemas import PLAY_COLUMNS, PLAY_LINEAGE
 from playstats.sources import fs
 
-# Day partitions bound what an upsert rewrites: an hourly batch touches today's
-# partition plus the few days its late or re-delivered plays fall on.
-PARTITION = "play_date"
-PLAY_TABLE_DDL = ("listener_id BIGINT, played_at TIMESTAMP, track_id STRING, track_name STRING, "
-                  "artist_names STRING, album_name STRING, album_cover_url STRING, "
-                  "duration_ms INT, explicit BOOLEAN, context_uri STRING, ingested_at TIMESTAMP, "
-                  "snapshot_id BIGINT, item_position INT, play_date DATE")
+DAY, MONTH = "day", "month"
+PARTITION_COLUMNS = {DAY: "play_date", MONTH: "play_month"}
+# A day partition is worth having from this many plays a day (roughly 50 MB of Parquet).
+MIN_PLAYS_PER_DAY_PARTITION = 1_000_000
+# Rows per written file; a large partition is split into several files.
+MAX_RECORDS_PER_FILE = 5_000_000
 
+PLAY_ROW_DDL = ("listener_id BIGINT, played_at TIMESTAMP, track_id STRING, track_name STRING, "
+                "artist_names STRING, album_name STRING, album_cover_url STRING, "
+                "duration_ms INT, explicit BOOLEAN, context_uri STRING, ingested_at TIMESTAMP, "
+                "snapshot_id BIGINT, item_position INT")
 
-def partition_value(played_at):
-    """The partition a play belongs to."""
-    return F.to_date(played_at)
 
+def partition_column(granularity: str) -> str:
+    return PARTITION_COLUMNS[granularity]
 
-def with_partition(plays: DataFrame) -> DataFrame:
-    return plays.withColumn(PARTITION, partition_value(F.col("played_at")))
 
+def partition_value(played_at: Column, granularity: str) -> Column:
+    """The partition a play belongs to (a DATE: the day, or the month's first day)."""
+    day = F.to_date(played_at)
+    return day if granularity == DAY else F.trunc(day, "month")
 
-# Rows per written file; a large day is split into several files.
-MAX_RECORDS_PER_FILE = 5_000_000
 
+def choose_granularity(plays: DataFrame) -> str:
+    """Day partitions when the average day holds enough plays, else month partitions."""
+    row = plays.agg(F.count(F.lit(1)).alias("n"),
+                    F.count_distinct(F.to_date("played_at")).alias("days")).first()
+    if row["days"] and row["n"] / row["days"] >= MIN_PLAYS_PER_DAY_PARTITION:
+        return DAY
+    return MONTH
 
-def stored_columns(df: DataFrame) -> DataFrame:
-    return df.select(*PLAY_COLUMNS, *PLAY_LINEAGE, PARTITION)
 
+def table_granularity(spark: SparkSession, path: str) -> str | None:
+    """The layout of an existing table, from its partition folders (None if empty)."""
+    for sub in fs.list_dirs(spark, path):
+        name = os.path.basename(sub.rstrip("/"))
+        for granularity, column in PARTITION_COLUMNS.items():
+            if name.startswith(column + "="):
+                return granularity
+    return None
 
-def laid_out(df: DataFrame) -> DataFrame:
-    """Cluster rows by partition so each day is written as few files, not one per task."""
-    return df.repartition(PARTITION)
 
+def with_partition(plays: DataFrame, granularity: str) -> DataFrame:
+    return plays.withColumn(partition_column(granularity),
+                            partition_value(F.col("played_at"), granularity))
 
-def _writer(df: DataFrame):
-    return (laid_out(df).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .partitionBy(PARTITION))
+
+def stored_columns(df: DataFrame, granularity: str) -> DataFrame:
+    return df.select(*PLAY_COLUMNS, *PLAY_LINEAGE, partition_column(granularity))
 
 
 def read_plays(spark: SparkSession, path: str) -> DataFrame:
     """The stored play table with its lineage and partition columns."""
-    return spark.read.schema(PLAY_TABLE_DDL).parquet(path)
+    granularity = table_granularity(spark, path) or MONTH
+    ddl = f"{PLAY_ROW_DDL}, {partition_column(granularity)} DATE"
+    return spark.read.schema(ddl).parquet(path)
+
+
+def _writer(df: DataFrame, granularity: str):
+    """Cluster rows by partition first, so each partition is written as few files."""
+    column = partition_column(granularity)
+    return (df.repartition(column).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy(column))
 
 
-def write_plays(plays: DataFrame, path: str) -> None:
-    """Replace the whole table (a full build)."""
-    _writer(stored_columns(with_partition(plays))).mode("overwrite").parquet(path)
+def write_plays(plays: DataFrame, path: str, granularity: str | None = None) -> str:
+    """Replace the whole table (a full build); returns the layout used."""
+    granularity = granularity or choose_granularity(plays)
+    _writer(stored_columns(with_partition(plays, granularity), granularity),
+            granularity).mode("overwrite").parquet(path)
+    return granularity
 
 
 def _staging_root(table_path: str) -> str:
@@ -72,8 +106,11 @@ def _staging_root(table_path: str) -> str:
 
 
 def _publish(spark: SparkSession, staged: str, table_path: str) -> None:
+    granularity = table_granularity(spark, staged)
+    if granularity is None:
+        return
     rows = read_plays(spark, staged)
-    (_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_writer(rows, granularity).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .parquet(table_path))
 
 
@@ -88,26 +125,28 @@ def recover_pending(spark: SparkSession, table_path: str) -> int:
     return done
 
 
-def upsert_plays(spark: SparkSession, table_path: str, batch: DataFrame,
-                 batch_wins: bool) -> int:
+def upsert_plays(spark: SparkSession, table_path: str, batch: DataFrame, batch_wins: bool,
+                 granularity: str = DAY) -> DataFrame:
     """Merge ``batch`` (play rows with lineage) into the stored table.
 
     Only the partitions the batch touches are read and rewritten; dynamic
-    partition pruning limits the scan of the stored table to them. Returns
-    the number of partitions rewritten.
+    partition pruning limits the scan of the stored table to them. An existing
+    table keeps its layout; ``granularity`` applies to a new one. Returns the
+    touched partition values (one row each, kept on disk).
     """
     recover_pending(spark, table_path)
-    batch = stored_columns(with_partition(batch))
-    if not fs.exists(spark, table_path):
-        stored = spark.createDataFrame([], PLAY_TABLE_DDL)
-    else:
+    granularity = table_granularity(spark, table_path) or granularity
+    column = partition_column(granularity)
+    batch = stored_columns(with_partition(batch, granularity), granularity)
+    touched = batch.select(column).distinct().persist()
+    merged = batch.drop(column)
+    if fs.exists(spark, table_path) and table_granularity(spark, table_path):
         stored = read_plays(spark, table_path)
-    touched = batch.select(PARTITION).distinct()
-    affected = stored.join(touched, PARTITION, "left_semi")
-    merged = merge_plays(affected.drop(PARTITION), batch.drop(PARTITION), batch_wins=batch_wins)
+        affected = stored.join(touched, column, "left_semi").drop(column)
+        merged = merge_plays(affected, merged, batch_wins=batch_wins)
     staged = os.path.join(_staging_root(table_path), f"run-{uuid.uuid4().hex}")
-    _writer(stored_columns(with_partition(merged))).mode("overwrite").parquet(staged)
-    parts = read_plays(spark, staged).select(PARTITION).distinct().count()
+    (_writer(stored_columns(with_partition(merged, granularity), granularity), granularity)
+     .mode("overwrite").parquet(staged))
     _publish(spark, staged, table_path)
     fs.delete_own(spark, staged)
-    return parts
+    return touched

@@ -16,9 +16,6 @@ from playstats.plans import jobs, marts
 from playstats.sources import play_store
 from playstats.sources.feed import storable_snapshots
 
-DAILY_TOTALS_DDL = ("listener_id BIGINT, play_date DATE, play_count BIGINT, "
-                    "distinct_track_count BIGINT, total_minutes DOUBLE, total_hours DOUBLE, "
-                    "total_days DOUBLE, total_duration_ms BIGINT")
 DAILY_TOTALS_COLUMNS = ["listener_id", "play_date", "play_count", "distinct_track_count",
                         "total_minutes", "total_hours", "total_days", "total_duration_ms"]
 
@@ -41,10 +38,13 @@ def _start(stream: DataFrame, fold: Callable[[DataFrame, int], None], checkpoint
     return writer.start()
 
 
-def fold_plays(batch: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
+def fold_plays(batch: DataFrame, table_path: str, rejects_path: str,
+               granularity: str = play_store.DAY) -> DataFrame:
     """Merge one micro-batch of responses into the play table.
 
-    Returns the play-table partitions the batch touched. Per play key the
+    Returns the play-table partitions the batch touched (kept on disk; the
+    caller unpersists them). ``granularity`` is the layout of a table the
+    stream creates; an existing table keeps its own. Per play key the
     larger ``ingested_at`` wins, then the larger snapshot id, then the earlier
     item: the build's own rule, applied across stored and new rows, so late or
     re-delivered responses and replays converge to the full build.
@@ -54,10 +54,8 @@ def fold_plays(batch: DataFrame, table_path: str, rejects_path: str) -> DataFram
     winners = keep_winners(jobs.candidate_rows(typed))
     jobs.append_new(jobs.rejected_rows(typed), rejects_path, ["snapshot_id", "position"],
                      jobs.REJECT_DDL)
-    play_store.upsert_plays(spark, table_path, winners, batch_wins=False)
-    touched = winners.select(play_store.partition_value(F.col("played_at"))
-                             .alias(play_store.PARTITION)).distinct()
-    touched = touched.persist(StorageLevel.DISK_ONLY)
+    touched = play_store.upsert_plays(spark, table_path, winners, batch_wins=False,
+                                      granularity=granularity)
     touched.count()
     typed.unpersist()
     return touched
@@ -72,37 +70,42 @@ def stream_snapshot_ingest(stream: DataFrame, table_path: str, quarantine_path:
 
 
 def stream_plays(stream: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, granularity: str = play_store.DAY) -> StreamingQuery:
     """Fold landed responses into the play table with a restartable upsert."""
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_plays(batch, table_path, rejects_path).unpersist()
+        fold_plays(batch, table_path, rejects_path, granularity).unpersist()
     return _start(stream, fold, checkpoint, "play_fold", available_now)
 
 
 def stream_daily_totals(stream: DataFrame, table_path: str, rejects_path: str,
-                        totals_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        totals_path: str, checkpoint: str, available_now: bool = True,
+                        granularity: str = play_store.DAY) -> StreamingQuery:
     """Keep per-listener daily totals current as responses arrive.
 
-    Each batch is folded into the play table first; then the days it touched
-    are recomputed from the play table and replace those days of the totals
-    table (partitioned by day like the play table). A re-delivered play is one row of the play table, so it never counts
+    Each batch is folded into the play table first; then the partitions it
+    touched are recomputed from the play table and replace the same
+    partitions of the totals table, which shares the play table's layout. A re-delivered play is one row of the play table, so it never counts
     twice, and a replaced play counts with its newest values.
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = fold_plays(batch, table_path, rejects_path)
-        plays = play_store.read_plays(spark, table_path).join(touched, play_store.PARTITION,
-                                                              "left_semi")
-        daily = marts.daily_listening_totals(plays.drop(play_store.PARTITION))
-        (daily.repartition("play_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("play_date").parquet(totals_path))
+        touched = fold_plays(batch, table_path, rejects_path, granularity)
+        layout = play_store.table_granularity(spark, table_path)
+        column = play_store.partition_column(layout)
+        plays = play_store.read_plays(spark, table_path).join(touched, column, "left_semi")
+        daily = marts.daily_listening_totals(plays.drop(column))
+        if column != "play_date":
+            daily = daily.withColumn(column, play_store.partition_value(F.col("play_date"), layout))
+        (daily.repartition(column).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(totals_path))
         touched.unpersist()
     return _start(stream, fold, checkpoint, "daily_totals", available_now)
 
 
 def read_daily_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    return spark.read.schema(DAILY_TOTALS_DDL).parquet(totals_path).select(*DAILY_TOTALS_COLUMNS)
+    return (spark.read.parquet(totals_path)
+            .withColumn("play_date", F.col("play_date").cast("date"))
+            .select(*DAILY_TOTALS_COLUMNS))
 
 
 def stream_artist_enrichment(stream: DataFrame, artists_path: str, catalogue: DataFrame,

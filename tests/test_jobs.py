@@ -51,12 +51,13 @@ def test_interrupted_upsert_is_finished_by_the_next_run(spark, data_dir):
     table, rejects = f"{root}/plays", f"{root}/rejects"
     jobs.build_play_table(snaps.where(F.col("collected_at") < "2025-06-01"), table, rejects)
     # Stage a merged copy as a crashed run would leave it: complete, not yet published.
+    layout = play_store.table_granularity(spark, table)
     full = play_store.stored_columns(play_store.with_partition(
         q.play_history(spark, os.path.join(data_dir, "odd"))
         .withColumn("snapshot_id", F.lit(0).cast("bigint"))
-        .withColumn("item_position", F.lit(0))))
+        .withColumn("item_position", F.lit(0)), layout), layout)
     staged = f"{table}__staging/run-crashed"
-    full.write.partitionBy(play_store.PARTITION).parquet(staged)
+    full.write.partitionBy(play_store.partition_column(layout)).parquet(staged)
     assert play_store.recover_pending(spark, table) == 1
     assert fs.exists(spark, f"{staged}/_PUBLISHED")
     assert play_store.recover_pending(spark, table) == 0
@@ -64,6 +65,13 @@ def test_interrupted_upsert_is_finished_by_the_next_run(spark, data_dir):
     assert got == spark_rows(full, PLAY_COLUMNS)
 
 
+def test_layout_follows_volume(spark):
+    small = spark.range(1000).selectExpr("timestamp_seconds(id * 3600) AS played_at")
+    assert play_store.choose_granularity(small) == play_store.MONTH
+    assert play_store.choose_granularity(spark.range(0).selectExpr("timestamp_seconds(id) AS played_at")) \
+        == play_store.MONTH
+
+
 def test_mart_refresh_publishes_described_tables(spark, data_dir):
     summary = {r.table: r for r in q.mart_refresh(spark, os.path.join(data_dir, "sf0.001")).collect()}
     assert len(summary) == 9
