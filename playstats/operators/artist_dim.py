@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstats.operators.ordering import number_rows
 from playstats.schemas import ARTIST_COLUMNS
 from playstats.sources.feed import valid_items, with_payload
 from playstats.sources.artist_lookups import CATALOGUE_COLUMNS
@@ -143,15 +144,15 @@ def apply_backfill(plan: DataFrame, catalogue: DataFrame, artists: DataFrame, no
     return upsert_artists(artists.select(*ARTIST_COLUMNS), updates, now)
 
 
-def artists_missing_metadata(artists: DataFrame, position) -> DataFrame:
-    """Incomplete rows, numbered newest ``first_seen_at`` first.
+def artists_missing_metadata(artists: DataFrame) -> DataFrame:
+    """Incomplete rows, numbered from 1 newest ``first_seen_at`` first, then by id.
 
-    ``position`` numbers a frame in a global order without pulling it into one
-    task (see :func:`playstats.operators.ordering.number_rows`).
+    The numbering is global but distributed (range partitions plus offsets),
+    so a large dimension is never pulled into one task.
     """
     rows = artists.where(missing_metadata(artists)).select("artist_id", "artist_name",
                                                             "first_seen_at")
-    return position(rows, [F.col("first_seen_at").desc_nulls_last(), F.col("artist_id").asc()])
+    return number_rows(rows, [F.col("first_seen_at").desc_nulls_last(), F.col("artist_id").asc()])
 
 
 def catalogue_columns(catalogue: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from playstats.operators import artist_dim, items as item_ops, windows
 from playstats.operators.attribution import primary_artist_plays, primary_genre_plays
 from playstats.operators.measures import track_play_measures as track_measures
-from playstats.operators.ordering import number_rows
 from playstats.operators.plays import play_history_build as build_plays
 from playstats.operators.plays import plays_after_cursor as after_cursor
 from playstats.plans import dashboard, jobs, marts, publish, quality
@@ -135,7 +134,7 @@ def history_artists(spark, folder):
 
 
 def artists_missing_metadata(spark, folder):
-    return artist_dim.artists_missing_metadata(_tables(spark, folder).artists, number_rows)
+    return artist_dim.artists_missing_metadata(_tables(spark, folder).artists)
 
 
 def backfill_plan(spark, folder):
