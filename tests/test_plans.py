@@ -50,3 +50,19 @@ def test_every_window_is_partitioned(spark, data_dir, name):
     """A window without partition keys would pull all rows into one task."""
     plan = _plan(spark, name, data_dir)
     assert "windowspecdefinition" not in plan or not unpartitioned_windows(plan)
+
+
+def test_dimension_scan_reads_only_the_columns_used(spark, data_dir):
+    plan = _plan(spark, "top_artists_rolling", data_dir)
+    scans = [line for line in plan.splitlines()
+             if "FileScan parquet" in line and "artists.parquet" in line]
+    assert scans
+    for line in scans:
+        read = re.search(r"ReadSchema: struct<([^>]*)>", line)
+        if read:
+            assert sorted(c.split(":")[0] for c in read.group(1).split(",")) == \
+                ["artist_id", "artist_name", "image_url"]
+        else:
+            columns = re.search(r"FileScan parquet \[([^\]]*)\]", line).group(1)
+            assert sorted(c.split("#")[0] for c in columns.split(",")) == \
+                ["artist_id", "artist_name", "image_url"]
