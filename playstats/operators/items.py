@@ -21,7 +21,9 @@ def explode_items(snapshots: DataFrame) -> DataFrame:
     Invalid JSON and empty, null or absent ``items`` give no rows; an item
     repeated inside one response gives one row per occurrence. Landed copies
     of a response are NOT removed here: callers that need each response once
-    remove them on narrow columns after projecting.
+    remove them on narrow columns after projecting. Copies are identical, so
+    a plain ``distinct`` on the projected columns does it with a hash
+    aggregate.
     """
     parsed = with_payload(snapshots)
     items = valid_items(F.col("doc"), F.col("valid_json"))
@@ -66,7 +68,7 @@ def feed_items(snapshots: DataFrame) -> DataFrame:
                          F.col("item.played_at").alias("played_at_text"),
                          F.col("item.track.id").alias("track_id"),
                          F.col("item.context.uri").alias("context_uri"))
-            .dropDuplicates(["snapshot_id", "position"]))
+            .distinct())
 
 
 def track_artist_names(snapshots: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def track_artist_names(snapshots: DataFrame) -> DataFrame:
     items = explode_items(snapshots)
     return (items.select("snapshot_id", "position",
                          sorted_artist_names(F.col("item.track.artists")).alias("artist_names"))
-            .dropDuplicates(["snapshot_id", "position"]))
+            .distinct())
 
 
 def album_cover_urls(snapshots: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def album_cover_urls(snapshots: DataFrame) -> DataFrame:
     items = explode_items(snapshots)
     return (items.select("snapshot_id", "position",
                          tallest_image_url(F.col("item.track.album.images")).alias("album_cover_url"))
-            .dropDuplicates(["snapshot_id", "position"]))
+            .distinct())
 
 
 def rejected_feed_items(snapshots: DataFrame) -> DataFrame:
@@ -90,4 +92,4 @@ def rejected_feed_items(snapshots: DataFrame) -> DataFrame:
     typed = typed_items(explode_items(snapshots))
     return (typed.where(F.col("reason").isNotNull())
             .select("snapshot_id", "listener_id", "position", "reason", "played_at_text")
-            .dropDuplicates(["snapshot_id", "position"]))
+            .distinct())

@@ -86,7 +86,7 @@ def typed_feed_items(snapshots: DataFrame) -> DataFrame:
 def rejected_rows(typed: DataFrame) -> DataFrame:
     return (typed.where(F.col("reason").isNotNull())
             .select("snapshot_id", "listener_id", "position", "reason", "played_at_text")
-            .dropDuplicates(["snapshot_id", "position"]))
+            .distinct())
 
 
 def candidate_rows(typed: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def snapshot_parse_status(snapshots: DataFrame) -> DataFrame:
     """One row per landed response id with its parse status and item count.
 
     The payload is parsed before copies are removed, so only the narrow result
-    columns are shuffled, never the payload text.
+    columns are shuffled, never the payload text. Landed copies of a response
+    are identical, so a plain ``distinct`` (a hash aggregate) removes them.
     """
     parsed = with_payload(snapshots, _ITEM_COUNT_SHAPE)
     status = snapshot_status(F.col("doc"), F.col("valid_json"))
@@ -54,7 +55,7 @@ def snapshot_parse_status(snapshots: DataFrame) -> DataFrame:
                 status.alias("status"),
                 F.when(status.isin("ok", "empty"), F.size("doc.items")).alias("item_count"),
                 F.floor(lag_us / F.lit(1_000_000.0)).cast("bigint").alias("lag_seconds"))
-            .dropDuplicates(["id"]))
+            .distinct())
 
 
 def storable_snapshots(snapshots: DataFrame, distinct: bool = True) -> DataFrame:
