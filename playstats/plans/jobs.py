@@ -64,7 +64,7 @@ def ingest_snapshots(landed: DataFrame, table_path: str, quarantine_path: str) -
     bad = (classified.where(F.col("status") == "invalid").dropDuplicates(["id"])
            .select("id", "listener_id", "collected_at", "landed_at", "payload"))
     append_new(bad, quarantine_path, ["id"], QUARANTINE_DDL)
-    summary = (classified.dropDuplicates(["id"]).groupBy()
+    summary = (classified.select("id", "status").distinct().groupBy()
                .agg(*[F.count_if(F.col("status") == s).alias(s) for s in
                       ("ok", "empty", "error", "invalid")]))
     result = summary.select(F.col("ok").alias("responses_ok"),
