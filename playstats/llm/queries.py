@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality, sharding, vector_search
+from playstats.llm import decontamination, language_model, licenses, near_duplicates, packing, personal_data, quality, repeated_spans, sharding, vector_search
 from playstats.llm.tables import read_table
 from playstats.session import fresh_dir
 
@@ -34,6 +34,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def deduplicated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of the rest."""
+    kept = repeated_spans.without_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def shuffled_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to 40 shuffled shards and list where each one went."""
     shards = sharding.write_shards(read_table(spark, folder, "documents"), fresh_dir(spark, "shards"))
@@ -62,3 +68,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings closest to every twentieth one."""
     return vector_search.top_vectors(read_table(spark, folder, "embeddings"), "id % 20 = 0", k=20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model learnt from nine tenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(docs["doc_id"].cast("string")) % 10 == 0
+    scores = language_model.score_texts(docs, ~held_out)
+    return scores.select("doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

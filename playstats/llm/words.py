@@ -111,22 +111,26 @@ def words_of(texts: pa.Array, table: np.ndarray) -> Words:
     return Words(mixed(hashes), np.searchsorted(starts, bounds), starts, ends, data)
 
 
-def windows(words: Words, weights: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of ``len(weights)`` words; words of weight 0 do not count.
-
-    Returns the hashes and the place of each run's first word in ``words.hashes``.
-    Runs never cross from one text to the next.
-    """
-    span, n = len(weights), len(words.hashes)
-    if n < span:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    total = np.zeros(n - span + 1, np.uint64)
-    for j, weight in enumerate(weights):
+def rolling(hashes: np.ndarray, weights: list[int]) -> np.ndarray:
+    """A hash of every run of ``len(weights)`` words; words of weight 0 do not count."""
+    n = len(hashes) - len(weights) + 1
+    total = np.zeros(max(n, 0), np.uint64)
+    for j, weight in enumerate(weights if n > 0 else []):
         if weight:
-            total += words.hashes[j:n - span + 1 + j] * np.uint64(weight)
+            total += hashes[j:n + j] * np.uint64(weight)
+    return mixed(total)
+
+
+def places_within(words: Words, span: int) -> np.ndarray:
+    """The places at which a run of ``span`` words starts and ends in the same text."""
     text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
-    places = np.flatnonzero(text[:n - span + 1] == text[span - 1:])
-    return mixed(total[places]), places
+    return np.flatnonzero(text[:max(len(text) - span + 1, 0)] == text[span - 1:])
+
+
+def windows(words: Words, weights: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of words that stay in one text, and their places in ``words.hashes``."""
+    places = places_within(words, len(weights))
+    return rolling(words.hashes, weights)[places], places
 
 
 def odd_weights(n: int, seed: int = 1) -> list[int]:

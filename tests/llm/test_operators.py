@@ -13,11 +13,13 @@ from tokenizers import Tokenizer
 from playstats.llm import (
     decontamination,
     graph,
+    language_model,
     licenses,
     near_duplicates,
     packing,
     personal_data,
     quality,
+    repeated_spans,
     sharding,
     vector_search,
     words,
@@ -70,6 +72,71 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert {r.doc_id: r.fingerprint for r in found} == prints
 
 
+def test_repeats_match_brute_force(spark, docs):
+    rng = random.Random(8)
+    passages = [made_up_text(rng, rng.randrange(10, 60)) for _ in range(12)]
+    rows = []
+    for i in range(80):
+        text = [made_up_text(rng, rng.randrange(30), 5 if i % 9 == 0 else 900) for _ in range(3)]
+        text[1:1] = [rng.choice(passages) for _ in range(i % 3)]
+        rows.append((i, " \n".join(text)))
+    rows += [(100, rows[5][1]), (101, "ha " * 400), (102, "ha " * 90), (103, None), (104, "é\x85x " * 20), (None, rows[7][1])]
+    first = {}
+    for i, text in rows:
+        w = (text or "").encode().split()
+        for k in range(len(w) - 12):
+            first.setdefault(tuple(w[k:k + 13]), i)
+    expected = {}
+    for i, text in rows:
+        w = (text or "").encode().split()
+        gone = {j for k in range(len(w) - 12) if first[tuple(w[k:k + 13])] != i for j in range(k, k + 13)}
+        expected[i] = (len(w), len(gone), b" ".join(x for j, x in enumerate(w) if j not in gone).decode())
+    found = repeated_spans.without_repeats(docs(rows).selectExpr("*", "1 AS edge", "2 AS spans"))
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found.collect()} == expected
+
+
+@pytest.mark.parametrize("vocabulary, common_pairs", [(1 << 19, 1 << 19), (12, 5)])
+def test_language_model_scores(spark, docs, monkeypatch, vocabulary, common_pairs):
+    rng = random.Random(9)
+    rows = []
+    for i in range(300):
+        text, w = [], 0
+        for _ in range(rng.randrange(60)):
+            w = (w * 3 + rng.choice([0, 0, 0, 1, 2])) % 40 if rng.random() < 0.97 else rng.randrange(40, 400)
+            text.append(f"W{w}")
+        rows.append((i, " ".join(text)))
+    rows += [(1000 + i, t) for i, (_, t) in enumerate(ODD[:5])] + [rows[3]]
+    fit = language_model.fit
+    monkeypatch.setattr(language_model, "fit", lambda texts: fit(texts, vocabulary))
+    table = docs(rows)
+    found = language_model.score_texts(table, table["doc_id"] % 10 > 0, common_pairs=common_pairs).collect()
+    tokens = {i: [*(t or "").lower().split(), None] for i, t in rows}
+    counts, n = {}, 0
+    for i, _ in rows:
+        for w in tokens[i] if i % 10 else []:
+            counts[w], n = counts.get(w, 0) + 1, n + 1
+    for r in found:
+        base = sum(np.log10((counts.get(w, 0) + 0.1) / (n + 0.1 * (len(counts) + 1))) for w in tokens[r.doc_id])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[r.doc_id]), sum(w in counts for w in tokens[r.doc_id]), n)
+        assert r.base_score == pytest.approx(base)
+    held_out = [r for r in found if not r.in_training]
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) * (0.85 if vocabulary > 99 else 1.0)
+    # After any word, the probabilities of all words and of one unknown word add up to 1.
+    words = [w for w in counts if w] + ["unheard"]
+    after = docs([(i, t) for i, t in rows if i % 10] + [(10 * k, f"w0 {w}") for k, w in enumerate(words, 1000)] + [(10, "w0"), (20, "w0 w1"), (30, "w1")])
+    got = {r.doc_id: r.score for r in language_model.score_texts(after, after["doc_id"] % 10 > 0, common_pairs=common_pairs).collect()}
+    model, _, pairs = fit(docs([r for r in rows if r[0] % 10]).select("text"), vocabulary)
+    seen = dict(pairs.collect())
+    for first in range(0, len(model.log_single), 7):
+        total = 0.0
+        for word in range(len(model.log_single)):
+            pair = np.array([first << language_model.ID_BITS | word])
+            gain = model.log_seen(pair, np.array([seen[int(pair[0])]]))[0] if int(pair[0]) in seen else 0
+            total += 10 ** (model.log_backoff[first] + model.log_single[word] + gain)
+        assert total == pytest.approx(1, abs=1e-6)
+    assert all(np.isfinite(s) and s < 0 for s in got.values())
+
+
 def test_shards_are_gapless_whole_and_stable(spark, docs, tmp_path):
     rows = [(i, f"text {i % 7}") for i in range(400)] + ODD
     table = docs(rows).selectExpr("*", "'a' AS shard", "1 AS slot", "2 AS record")
@@ -230,7 +297,7 @@ def test_classifier_on_held_out_texts(spark, docs):
 
 
 @pytest.mark.parametrize("operator", [
-    licenses.license_notices, near_duplicates.near_duplicate_groups, personal_data.personal_data, personal_data.sanitised,
+    licenses.license_notices, near_duplicates.near_duplicate_groups, repeated_spans.without_repeats, personal_data.personal_data, personal_data.sanitised,
     sharding.shuffled_shards, quality.score_documents, quality.keep_fit])
 def test_odd_and_empty_tables(spark, docs, operator):
     table = docs(ODD).selectExpr("*", "'x' AS lang", "1 AS fingerprint", "2 AS start")
