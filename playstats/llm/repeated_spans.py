@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.llm.tables import stored
+from playstats.llm.tables import discard, stored
 from playstats.llm.words import EXACT, Words, in_slices, odd_weights, places_within, rolling, words_of
 
 SPAN = 13
@@ -82,17 +82,21 @@ def _edge_lists(suspects: DataFrame) -> DataFrame:
 
 
 def repeated_edges(docs: DataFrame) -> DataFrame:
-    """``edge``, ``doc_id``, ``place`` of runs of 13 words that may occur in several documents.
+    """A stored table ``edge``, ``doc_id``, ``place`` of runs of 13 words that may occur in several documents.
 
     ``docs`` has ``doc_id`` and ``text`` and no null id.
     """
-    anchors = stored(_anchor_lists(docs), "anchors").select("doc_id", F.explode("anchors").alias("anchor"))
+    anchor_lists = stored(_anchor_lists(docs), "anchors")
+    anchors = anchor_lists.select("doc_id", F.explode("anchors").alias("anchor"))
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("anchor"))
     lists = stored(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
+    discard(anchor_lists)
     edges = _edge_lists(docs.join(lists, "doc_id").select("doc_id", "text", "anchors"))
-    return edges.select("doc_id", F.explode(F.arrays_zip("edges", "places")).alias("e")).select(
-        F.col("e.edges").alias("edge"), "doc_id", F.col("e.places").alias("place"))
+    flat = stored(edges.select("doc_id", F.explode(F.arrays_zip("edges", "places")).alias("e")).select(
+        F.col("e.edges").alias("edge"), "doc_id", F.col("e.places").alias("place")), "edges")
+    discard(lists)
+    return flat
 
 
 def compacted_paths(edges: DataFrame) -> DataFrame:
@@ -160,8 +164,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     rows = docs.select(docs[key].cast("long").alias("own_id"), F.coalesce(docs[key].cast("long"), F.lit(LAST)).alias("doc_id"),
                        docs[text].cast("string").alias("text"))
-    edges = stored(repeated_edges(rows.select("doc_id", "text")), "edges")
+    edges = repeated_edges(rows.select("doc_id", "text"))
     paths = stored(compacted_paths(edges), "paths")
     spans = edges.join(paths, "edge").where("doc_id > source_id")
     found = stored(spans.groupBy("doc_id").agg(F.collect_set(F.struct("place", "n_edges", "digest")).alias("spans")), "spans")
+    discard(edges)
     return _kept(rows.join(found, "doc_id", "left").select("own_id", "doc_id", "text", "spans"))

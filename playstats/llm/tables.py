@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats.session import fresh_dir
+from playstats.sources.fs import delete_own
 
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,4 +38,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     with shuffles_removed(spark):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that :func:`stored` wrote, once nothing reads it any more."""
+    delete_own(table.sparkSession, _folders.pop(table))
