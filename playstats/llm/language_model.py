@@ -42,7 +42,9 @@ class Counts(NamedTuple):
 
     def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's place in the table, and whether it is there."""
-        place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        order = np.argsort(keys)  # in order, the search stays within the processor's cache
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.minimum(np.searchsorted(self.keys, keys[order]), max(len(self.keys) - 1, 0))
         return place, self.keys[place] == keys if len(self.keys) else np.zeros(len(keys), bool)
 
 
@@ -197,18 +199,20 @@ def score_texts(docs: DataFrame, in_training: Column, key: str = "doc_id", text:
                 word = pair & ((1 << ID_BITS) - 1)
                 place, seen = frequent.of(pair)
                 backed_off = model.log_backoff[pair >> ID_BITS] + model.log_single[word]
-                if len(frequent.keys):
-                    backed_off += np.where(seen, model.log_seen(pair, frequent.counts[place]), 0)
-                base = np.where(word != RARE, model.log_single[word], 0)
                 owner = np.repeat(np.arange(len(part)), np.diff(offsets))
+                trained = batch.column(2).slice(row, len(part)).to_numpy(zero_copy_only=False)[owner]
+                # The training texts' pairs were all seen: once, until a table says more.
+                n = np.where(seen, frequent.counts[place], 1) if len(frequent.keys) else np.ones(len(pair), np.int64)
+                backed_off += np.where(seen | trained, model.log_seen(pair, n), 0)
+                base = np.where(word != RARE, model.log_single[word], 0)
                 sums = [np.bincount(owner, w, len(part)) for w in (np.ones(len(owner)), word != RARE, base, backed_off)]
                 lists = []
                 for values, wanted in ((hashes.view(np.int64), word == RARE), (pair, ~seen)):
                     bounds = np.concatenate([[0], np.cumsum(np.bincount(owner, wanted, len(part)))]).astype(np.int32)
                     lists.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(values[wanted])))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(part)), *(pa.array(s.astype(np.int64)) for s in sums[:2]), *map(pa.array, sums[2:]), *lists],
-                    ["print", "n_tokens", "n_known", "base", "model", "rare_words", "rare_pairs"])
+                    [batch.column(0).slice(row, len(part)), batch.column(2).slice(row, len(part)), *(pa.array(s.astype(np.int64)) for s in sums[:2]), *map(pa.array, sums[2:]), *lists],
+                    ["print", "in_training", "n_tokens", "n_known", "base", "model", "rare_words", "rare_pairs"])
                 row += len(part)
 
     def of_pairs(batches):
@@ -217,21 +221,28 @@ def score_texts(docs: DataFrame, in_training: Column, key: str = "doc_id", text:
             texts, owner = np.unique(batch.column(0).to_numpy(), return_inverse=True)
             yield pa.RecordBatch.from_arrays([pa.array(texts), pa.array(np.bincount(owner, gain, len(texts)))], ["print", "pair_gain"])
 
+    own_print = F.xxhash64("text", "in_training")
     # Equal texts have equal scores: their sums are divided by the number of copies.
-    scored = stored(rows.select(F.xxhash64("text").alias("print"), "text").mapInArrow(local, "print long, n_tokens long, n_known long, base double, model double, rare_words array<long>, rare_pairs array<long>"), "local-scores")
+    scored = stored(rows.select(own_print.alias("print"), "text", "in_training").mapInArrow(local, "print long, in_training boolean, n_tokens long, n_known long, base double, model double, rare_words array<long>, rare_pairs array<long>"), "local-scores")
     copies = F.count("*").alias("copies")
     rare = (scored.select("print", F.explode("rare_words").alias("word"))
             .join(words.where(F.col("n") < model.least_word), "word", "left")
             .select("print", F.when(F.col("n") > 0, 1).otherwise(0).alias("rare_known"),
                     F.log10(F.coalesce("n", F.lit(0)) + ADDED).alias("rare_log"), F.lit(1).alias("n_rare")))
-    gains = (scored.select("print", F.explode("rare_pairs").alias("pair"))
-             .join(pairs.where(F.col("n") < least_pair).hint("shuffle_hash"), "pair").select("print", "pair", "n").mapInArrow(of_pairs, "print long, pair_gain double"))
-    found = (scored.groupBy("print").agg(copies, *[F.first(c).alias(c) for c in ("n_tokens", "n_known", "base", "model")])
-             .join(stored(_summed(rare), "rare-words"), "print", "left").join(stored(_summed(gains), "rare-pairs"), "print", "left"))
-    part = {c: F.coalesce(F.col(c), F.lit(0)) / F.col("copies") for c in ("rare_known", "rare_log", "n_rare", "pair_gain")}
+    rare_pairs = scored.select("print", "in_training", F.explode("rare_pairs").alias("pair"))
+    counted = pairs.where(F.col("n") < least_pair)
+    discounted = F.log10(F.element_at(F.array(*map(F.lit, model.discounts.tolist())), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1) * F.col("n"))
+    more_than_once = (rare_pairs.where("in_training").join(counted.where("n > 1").hint("shuffle_hash"), "pair")
+                      .select("print", (discounted - float(np.log10(model.discounts[1]))).alias("trained_gain")))
+    held_out = (rare_pairs.where("not in_training").join(counted.hint("shuffle_hash"), "pair")
+                .select("print", "pair", "n").mapInArrow(of_pairs, "print long, pair_gain double"))
+    found = scored.groupBy("print").agg(copies, *[F.first(c).alias(c) for c in ("n_tokens", "n_known", "base", "model")])
+    for sums in (rare, more_than_once, held_out):
+        found = found.join(stored(_summed(sums), "looked-up"), "print", "left")
+    part = {c: F.coalesce(F.col(c), F.lit(0)) / F.col("copies") for c in ("rare_known", "rare_log", "n_rare", "trained_gain", "pair_gain")}
     scores = found.select(
         "print", "n_tokens", (F.col("n_known") + F.round(part["rare_known"])).cast("long").alias("n_known"),
         (F.col("base") + part["rare_log"] - part["n_rare"] * float(np.log10(whole))).alias("base_score"),
-        (F.col("model") + part["pair_gain"] + part["rare_log"] - part["n_rare"] * float(np.log10(max(model.rare_mass, 1e-300)))).alias("score"))
-    return (rows.select("doc_id", "in_training", F.xxhash64("text").alias("print")).join(scores, "print")
+        (F.col("model") + part["trained_gain"] + part["pair_gain"] + part["rare_log"] - part["n_rare"] * float(np.log10(max(model.rare_mass, 1e-300)))).alias("score"))
+    return (rows.select("doc_id", "in_training", own_print.alias("print")).join(scores, "print")
             .select("doc_id", "in_training", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
