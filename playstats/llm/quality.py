@@ -155,14 +155,21 @@ def train(texts: pa.Array, unfit: np.ndarray, rounds: int = 300, rate: float = 0
 
     Only features that are much more frequent in unfit texts get a weight.
     """
-    words = words_of(texts, LETTERS_AND_DIGITS)
-    row, index = features(words)
+    rows, indexes, casts, before = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros((0, N_LABELLERS), np.int64)], 0
+    for part in in_slices(texts):
+        words = words_of(part, LETTERS_AND_DIGITS)
+        row, index = features(words)
+        rows.append((row + before).astype(np.int32))
+        indexes.append(index.astype(np.int32))
+        casts.append(votes(part, words))
+        before += len(part)
+    row, index, cast = np.concatenate(rows), np.concatenate(indexes), np.concatenate(casts)
+    del rows, indexes
     in_unfit, in_all = np.bincount(index, unfit[row], 1 << FEATURE_BITS), np.bincount(index, minlength=1 << FEATURE_BITS)
     share_unfit = (in_unfit + 0.5) / (unfit.sum() + 1)
     share_fit = (in_all - in_unfit + 2) / (len(unfit) - unfit.sum() + 1)
     telling = (share_unfit > MIN_RATIO * share_fit) & (in_unfit >= MIN_TEXTS)
     row, index = row[telling[index]], index[telling[index]]
-    cast = votes(texts, words)
     sizes = [1 << FEATURE_BITS, 3 * N_LABELLERS, 1]
     vote_index = cast + 3 * np.arange(N_LABELLERS)
     weights = [np.zeros(k) for k in sizes]
