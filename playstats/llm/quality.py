@@ -22,7 +22,7 @@ from playstats.llm.words import LETTERS_AND_DIGITS, Words, bytes_of, in_slices,
 FEATURE_BITS = 18
 PREFIX_BYTES = (4, 6)
 MIN_RATIO, MIN_TEXTS, DECAY = 5.0, 4, 1e-6
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 ENOUGH_KNOWN = 1_000
 ABSTAIN, FIT, UNFIT = 0, 1, 2
 
