@@ -26,6 +26,7 @@ RARE = 0
 END = np.uint64(1)
 ADDED = 0.1
 DISCOUNTED = 5
+SUMMED_KEYS = 6_000_000
 
 
 def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,11 +67,22 @@ def most_common(table: DataFrame, key: str, most: int) -> tuple[Counts, int]:
 
 
 def _counted(texts: DataFrame, keys_of, key: str) -> DataFrame:
-    """Sum up the keys of all texts; each batch is summed up on its own first."""
+    """Sum up the keys of all texts; some millions at a time are summed up before they are sent."""
+    def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], [key, "n"])
+
     def run(batches):
+        parts, held = [], 0
         for batch in batches:
-            found, n = np.unique(np.concatenate([keys_of(part) for part in in_slices(batch.column(0))]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], [key, "n"])
+            for part in in_slices(batch.column(0)):
+                parts.append(keys_of(part))
+                held += len(parts[-1])
+                if held >= SUMMED_KEYS:
+                    yield summed(parts)
+                    parts, held = [], 0
+        if parts:
+            yield summed(parts)
 
     return texts.mapInArrow(run, f"{key} long, n long")
 

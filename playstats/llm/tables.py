@@ -11,6 +11,8 @@ from playstats.session import fresh_dir
 from playstats.sources.fs import delete_own
 
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1_000
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -32,9 +34,12 @@ def shuffles_removed(spark: SparkSession):
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and return the table read back.
 
-    This cuts the lineage at a copy that outlives any executor.
+    This cuts the lineage at a copy that outlives any executor. From here on, the
+    session hands at most 1,000 rows at a time to Python: documents are long,
+    and Spark's usual 10,000 would fill the workers' memory.
     """
     spark = df.sparkSession
+    spark.conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
     path = fresh_dir(spark, name)
     with shuffles_removed(spark):
         df.write.parquet(path)
