@@ -22,6 +22,7 @@ from playstats.llm.tables import stored
 CACHED_WORDS = 400_000
 GROUP_PIECES = 50_000
 SPECIAL = b"<|"
+STOPS = b",.;:!?"
 
 
 @cache
@@ -47,13 +48,16 @@ def token_ids(text: str, path: str) -> np.ndarray:
     if SPECIAL in data:
         return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4")
     words, known = data.lower().split(), _known_words(path)
-    new = list(set(words).difference(known))
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    new = set(words).difference(known)
     if new:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            new = list(set(words))
-        coded = _tokenizer(path).encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded, strict=True))
+        # Punctuation after an ASCII letter or digit is a token of its own.
+        ended = {w: stem for w in new if (stem := w.rstrip(STOPS)) != w and stem[-1:].isalnum()}
+        parts = new.difference(ended).union(ended.values(), (w[len(stem):] for w, stem in ended.items())).difference(known)
+        coded = _tokenizer(path).encode_batch_fast([w.decode() for w in parts], add_special_tokens=False)
+        known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(parts, coded, strict=True))
+        known.update((w, known[stem] + known[w[len(stem):]]) for w, stem in ended.items())
     return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
 
 
@@ -75,6 +79,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
                                              ["doc_id", "piece", "start", "length", "ids"])
+        _known_words(tokenizer).clear()  # Spark uses the same process for later tasks of other kinds
 
     rows = docs.select(docs[key].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
     return rows.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
