@@ -96,16 +96,15 @@ def candidate_rows(typed: DataFrame) -> DataFrame:
             .select(*PLAY_COLUMNS, *PLAY_LINEAGE))
 
 
-def build_play_table(snapshots: DataFrame, table_path: str, rejects_path: str) -> None:
+def build_play_table(snapshots: DataFrame, table_path: str, rejects_path: str,
+                     granularity: str = play_store.MONTH) -> None:
     """Full build: write the play table and quarantine rejected items.
 
     Items are parsed once (kept on disk) and feed both outputs; landed copies
     of a response collapse in the deduplication.
     """
     typed = typed_feed_items(snapshots).persist(StorageLevel.DISK_ONLY)
-    candidates = candidate_rows(typed)
-    granularity = play_store.choose_granularity(candidates)
-    play_store.write_plays(keep_winners(candidates), table_path, granularity)
+    play_store.write_plays(keep_winners(candidate_rows(typed)), table_path, granularity)
     rejected_rows(typed).write.mode("overwrite").parquet(rejects_path)
     typed.unpersist()
 

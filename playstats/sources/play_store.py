@@ -1,19 +1,19 @@
 """The stored play table: Parquet partitioned by play day or month, upserted in place.
 
-Partitions are sized by volume. When a day holds enough plays to fill a
-reasonable file, the table is partitioned by UTC day (``play_date``), so an
-hourly upsert rewrites only today's partition and the few days its late or
-re-delivered plays fall on. Smaller tables are partitioned by month
-(``play_month``, the month's first day) to avoid a directory of tiny files.
-The layout is read back from the table itself, so later writes keep it.
+The table is partitioned by month (``play_month``, the month's first day) unless
+the caller asks for UTC days (``play_date``), which suit a table with a million
+plays a day or more: an hourly upsert then rewrites only today's partition and
+the few days its late or re-delivered plays fall on. The layout of an existing
+table is read back from the table itself, so later writes keep it.
 
 Plain Parquet has no transactions, so an upsert is done in two steps: the
 merged rows of the touched partitions are first written to a staging folder
-(complete when it holds ``_SUCCESS``), then copied over the table with dynamic
+(complete when it holds the marker ``_READY``), then copied over the table with dynamic
 partition overwrite, which replaces only those partitions. A staging folder
 that is complete but not marked ``_PUBLISHED`` belongs to an interrupted run;
 the next run publishes it before doing anything else, so a crash at any point
-loses nothing and a retry converges to the same table.
+loses nothing and a retry converges to the same table. A full build first marks
+such copies as void, since they belong to the table that it replaces.
 """
 
 from __future__ import annotations
@@ -30,10 +30,9 @@ from playstats.sources import fs
 
 DAY, MONTH = "day", "month"
 PARTITION_COLUMNS = {DAY: "play_date", MONTH: "play_month"}
-# A day partition is worth having from this many plays a day (roughly 50 MB of Parquet).
-MIN_PLAYS_PER_DAY_PARTITION = 1_000_000
 # Rows per written file; a large partition is split into several files.
 MAX_RECORDS_PER_FILE = 5_000_000
+READY, PUBLISHED = "_READY", "_PUBLISHED"
 
 PLAY_ROW_DDL = ("listener_id BIGINT, played_at TIMESTAMP, track_id STRING, track_name STRING, "
                 "artist_names STRING, album_name STRING, album_cover_url STRING, "
@@ -51,15 +50,6 @@ def partition_value(played_at: Column, granularity: str) -> Column:
     return day if granularity == DAY else F.trunc(day, "month")
 
 
-def choose_granularity(plays: DataFrame) -> str:
-    """Day partitions when the average day holds enough plays, else month partitions."""
-    row = plays.agg(F.count(F.lit(1)).alias("n"),
-                    F.count_distinct(F.to_date("played_at")).alias("days")).first()
-    if row["days"] and row["n"] / row["days"] >= MIN_PLAYS_PER_DAY_PARTITION:
-        return DAY
-    return MONTH
-
-
 def table_granularity(spark: SparkSession, path: str) -> str | None:
     """The layout of an existing table, from its partition folders (None if empty)."""
     for sub in fs.list_dirs(spark, path):
@@ -87,18 +77,19 @@ def read_plays(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _writer(df: DataFrame, granularity: str):
-    """Cluster rows by partition first, so each partition is written as few files."""
+    """Bring each partition's rows together; adaptive execution splits large partitions over tasks."""
     column = partition_column(granularity)
-    return (df.repartition(column).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    return (df.hint("rebalance", column).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy(column))
 
 
-def write_plays(plays: DataFrame, path: str, granularity: str | None = None) -> str:
-    """Replace the whole table (a full build); returns the layout used."""
-    granularity = granularity or choose_granularity(plays)
-    _writer(stored_columns(with_partition(plays, granularity), granularity),
-            granularity).mode("overwrite").parquet(path)
-    return granularity
+def write_plays(plays: DataFrame, path: str, granularity: str = MONTH) -> None:
+    """Replace the whole table (a full build), whatever partitions it had."""
+    spark = plays.sparkSession
+    for staged in _pending(spark, path):
+        fs.touch(spark, f"{staged}/{PUBLISHED}")
+    (_writer(stored_columns(with_partition(plays, granularity), granularity), granularity)
+     .mode("overwrite").option("partitionOverwriteMode", "static").parquet(path))
 
 
 def _staging_root(table_path: str) -> str:
@@ -114,23 +105,27 @@ def _publish(spark: SparkSession, staged: str, table_path: str) -> None:
      .parquet(table_path))
 
 
+def _pending(spark: SparkSession, table_path: str) -> list[str]:
+    """Staged copies that are complete but not published."""
+    return [staged for staged in fs.list_dirs(spark, _staging_root(table_path))
+            if fs.exists(spark, f"{staged}/{READY}") and not fs.exists(spark, f"{staged}/{PUBLISHED}")]
+
+
 def recover_pending(spark: SparkSession, table_path: str) -> int:
     """Publish staged upserts left complete by an interrupted run; returns how many."""
-    done = 0
-    for staged in fs.list_dirs(spark, _staging_root(table_path)):
-        if fs.exists(spark, f"{staged}/_SUCCESS") and not fs.exists(spark, f"{staged}/_PUBLISHED"):
-            _publish(spark, staged, table_path)
-            fs.touch(spark, f"{staged}/_PUBLISHED")
-            done += 1
-    return done
+    pending = _pending(spark, table_path)
+    for staged in pending:
+        _publish(spark, staged, table_path)
+        fs.touch(spark, f"{staged}/{PUBLISHED}")
+    return len(pending)
 
 
 def upsert_plays(spark: SparkSession, table_path: str, batch: DataFrame, batch_wins: bool,
                  granularity: str = DAY) -> DataFrame:
     """Merge ``batch`` (play rows with lineage) into the stored table.
 
-    Only the partitions the batch touches are read and rewritten; dynamic
-    partition pruning limits the scan of the stored table to them. An existing
+    Only the partitions the batch touches are read and rewritten: their values,
+    at most one per day or month, are put into the scan's filter. An existing
     table keeps its layout; ``granularity`` applies to a new one. Returns the
     touched partition values (one row each, kept on disk).
     """
@@ -142,11 +137,12 @@ def upsert_plays(spark: SparkSession, table_path: str, batch: DataFrame, batch_w
     merged = batch.drop(column)
     if fs.exists(spark, table_path) and table_granularity(spark, table_path):
         stored = read_plays(spark, table_path)
-        affected = stored.join(touched, column, "left_semi").drop(column)
+        affected = stored.where(F.col(column).isin([row[0] for row in touched.collect()])).drop(column)
         merged = merge_plays(affected, merged, batch_wins=batch_wins)
     staged = os.path.join(_staging_root(table_path), f"run-{uuid.uuid4().hex}")
     (_writer(stored_columns(with_partition(merged, granularity), granularity), granularity)
      .mode("overwrite").parquet(staged))
+    fs.touch(spark, f"{staged}/{READY}")
     _publish(spark, staged, table_path)
     fs.delete_own(spark, staged)
     return touched

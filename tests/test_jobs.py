@@ -2,13 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import playstats.queries as q
 from playstats.plans import jobs
 from playstats.schemas import PLAY_COLUMNS
 from playstats.session import fresh_dir
-from playstats.sources import fs, play_store
+from playstats.sources import play_store
 from playstats.sources.tables import LandedTables
 from tests.builders import feed, item, payload
 from tests.compare import spark_rows
@@ -45,31 +46,58 @@ def test_incremental_rerun_changes_nothing(spark, data_dir):
     assert after == spark_rows(full, PLAY_COLUMNS)
 
 
-def test_interrupted_upsert_is_finished_by_the_next_run(spark, data_dir):
-    snaps = LandedTables(spark, os.path.join(data_dir, "odd")).feed_snapshots
+@pytest.fixture(params=["dynamic", "static"])
+def overwrite_mode(spark, request):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", request.param)
+    yield
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def _snapshots(spark, days):
+    return feed(spark, [(d, 7, f"2024-0{d}-01T11:00:00", payload([item(f"2024-0{d}-01T10:00:00Z")])) for d in days])
+
+
+def _months(spark, table):
+    return sorted(r.played_at.month for r in play_store.read_plays(spark, table).collect())
+
+
+def test_full_build_replaces_the_table(spark, overwrite_mode):
+    root = fresh_dir(spark, "rebuild-test")
+    jobs.build_play_table(_snapshots(spark, [1, 2, 3]), f"{root}/plays", f"{root}/rejects")
+    jobs.build_play_table(_snapshots(spark, [2]), f"{root}/plays", f"{root}/rejects")
+    assert _months(spark, f"{root}/plays") == [2]
+
+
+@pytest.mark.parametrize("published_first", [False, True])
+def test_interrupted_upsert_is_finished_by_the_next_run(spark, overwrite_mode, monkeypatch, published_first):
     root = fresh_dir(spark, "recover-test")
     table, rejects = f"{root}/plays", f"{root}/rejects"
-    jobs.build_play_table(snaps.where(F.col("collected_at") < "2025-06-01"), table, rejects)
-    # Stage a merged copy as a crashed run would leave it: complete, not yet published.
-    layout = play_store.table_granularity(spark, table)
-    full = play_store.stored_columns(play_store.with_partition(
-        q.play_history(spark, os.path.join(data_dir, "odd"))
-        .withColumn("snapshot_id", F.lit(0).cast("bigint"))
-        .withColumn("item_position", F.lit(0)), layout), layout)
-    staged = f"{table}__staging/run-crashed"
-    full.write.partitionBy(play_store.partition_column(layout)).parquet(staged)
-    assert play_store.recover_pending(spark, table) == 1
-    assert fs.exists(spark, f"{staged}/_PUBLISHED")
-    assert play_store.recover_pending(spark, table) == 0
-    got = spark_rows(play_store.read_plays(spark, table), PLAY_COLUMNS)
-    assert got == spark_rows(full, PLAY_COLUMNS)
+    jobs.build_play_table(_snapshots(spark, [1]), table, rejects)
+    publish = play_store._publish
+
+    def interrupted(spark, staged, path):
+        if published_first:
+            publish(spark, staged, path)
+        raise KeyboardInterrupt
 
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(play_store, "_publish", interrupted)
+        jobs.load_play_increment(_snapshots(spark, [1, 2, 3]), table, rejects)
+    jobs.load_play_increment(_snapshots(spark, [1, 2, 3, 4]), table, rejects)
+    assert _months(spark, table) == [1, 2, 3, 4]
 
-def test_layout_follows_volume(spark):
-    small = spark.range(1000).selectExpr("timestamp_seconds(id * 3600) AS played_at")
-    assert play_store.choose_granularity(small) == play_store.MONTH
-    assert play_store.choose_granularity(spark.range(0).selectExpr("timestamp_seconds(id) AS played_at")) \
-        == play_store.MONTH
+
+def test_full_build_voids_an_interrupted_upsert(spark, overwrite_mode, monkeypatch):
+    root = fresh_dir(spark, "void-test")
+    table, rejects = f"{root}/plays", f"{root}/rejects"
+    jobs.build_play_table(_snapshots(spark, [1]), table, rejects)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(play_store, "_publish", lambda *_: 1 / 0)
+        jobs.load_play_increment(_snapshots(spark, [1, 2]), table, rejects)
+    jobs.build_play_table(_snapshots(spark, [1, 3]), table, rejects)
+    assert play_store.recover_pending(spark, table) == 0
+    assert _months(spark, table) == [1, 3]
 
 
 def test_mart_refresh_publishes_described_tables(spark, data_dir):
