@@ -17,7 +17,7 @@ STATUS_NEW = "NEW"
 STATUS_UPDATE = "UPDATE"
 
 _FIRST_ARTIST_SHAPE = ("items ARRAY<STRUCT<track: STRUCT<artists: "
-                       "ARRAY<STRUCT<id: STRING, name: STRING>>>>>, _corrupt STRING")
+                       "ARRAY<STRUCT<id: STRING, name: STRING>>>>>")
 
 
 def first_listed_artists(snapshots: DataFrame) -> DataFrame:
@@ -163,3 +163,22 @@ def dimension_by_name(artists: DataFrame) -> DataFrame:
     """Dimension rows keyed by trimmed name, for matching primary artists."""
     return artists.select(F.btrim(F.col("artist_name"), F.lit(" ")).alias("name_key"),
                           "artist_id", "image_url", "genres")
+
+
+def dimension_drift(artists: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Dimension rows whose name, popularity or image differs from the latest lookup.
+
+    Values are compared exactly as stored; null equals null only. Ids never
+    looked up, and differences in other columns, do not count.
+    """
+    compared = {"name": "artist_name", "popularity": "popularity", "image": "image_url"}
+    shown = {"name": "name", "popularity": "popularity", "image": "image_url"}
+    old, new = artists.alias("old"), catalogue.alias("new")
+    columns = []
+    for what, column in compared.items():
+        stored, latest = F.col(f"old.{column}"), F.col(f"new.{column}")
+        columns += [stored.alias(f"stored_{shown[what]}"), latest.alias(f"latest_{shown[what]}"),
+                    (~stored.eqNullSafe(latest)).alias(f"{what}_differs")]
+    return (old.join(new, F.col("old.artist_id") == F.col("new.artist_id"))
+            .select("old.artist_id", *columns, "new.fetched_at")
+            .where("name_differs or popularity_differs or image_differs"))

@@ -35,17 +35,21 @@ def typed_items(items: DataFrame) -> DataFrame:
     """Typed play columns of every item, plus the reason it would be rejected.
 
     ``reason`` is NULL for an accepted item, otherwise the first of
-    missing_played_at, bad_played_at, bad_duration that applies.
+    missing_played_at, bad_played_at, bad_duration that applies. Only text can be
+    a bad duration; a number with decimals is cut to whole milliseconds.
     """
     item, track = F.col("item"), F.col("item.track")
     played_at_text = item["played_at"]
     played_at = parse_instant(played_at_text)
-    duration_text = track["duration_ms"]
+    duration_kind = F.schema_of_variant(track["duration_ms"])
+    duration_text = F.try_variant_get(track["duration_ms"], "$", "string")
     integer_duration = duration_text.rlike(INTEGER_TEXT)
+    is_text = duration_kind == "STRING"
+    is_number = ~duration_kind.isin("STRING", "BOOLEAN", "VOID") & duration_text.try_cast("double").isNotNull()
     explicit_text = track["explicit"]
     reason = (F.when(played_at_text.isNull(), F.lit(REASON_MISSING_PLAYED_AT))
               .when(played_at.isNull(), F.lit(REASON_BAD_PLAYED_AT))
-              .when((duration_text != "") & ~integer_duration, F.lit(REASON_BAD_DURATION)))
+              .when(is_text & (duration_text != "") & ~integer_duration, F.lit(REASON_BAD_DURATION)))
     return items.select(
         "snapshot_id", "listener_id", "collected_at", "position",
         played_at_text.alias("played_at_text"),
@@ -55,7 +59,8 @@ def typed_items(items: DataFrame) -> DataFrame:
         sorted_artist_names(track["artists"]).alias("artist_names"),
         track["album"]["name"].alias("album_name"),
         tallest_image_url(track["album"]["images"]).alias("album_cover_url"),
-        F.when(integer_duration, duration_text.try_cast("int")).alias("duration_ms"),
+        F.when(is_text & integer_duration, duration_text.try_cast("int"))
+         .when(is_number, F.try_variant_get(track["duration_ms"], "$", "int")).alias("duration_ms"),
         F.when(explicit_text.isin("true", "false"), explicit_text == "true").alias("explicit"),
         item["context"]["uri"].alias("context_uri"),
         reason.alias("reason"))

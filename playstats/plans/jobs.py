@@ -18,7 +18,7 @@ from playstats.operators.items import explode_items, typed_items
 from playstats.operators.plays import keep_winners, snapshots_since
 from playstats.schemas import PLAY_COLUMNS, PLAY_LINEAGE
 from playstats.sources import fs, play_store
-from playstats.sources.feed import snapshot_status, with_payload
+from playstats.sources.feed import ITEM_COUNT_SHAPE, snapshot_status, with_payload
 
 SNAPSHOT_PARTITION = "collected_date"
 STORED_SNAPSHOT_DDL = ("id BIGINT, listener_id BIGINT, collected_at TIMESTAMP, payload STRING, "
@@ -27,8 +27,6 @@ QUARANTINE_DDL = ("id BIGINT, listener_id BIGINT, collected_at TIMESTAMP, landed
                   "payload STRING")
 REJECT_DDL = ("snapshot_id BIGINT, listener_id BIGINT, position INT, reason STRING, "
               "played_at_text STRING")
-_COUNT_SHAPE = f"items ARRAY<STRUCT<played_at: STRING>>, {schemas.CORRUPT} STRING"
-
 
 
 def append_new(df: DataFrame, path: str, key: list[str], ddl: str,
@@ -53,7 +51,7 @@ def ingest_snapshots(landed: DataFrame, table_path: str, quarantine_path: str) -
     The snapshot table is partitioned by collection date so that incremental
     loads prune to the days they need.
     """
-    parsed = with_payload(landed, _COUNT_SHAPE)
+    parsed = with_payload(landed, ITEM_COUNT_SHAPE)
     classified = (parsed.select("id", "listener_id", "collected_at", "landed_at", "payload",
                                 snapshot_status(F.col("doc"), F.col("valid_json")).alias("status"))
                   .persist(StorageLevel.DISK_ONLY))

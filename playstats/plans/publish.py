@@ -6,8 +6,9 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playstats.plans import dashboard, marts
+from playstats.plans import dashboard, marts, quality
 
 # Table descriptions of the nine marts.
 MART_DESCRIPTIONS = {
@@ -110,6 +111,23 @@ def build_marts(plays: DataFrame, artists: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def refresh_marts(plays: DataFrame, artists: DataFrame, root: str, database: str) -> DataFrame:
+    """Publish the nine marts, then run the column assertions on what was published.
+
+    The outcome of every assertion is published beside them as ``mart_checks``.
+    Returns the published tables, each with its row count and ``failed_checks``.
+    """
+    spark = plays.sparkSession
+    summary = publish_tables(spark, build_marts(plays, artists), root, database, MART_DESCRIPTIONS)
+    published = {r["table"]: spark.table(r["qualified_name"]) for r in summary.collect()}
+    checks = quality.column_assertions({"play_history_build": plays, **published})
+    publish_tables(spark, {"mart_checks": checks}, root, database,
+                   {"mart_checks": "Column assertions on the published marts, with their failures"})
+    failed = (spark.table(f"`{database}`.`mart_checks`").groupBy(F.col("model").alias("table"))
+              .agg(F.count_if(~F.col("passed")).alias("failed_checks")))
+    return summary.join(failed, "table", "left").na.fill(0, ["failed_checks"])
+
+
 def dashboard_reads(published: dict[str, DataFrame], listeners: DataFrame,
                     today: dt.date, from_date: dt.date, days: int = 90) -> dict[str, DataFrame]:
     """Every card's read for every listener, from published marts."""

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats.operators import artist_dim, items as item_ops, windows
+from playstats.operators import artist_dim, items as item_ops, sessions, windows
 from playstats.operators.attribution import primary_artist_plays, primary_genre_plays
 from playstats.operators.measures import track_play_measures as track_measures
 from playstats.operators.plays import play_history_build as build_plays
@@ -154,6 +154,11 @@ def artist_backfill(spark, folder):
     return artist_dim.apply_backfill(plan, parse_lookups(t.artist_responses), t.artists, NOW)
 
 
+def artist_dimension_drift(spark, folder):
+    t = _tables(spark, folder)
+    return artist_dim.dimension_drift(t.artists, parse_lookups(t.artist_responses))
+
+
 # --- shared analytic operators -----------------------------------------------
 
 def primary_artists(spark, folder):
@@ -167,7 +172,7 @@ def primary_genres(spark, folder):
 
 
 def latest_track_metadata(spark, folder):
-    return marts.latest_track_metadata_mart(_shared_plays(spark, folder))
+    return marts.latest_track_metadata_mart(_plays(spark, folder))
 
 
 def trailing_window_plays(spark, folder):
@@ -183,13 +188,13 @@ def track_play_measures(spark, folder):
 
 
 def top_tracks_all_time(spark, folder):
-    return marts.top_tracks_all_time(track_measures(_shared_plays(spark, folder)), n=10)
+    return marts.top_tracks_all_time(track_measures(_plays(spark, folder)), n=10)
 
 
 # --- marts --------------------------------------------------------------------
 
 def recent_tracks(spark, folder):
-    return marts.recent_tracks(_shared_plays(spark, folder))
+    return marts.recent_tracks(_plays(spark, folder))
 
 
 def daily_listening_totals(spark, folder):
@@ -249,6 +254,10 @@ def approx_global_daily_distinct(spark, folder):
     return marts.approx_global_daily_distinct(_plays(spark, folder))
 
 
+def listener_sessions(spark, folder):
+    return sessions.listener_sessions(_shared_plays(spark, folder))
+
+
 # --- dashboard ----------------------------------------------------------------
 
 def recent_page(spark, folder):
@@ -285,7 +294,7 @@ def daily_minutes_series(spark, folder):
 
 def today_minutes(spark, folder):
     t = _tables(spark, folder)
-    daily = marts.daily_listening_totals(materialize(build_plays(t.feed_snapshots), "plays"))
+    daily = marts.daily_listening_totals(build_plays(t.feed_snapshots))
     return dashboard.today_minutes(daily, _listeners(t), TODAY)
 
 
@@ -298,7 +307,7 @@ def leaderboard_labels(spark, folder):
 # --- quality ------------------------------------------------------------------
 
 def play_null_report(spark, folder):
-    return quality.play_null_report(_shared_plays(spark, folder))
+    return quality.play_null_report(_plays(spark, folder))
 
 
 def duplicate_play_keys(spark, folder):
@@ -322,25 +331,10 @@ def warehouse_validation(spark, folder):
                                         build_plays(t.feed_snapshots))
 
 
-def mart_models(plays: DataFrame, artists: DataFrame) -> dict[str, DataFrame]:
-    """The play table and the nine marts, by name."""
-    return {
-        "play_history_build": plays,
-        "recent_tracks": marts.recent_tracks(plays),
-        "daily_listening_totals": marts.daily_listening_totals(plays),
-        "listening_totals_windows": marts.listening_totals_windows(plays),
-        "top_tracks_rolling": marts.top_tracks_rolling(plays),
-        "top_tracks_calendar": marts.top_tracks_calendar(plays),
-        "top_artists_rolling": marts.top_artists_rolling(plays, artists),
-        "top_artists_calendar": marts.top_artists_calendar(plays, artists),
-        "top_genres_rolling": marts.top_genres_rolling(plays, artists),
-        "top_genres_calendar": marts.top_genres_calendar(plays, artists),
-    }
-
-
 def warehouse_tests(spark, folder):
     t = _tables(spark, folder)
-    return quality.column_assertions(mart_models(materialize(build_plays(t.feed_snapshots), "plays"), t.artists))
+    plays = materialize(build_plays(t.feed_snapshots), "plays")
+    return quality.column_assertions({"play_history_build": plays, **publish.build_marts(plays, t.artists)})
 
 
 # --- jobs that write tables (each into a fresh folder under the scratch root) --
@@ -393,8 +387,7 @@ def mart_refresh(spark, folder):
     t = _tables(spark, folder)
     root = fresh_dir(spark, "mart-refresh")
     plays = _written_plays(spark, t, root)
-    return publish.publish_tables(spark, publish.build_marts(plays, t.artists), f"{root}/marts",
-                                  "analytics", publish.MART_DESCRIPTIONS)
+    return publish.refresh_marts(plays, t.artists, f"{root}/marts", "analytics")
 
 
 def dashboard_refresh(spark, folder):

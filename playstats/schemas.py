@@ -2,7 +2,8 @@
 
 JSON leaves whose type varies in the feed (numbers given as text, booleans as
 text, heights as null) are read as strings and cast afterwards, so that a
-wrong-typed value never silently nulls its neighbours.
+wrong-typed value never silently nulls its neighbours. Durations are variants,
+because the number 1.5 is a duration and the text "1.5" is not.
 """
 
 from __future__ import annotations
@@ -13,15 +14,14 @@ CORRUPT = "_corrupt"
 FEED_PAYLOAD = (
     "items ARRAY<STRUCT<"
     "played_at: STRING, "
-    "track: STRUCT<id: STRING, name: STRING, duration_ms: STRING, explicit: STRING, "
+    "track: STRUCT<id: STRING, name: STRING, duration_ms: VARIANT, explicit: STRING, "
     "artists: ARRAY<STRUCT<id: STRING, name: STRING>>, "
     "album: STRUCT<name: STRING, images: ARRAY<STRUCT<url: STRING, height: STRING>>>>, "
-    "context: STRUCT<uri: STRING>>>, "
-    f"{CORRUPT} STRING"
+    "context: STRUCT<uri: STRING>>>"
 )
 
 # Only the cursor block of a response.
-FEED_CURSOR = f"cursors STRUCT<after: STRING>, {CORRUPT} STRING"
+FEED_CURSOR = "cursors STRUCT<after: STRING>"
 
 # One landed artist lookup response.
 ARTIST_BODY = (

@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats import schemas
-from playstats.functions.json import is_valid_json, parse_json
+from playstats.functions.json import is_valid_json, parse_sealed
 
 INTEGER_TEXT = r"^-?\d+$"
 
 # A minimal item shape: enough to count elements without materialising them.
-_ITEM_COUNT_SHAPE = f"items ARRAY<STRUCT<played_at: STRING>>, {schemas.CORRUPT} STRING"
+ITEM_COUNT_SHAPE = "items ARRAY<STRUCT<played_at: STRING>>"
 
 
 def with_payload(snapshots: DataFrame, shape: str = schemas.FEED_PAYLOAD) -> DataFrame:
     """Add ``doc`` (the parsed payload) and ``valid_json``."""
-    doc = parse_json(F.col("payload"), shape)
-    return (snapshots.withColumn("doc", doc)
-            .withColumn("valid_json", is_valid_json(F.col("doc"), F.col("payload"))))
+    parsed = snapshots.withColumn("sealed", parse_sealed(F.col("payload"), shape))
+    return (parsed.withColumns({"doc": F.get(F.col("sealed.document"), F.lit(0)),
+                                "valid_json": is_valid_json(F.col("sealed"), F.col("payload"))})
+            .drop("sealed"))
 
 
 def valid_items(doc: Column, valid_json: Column) -> Column:
@@ -47,7 +48,7 @@ def snapshot_parse_status(snapshots: DataFrame) -> DataFrame:
     columns are shuffled, never the payload text. Landed copies of a response
     are identical, so a plain ``distinct`` (a hash aggregate) removes them.
     """
-    parsed = with_payload(snapshots, _ITEM_COUNT_SHAPE)
+    parsed = with_payload(snapshots, ITEM_COUNT_SHAPE)
     status = snapshot_status(F.col("doc"), F.col("valid_json"))
     lag_us = F.unix_micros("landed_at") - F.unix_micros("collected_at")
     return (parsed.select(
@@ -64,7 +65,7 @@ def storable_snapshots(snapshots: DataFrame, distinct: bool = True) -> DataFrame
     ``distinct=False`` skips removing landed copies, for callers whose result
     does not change with them (maxima, distinct ids), saving a payload shuffle.
     """
-    parsed = with_payload(snapshots, _ITEM_COUNT_SHAPE)
+    parsed = with_payload(snapshots, ITEM_COUNT_SHAPE)
     keep = parsed.valid_json & (F.size(parsed["doc.items"]) > 0)
     stored = parsed.where(keep).select(*schemas.STORED_SNAPSHOT_COLUMNS)
     return stored.dropDuplicates(["id"]) if distinct else stored

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from playstats.functions.time import round_half_up
 from playstats.operators.ordering import number_rows
 from playstats.plans import dashboard, marts, quality
-from playstats.queries import mart_models
+from playstats.plans.publish import build_marts
 from playstats.schemas import PLAY_COLUMNS
 from tests.builders import artists, ts
 
@@ -152,7 +152,7 @@ def test_freshness_thresholds(spark):
 def test_assertions_report_failures(spark):
     p = plays(spark, HISTORY + [("2024-03-01T00:00:00", None, "Local", None, None)])
     checks = {(r.model, r.test, r.column_name): r.failures
-              for r in quality.column_assertions(mart_models(p, artists(spark, DIMENSION))).collect()}
+              for r in quality.column_assertions({"play_history_build": p, **build_marts(p, artists(spark, DIMENSION))}).collect()}
     assert len(checks) == 32
     assert checks[("play_history_build", "not_null", "track_id")] == 1
     assert checks[("recent_tracks", "not_null", "track_id")] == 1
