@@ -17,9 +17,10 @@ from playstats.llm.membership import bitmap_of, may_hold
 from playstats.llm.tables import stored
 from playstats.llm.words import LETTERS_AND_DIGITS, in_slices, odd_weights, windows, words_of
 
-# Whichever two of 13 words are changed, one of these masks (1: the word counts)
-# still fits somewhere between the changes.
-SEEDS = ("11101011", "1100110011")
+# Whichever fifth of a passage's words is changed, one of these masks (1: the word
+# counts) still fits somewhere between the changes. Passages of 13 to 25 words show
+# it, as longer ones can be cut into such.
+SEEDS = ("11101011", "1100110011", "11010000000111")
 MIN_WORDS = 13
 # One differing word must be made up for by this many equal ones.
 MISMATCH_COST = 4
@@ -97,16 +98,20 @@ def _passages(docs: DataFrame, bitmap, key: str, text: str) -> DataFrame:
 def agreeing_stretch(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
     """The best agreeing stretch when item word 0 stands at doc word ``shift``.
 
+    Of all stretches of at least 13 words in which at least four in five are
+    equal, the one with the most equal words after the cost of the others.
     Returns its first item word, its length and how many of its words are equal.
     """
     low, high = max(0, -shift), min(len(item), len(doc) - shift)
-    if high <= low:
+    if high - low < MIN_WORDS:
         return 0, 0, 0
     equal = doc[low + shift:high + shift] == item[low:high]
     total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -MISMATCH_COST))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(np.argmax(gain))
-    start = int(np.argmin(total[:end + 1]))
+    gain = total[MIN_WORDS:] - np.minimum.accumulate(total[:-MIN_WORDS])
+    last = int(np.argmax(gain))
+    if gain[last] < 0:
+        return 0, 0, 0
+    start, end = int(np.argmin(total[:last + 1])), last + MIN_WORDS
     return low + start, end - start, int(equal[start:end].sum())
 
 
@@ -118,7 +123,7 @@ def _verified(pairs: DataFrame) -> DataFrame:
             found = []
             for i in range(len(batch)):
                 first, n, equal = agreeing_stretch(docs[i].values.to_numpy(), items[i].values.to_numpy(), shift[i])
-                if n >= MIN_WORDS:
+                if n:
                     found.append((doc_id[i], item_id[i], start[i] + shift[i] + first, first, n, equal))
             names = ["doc_id", "item_id", "doc_word", "item_word", "n_words", "n_equal"]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(6)], names)
@@ -132,8 +137,8 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
 
     A passage is at least 13 words long and at least four in five of them agree,
     case and punctuation aside. Returns ``doc_id``, ``item_id``, the place of the
-    longest such passage in each (``doc_word``, ``item_word``), its length and
-    the number of equal words. Items under 13 words are too short to tell from
+    best such passage in each (``doc_word``, ``item_word``), its length and the
+    number of equal words. Items under 13 words are too short to tell from
     chance and find nothing. Null texts count as empty, repeated rows give one
     pair, extra columns are ignored.
     """

@@ -171,6 +171,27 @@ def test_seeds_survive_two_changed_words():
                    for seed in decontamination.SEEDS for i in range(decontamination.MIN_WORDS - len(seed) + 1))
 
 
+def test_seeds_survive_a_changed_fifth():
+    masks = [(len(seed), int(seed[::-1], 2)) for seed in decontamination.SEEDS]
+    for n in range(decontamination.MIN_WORDS, 2 * decontamination.MIN_WORDS - 1):
+        placed = [mask << i for size, mask in masks for i in range(n - size + 1)]
+        for changed in combinations([1 << i for i in range(n)], n // 5):
+            gone = sum(changed)
+            assert any(not mask & gone for mask in placed), (n, bin(gone))
+
+
+def test_passages_with_changed_words_are_long_enough_wherever_the_changes_are():
+    for n in range(decontamination.MIN_WORDS, 21):
+        item = np.arange(n)
+        for changed in [*combinations(range(n), 1), *combinations(range(n), 2)]:
+            doc = np.concatenate([np.full(30, -1), item, np.full(30, -1)])
+            doc[[30 + i for i in changed]] = -2
+            first, length, equal = decontamination.agreeing_stretch(doc, item, 30)
+            assert length >= decontamination.MIN_WORDS and 5 * equal >= 4 * length, (n, changed)
+            assert equal == (item[first:first + length] == doc[30 + first:30 + first + length]).sum()
+    assert decontamination.agreeing_stretch(np.where(np.arange(15) % 4, np.arange(15), -1), np.arange(15), 0) == (0, 0, 0)
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark, docs):
     rng = random.Random(5)
     items = [(i, made_up_text(rng, 20)) for i in range(30)] + [(90, None), (91, "too short")]
