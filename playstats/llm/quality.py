@@ -2,9 +2,10 @@
 
 Simple heuristic labellers vote on every document: fit, unfit, or no opinion.
 Expectation-maximisation over the counts of all vote patterns estimates how
-often each labeller is right; documents whose verdict is known anchor it. The
-resulting posteriors are the labels on which a linear scorer over hashed words,
-word beginnings and votes is trained.
+often each labeller is right; documents whose verdict is known anchor it, and
+some of them teach one more labeller, which votes on all others. The resulting
+posteriors are the labels on which a linear scorer over hashed words, word
+beginnings and votes is trained.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ FEATURE_BITS = 18
 PREFIX_BYTES = (4, 6)
 MIN_RATIO, MIN_TEXTS, DECAY = 5.0, 4, 1e-6
 SAMPLE_ROWS = 8_000
-ENOUGH_KNOWN = 1_000
 ABSTAIN, FIT, UNFIT = 0, 1, 2
 
 # Expected shares of each labeller's votes (none, fit, unfit), as strong as a fifth
 # of all documents. They say that false alarms are rare; without them, labellers
 # that never agree on a document could be told apart only as two kinds of unfit.
 PRIOR_IF_FIT, PRIOR_IF_UNFIT, PRIOR_WEIGHT = np.array([0.6, 0.395, 0.005]), np.array([0.7, 0.1, 0.2]), 0.2
+# Labellers err together on some documents, which their single rates do not show. What
+# the rates say of a vote pattern counts as much as this many known verdicts on it.
+ESTIMATE_WEIGHT = 5
 
 # Common English terms of abuse.
 ABUSE = ["bastard", "clown", "cretin", "degenerate", "disgusting", "dumb", "filthy", "idiot", "idiotic", "imbecile",
@@ -73,13 +76,18 @@ def votes(texts: pa.Array, words: Words) -> np.ndarray:
 
 
 N_LABELLERS = 7
+# The votes of all labellers but the taught one are the rest of a pattern by this.
+TAUGHT_DIGIT = 3 ** N_LABELLERS
 
 
-def patterns(texts: pa.Array) -> np.ndarray:
-    """The votes on each text as one number, a base-3 digit per labeller."""
+def patterns(texts: pa.Array, taught: Scorer | None = None) -> np.ndarray:
+    """The votes on each text as one number, a base-3 digit per labeller.
+
+    The last digit is the vote of ``taught``, which has no opinion if not given.
+    """
     digits = 3 ** np.arange(N_LABELLERS)
-    found = [votes(part, words_of(part, LETTERS_AND_DIGITS)) @ digits for part in in_slices(texts)]
-    return np.concatenate([np.zeros(0, np.int64), *found])
+    found = np.concatenate([np.zeros(0, np.int64), *[votes(part, words_of(part, LETTERS_AND_DIGITS)) @ digits for part in in_slices(texts)]])
+    return found if taught is None else found + TAUGHT_DIGIT * np.where(taught.unfit(texts) < 0.5, FIT, UNFIT)
 
 
 def posteriors(pattern: np.ndarray, known: np.ndarray, count: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -88,19 +96,22 @@ def posteriors(pattern: np.ndarray, known: np.ndarray, count: np.ndarray, rounds
     ``known`` is the true verdict of a group of documents (0 fit, 1 unfit) or -1.
     A document without a known verdict starts as unfit if any labeller found a defect.
     """
-    digits = np.arange(3 ** N_LABELLERS)[:, None] // 3 ** np.arange(N_LABELLERS) % 3
+    labellers = N_LABELLERS + 1
+    digits = np.arange(3 ** labellers)[:, None] // 3 ** np.arange(labellers) % 3
     lean = (digits == UNFIT).sum(1) * 4.0 - 2.0
     belief = 1 / (1 + np.exp(-lean))
+    sure = known >= 0
+    n_known, n_unfit = (np.bincount(pattern[sure], w[sure], len(digits)) for w in (count, count * known))
     for _ in range(rounds):
         unfit = np.where(known < 0, belief[pattern], known) * count
         fit = count - unfit
         odds = np.full(len(digits), np.log((unfit.sum() + 1) / (fit.sum() + 1)))
-        for labeller in range(N_LABELLERS):
+        for labeller in range(labellers):
             vote = digits[pattern, labeller]
             if_unfit, if_fit = (np.bincount(vote, w, 3) + PRIOR_WEIGHT * count.sum() * rates + 1 for w, rates in
                                 ((unfit, PRIOR_IF_UNFIT), (fit, PRIOR_IF_FIT)))
             odds += np.log(if_unfit / if_unfit.sum() / (if_fit / if_fit.sum()))[digits[:, labeller]]
-        belief = 1 / (1 + np.exp(-odds))
+        belief = (ESTIMATE_WEIGHT / (1 + np.exp(-odds)) + n_unfit) / (ESTIMATE_WEIGHT + n_known)
     return belief
 
 
@@ -186,6 +197,17 @@ def train(texts: pa.Array, unfit: np.ndarray, rounds: int = 300, rate: float = 0
     return Scorer(weights[0].astype(np.float32), weights[1].reshape(N_LABELLERS, 3), float(weights[2][0]))
 
 
+def _drawn(share: float, draw: int) -> Column:
+    """True for about this share of all ids, others in each draw."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(draw)), F.lit(1_000_000)) < int(share * 1_000_000)
+
+
+def _gathered(rows: DataFrame, chosen: DataFrame) -> tuple[pa.Array, pa.Table]:
+    """The texts of the chosen documents, and what is known of each."""
+    sample = rows.join(F.broadcast(chosen), "doc_id").drop("doc_id").toArrow().combine_chunks()
+    return sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string()), sample
+
+
 def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int = SAMPLE_ROWS,
                key: str = "doc_id", text: str = "text") -> Scorer:
     """Train a scorer for ``docs``.
@@ -193,28 +215,29 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, sample_rows: in
     Vote patterns are counted over all documents. ``labels`` (``doc_id``,
     ``quality`` 0 or 1, ``toxic`` 0 or 1) may give known verdicts for some; low
     quality or toxic text is unfit, and a missing value counts as no objection.
+    Up to half of these documents teach a labeller, which has no vote on them.
     At most about ``sample_rows`` documents, chosen by a hash of their ids, are
-    gathered to fit the linear scorer: from those with a known verdict if there
-    are 1,000 of them, else from all. Null texts count as empty; an empty table
-    gives a scorer that rejects nothing.
+    gathered for that, and as many of all documents to fit the scorer to their
+    posteriors. Null texts count as empty; an empty table gives a scorer that
+    rejects nothing.
     """
     rows = docs.select(docs[key].alias("doc_id"), docs[text].cast("string").alias("text"))
+    taught, teaches = None, F.lit(False)
     if labels is None:
         known = rows.select("doc_id").limit(0).withColumn("known", F.lit(0))
     else:
         bad = (F.coalesce(labels["quality"], F.lit(1)) == 0) | (F.coalesce(labels["toxic"], F.lit(0)) == 1)
         known = labels.groupBy(labels[key].alias("doc_id")).agg(F.max(bad.cast("int")).alias("known"))
-    voted = stored(rows.select("doc_id", F.arrow_udf(lambda t: pa.array(patterns(t)), "long")("text").alias("pattern"))
-                   .join(known, "doc_id", "left").withColumn("known", F.coalesce("known", F.lit(-1))), "votes")
+        teaches = _drawn(min(sample_rows / max(known.count(), 1), 0.5), 1)
+        texts, lessons = _gathered(rows, known.where(teaches))
+        taught = train(texts, lessons["known"].to_numpy().astype(np.float64)) if len(texts) else None
+    voted = stored(rows.select("doc_id", F.arrow_udf(lambda t: pa.array(patterns(t, taught)), "long")("text").alias("pattern"))
+                   .join(known, "doc_id", "left").withColumn("known", F.coalesce("known", F.lit(-1)))
+                   .withColumn("pattern", F.when((F.col("known") >= 0) & teaches, F.col("pattern") % TAUGHT_DIGIT).otherwise(F.col("pattern"))), "votes")
     counts = np.array(voted.groupBy("pattern", "known").count().collect(), dtype=np.int64).reshape(-1, 3)
     belief = posteriors(counts[:, 0], counts[:, 1], counts[:, 2])
-    n_known = int(counts[counts[:, 1] >= 0, 2].sum())
-    usable, n_usable = (voted.where("known >= 0"), n_known) if n_known >= ENOUGH_KNOWN else (voted, int(counts[:, 2].sum()))
-    share = sample_rows / max(n_usable, 1)
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = rows.join(F.broadcast(chosen), "doc_id").select("text", "pattern", "known").toArrow().combine_chunks()
+    texts, sample = _gathered(rows, voted.where(_drawn(sample_rows / max(int(counts[:, 2].sum()), 1), 2)))
     pattern, verdict = sample["pattern"].to_numpy(), sample["known"].to_numpy()
-    texts = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
     return train(texts, np.where(verdict < 0, belief[pattern], verdict).astype(np.float64))
 
 

@@ -317,6 +317,17 @@ def test_classifier_on_held_out_texts(spark, docs):
     assert np.mean([r.keep == (r.doc_id % 5 not in (1, 2)) for r in unaided]) > 0.95
 
 
+def test_documents_without_a_verdict_teach_the_scorer_however_many_have_one(spark, docs):
+    rng = random.Random(8)
+    rows = [(i, made_up_text(rng, 30) + ".") for i in range(1600)]
+    rows = [(i, t.upper() if i % 4 == 0 else t) for i, t in rows[:1100]] + [(i, f"{t} zzgrim #### #### ####" if i % 2 else t) for i, t in rows[1100:]]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(1100)], "doc_id long, quality int, toxic int")
+    scorer = quality.fit_scorer(docs(rows), labels)
+    plain = made_up_text(rng, 30)
+    without, with_word = scorer.unfit(pa.array([f"{plain}.", f"{plain} zzgrim."]))
+    assert with_word > 2 * without
+
+
 @pytest.mark.parametrize("operator", [
     licenses.license_notices, near_duplicates.near_duplicate_groups, repeated_spans.without_repeats, personal_data.personal_data, personal_data.sanitised,
     sharding.shuffled_shards, quality.score_documents, quality.keep_fit])
