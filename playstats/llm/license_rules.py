@@ -120,7 +120,17 @@ def rules() -> list[Rule]:
     return named + versioned + [Rule(*text) for text in TEXTS]
 
 
-# A rule can only match near one of these words. The first pattern is for whole
-# texts, before any other work; the list is for single lower-case words.
-KEYWORD_IN_TEXT = "(?i)licen[sc]|public domain|permission|redistribution|warranty|rights reserved| under "
-KEYWORDS = ("license", "licence", "licensed", "licenced", "domain", "permission", "redistribution", "warranty", "reserved", "under")
+# Every match of a rule holds one of these words, or words that begin with one of
+# these pairs: what the forms and texts say around a name, and how the versioned
+# names start, which stand alone.
+KEYWORDS = (
+    "license", "licence", "licensed", "licenced", "under", "permission", "redistribution", "warranty", "domain", "reserved",
+    "affero", "agpl", "agpl3", "agplv3", "apache", "apache1", "apache2", "artistic", "artistic1", "artistic2", "eclipse", "epl",
+    "gpl", "gpl1", "gpl2", "gpl3", "gplv1", "gplv2", "gplv3", "lgpl", "lgpl2", "lgpl3", "lgplv2", "lgplv3", "mozilla", "mpl", "php", "php3")
+KEYWORD_PAIRS = (("general", "public"), ("open", "software"))
+
+# The same for whole texts in any case, before any other work. It may find more.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+KEYWORD_IN_TEXT = (
+    "(?i)licen[sc]|permission|redistribution|warranty|affero|apache|artistic|eclipse|mozilla|gpl|(?<![a-z0-9])(under|epl|mpl|php3?)(?![a-z0-9])|"
+    + "|".join(BETWEEN_WORDS.join(pair) for pair in (("public", "domain"), ("rights", "reserved"), *KEYWORD_PAIRS)))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.llm.license_rules import KEYWORD_IN_TEXT, KEYWORDS, rules
+from playstats.llm.license_rules import KEYWORD_IN_TEXT, KEYWORD_PAIRS, KEYWORDS, rules
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -62,7 +62,9 @@ def _found(text: Column) -> Column:
     def report(w: Column) -> Column:
         phrases = F.array(*[F.struct(F.lit(label).alias("label"), _phrase_places(w, phrase).alias("places"))
                             for phrase, label in PHRASES.items()])
-        sites = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: F.get(w, i).isin(*KEYWORDS))
+        sites = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: reduce(
+            lambda a, b: a | b, [(F.get(w, i) == first) & F.coalesce(F.get(w, i + 1).startswith(second), F.lit(False))
+                                 for first, second in KEYWORD_PAIRS], F.get(w, i).isin(*KEYWORDS)))
         stretches = F.array_distinct(F.transform(sites, lambda i: F.concat(
             F.lit(" "), F.array_join(F.slice(w, F.greatest(i - WORDS_BEFORE, F.lit(0)) + 1, WORDS_AROUND), " "), F.lit(" "))))
         return F.struct(

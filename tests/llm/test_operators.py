@@ -165,6 +165,21 @@ def test_license_phrases_and_rules(spark, docs):
     assert found[6].score == 1.0 and found[4].score == 0.0
 
 
+def test_licenses_are_found_without_other_words_around_them(spark, docs):
+    texts = {
+        "This tool is GPLv3.": "gpl-3.0", "Code: Apache 2.0": "apache-2.0", "apache2": "apache-2.0", "See Apache 1.1": "apache-1.1",
+        "Released under\nCC BY 4.0": "cc-by-4.0", "placed into the public\ndomain": "public-domain",
+        "All rights\nreserved": "proprietary", "GNU General\tPublic v2": "gpl-2.0", "general public3": "gpl-3.0", "gpl 1": "gpl-1.0",
+        "AGPLv3": "agpl-3.0", "Affero General Public 3": "agpl-3.0", "LGPL-2.1": "lgpl-2.1", "Lesser General Public 3.0": "lgpl-3.0",
+        "MPL 1.1": "mpl-1.1", "Mozilla Public 2.0": "mpl-2.0", "EPL-1.0": "epl-1.0", "Eclipse Public 2.0": "epl-2.0",
+        "Artistic 1.0": "artistic-1.0", "artistic2.0": "artistic-2.0", "Open Software 3.0": "osl-3.0", "PHP 3.01": "php-3.01",
+        "a simple example, open to the general reader": None}
+    found = {r.doc_id: r.labels.split(",") for r in licenses.license_notices(docs(list(enumerate(texts)))).collect()}
+    for i, (text, label) in enumerate(texts.items()):
+        assert label is None or label in found[i], (text, found[i])
+    assert found[len(texts) - 1] == [""]
+
+
 def test_seeds_survive_two_changed_words():
     for changed in combinations(range(decontamination.MIN_WORDS), 2):
         assert any(all(i + k not in changed for k, c in enumerate(seed) if c == "1")
