@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playstats.llm import (
@@ -151,6 +152,21 @@ def test_shards_are_gapless_whole_and_stable(spark, docs, tmp_path):
     assert {(r.record.doc_id, r.shard) for r in grown} == {(r.record.doc_id, r.grown_shard) for r in found}
 
 
+def test_frequent_ids_and_repeated_records_spread_over_buckets(spark, docs, monkeypatch):
+    monkeypatch.setattr(sharding, "COPIES_AT_ONCE", 7)
+    rows = [(1, f"text {i}") for i in range(300)] + [(None, "same")] * 300 + [(i, "other") for i in range(2, 300)]
+    table = sharding.shuffled_shards(docs(rows), shards=3, bucket_bytes=500)
+    found = table.withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((str(r.record.doc_id), r.record.text) for r in found) == sorted((str(i), t) for i, t in rows)
+    for shard in range(3):
+        slots = sorted(r.slot for r in found if r.shard == shard)
+        assert slots == list(range(len(slots)))
+    for hot in (1, None):
+        assert len({r.shard for r in found if r.record.doc_id == hot}) == 1
+        parts = [r.part for r in found if r.record.doc_id == hot]
+        assert max(map(parts.count, set(parts))) < 150
+
+
 def test_license_phrases_and_rules(spark, docs):
     texts = {
         1: "Released under the MIT License.", 2: "mit-license, MIT licence; the mit license", 3: None, 4: "nothing here",
