@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.llm import decontamination, language_model, licenses, near_duplicates, packing, personal_data, quality, repeated_spans, sharding, vector_search
+from playstats.llm import decontamination, language_model, licenses, near_duplicates, packing, personal_data, quality, repeated_spans, sharding, vector_duplicates, vector_search, whitening
 from playstats.llm.tables import read_table
 from playstats.session import fresh_dir
 
@@ -70,6 +70,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_vectors(read_table(spark, folder, "embeddings"), "id % 20 = 0", k=20)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 32 strongest principal components, each with variance 1."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), k=32, scale=64, offset=1_000_000)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates of the same label, and their group."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.98)
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a model learnt from nine tenths of them."""
     docs = read_table(spark, folder, "documents")
