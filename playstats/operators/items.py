@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ REASON_BAD_PLAYED_AT = "bad_played_at"
 REASON_BAD_DURATION = "bad_duration"
 
 
-def explode_items(snapshots: DataFrame) -> DataFrame:
-    """(snapshot_id, listener_id, collected_at, position, item) per item.
+def explode_items(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(snapshot_id, listener_id, collected_at, position, item) per item, and the columns in ``keep``.
 
     Invalid JSON and empty, null or absent ``items`` give no rows; an item
     repeated inside one response gives one row per occurrence. Landed copies
@@ -27,12 +29,12 @@ def explode_items(snapshots: DataFrame) -> DataFrame:
     """
     parsed = with_payload(snapshots)
     items = valid_items(F.col("doc"), F.col("valid_json"))
-    return parsed.select(F.col("id").alias("snapshot_id"), "listener_id", "collected_at",
+    return parsed.select(F.col("id").alias("snapshot_id"), "listener_id", "collected_at", *keep,
                          F.posexplode(items).alias("position", "item"))
 
 
-def typed_items(items: DataFrame) -> DataFrame:
-    """Typed play columns of every item, plus the reason it would be rejected.
+def typed_items(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed play columns of every item, plus the reason it would be rejected, and the columns in ``keep``.
 
     ``reason`` is NULL for an accepted item, otherwise the first of
     missing_played_at, bad_played_at, bad_duration that applies. Only text can be
@@ -51,7 +53,7 @@ def typed_items(items: DataFrame) -> DataFrame:
               .when(played_at.isNull(), F.lit(REASON_BAD_PLAYED_AT))
               .when(is_text & (duration_text != "") & ~integer_duration, F.lit(REASON_BAD_DURATION)))
     return items.select(
-        "snapshot_id", "listener_id", "collected_at", "position",
+        "snapshot_id", "listener_id", "collected_at", "position", *keep,
         played_at_text.alias("played_at_text"),
         played_at.alias("played_at"),
         track["id"].alias("track_id"),

@@ -158,13 +158,16 @@ def top_tracks_rolling(plays: DataFrame, n: int = TOP_N) -> DataFrame:
                       "play_count", *TIME, "last_played_at", "rank")
 
 
+def ranked_tracks_calendar(plays: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The chart of :func:`top_tracks_calendar` without artists and covers."""
+    periods = period_measures(plays.where(F.col("track_id").isNotNull()), BY, ["track_id", "track_name"])
+    return rank_top_n(periods, [*BY, "period_type", "period_start"], chart_order("track_name", "track_id"), n)
+
+
 def top_tracks_calendar(plays: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per listener, month and year, the ``n`` most played (track_id, track_name)."""
     base = plays.where(F.col("track_id").isNotNull())
-    periods = period_measures(base, BY, ["track_id", "track_name"])
-    ranked = rank_top_n(periods, [*BY, "period_type", "period_start"],
-                        chart_order("track_name", "track_id"), n)
-    out = _units(_attach_track_metadata(ranked, base))
+    out = _units(_attach_track_metadata(ranked_tracks_calendar(plays, n), base))
     return out.select(*BY, *PERIOD, "track_id", "track_name", "artist_names", "album_cover_url",
                       "play_count", *TIME, "last_played_at", "rank")
 

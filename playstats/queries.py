@@ -12,12 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats.operators import artist_dim, items as item_ops, sessions, windows
+from playstats.operators import affinity, artist_dim, completeness, items as item_ops, sessions, windows
 from playstats.operators.attribution import primary_artist_plays, primary_genre_plays
 from playstats.operators.measures import track_play_measures as track_measures
 from playstats.operators.plays import play_history_build as build_plays
 from playstats.operators.plays import plays_after_cursor as after_cursor
-from playstats.plans import dashboard, jobs, marts, publish, quality
+from playstats.plans import dashboard, engagement, jobs, marts, publish, quality
 from playstats.schemas import ARTIST_COLUMNS, PLAY_COLUMNS, STORED_SNAPSHOT_COLUMNS
 from playstats.session import fresh_dir, materialize, use_utc
 from playstats.sources import play_store
@@ -258,6 +258,27 @@ def listener_sessions(spark, folder):
     return sessions.listener_sessions(_shared_plays(spark, folder))
 
 
+def similar_artists(spark, folder):
+    """Per artist, the artists most often heard in the same sessions."""
+    return affinity.similar_artists(_shared_plays(spark, folder))
+
+
+def artist_recommendations(spark, folder):
+    """Per listener, artists they have never played that go with those they play."""
+    plays = _shared_plays(spark, folder)
+    return affinity.artist_recommendations(plays, affinity.similar_artists(plays))
+
+
+def yearly_recap(spark, folder):
+    """Each listener's year in review."""
+    return engagement.yearly_recap(_shared_plays(spark, folder), _tables(spark, folder).artists)
+
+
+def listener_retention(spark, folder):
+    """How many listeners of each cohort are still active in later months."""
+    return engagement.listener_retention(_shared_plays(spark, folder))
+
+
 # --- dashboard ----------------------------------------------------------------
 
 def recent_page(spark, folder):
@@ -337,6 +358,16 @@ def warehouse_tests(spark, folder):
     return quality.column_assertions({"play_history_build": plays, **publish.build_marts(plays, t.artists)})
 
 
+def plays_lost_to_late_landing(spark, folder):
+    """Plays that hourly loads miss because their response landed too late."""
+    return completeness.plays_lost_to_late_landing(_tables(spark, folder).feed_snapshots)
+
+
+def feed_gaps(spark, folder):
+    """Polls that did not reach back to the plays already known."""
+    return completeness.feed_gaps(_tables(spark, folder).feed_snapshots)
+
+
 # --- jobs that write tables (each into a fresh folder under the scratch root) --
 
 def feed_snapshot_ingest(spark, folder):

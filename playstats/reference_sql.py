@@ -686,6 +686,125 @@ SELECT artist_id, artist_name, first_seen_at,
 FROM artists WHERE image_url IS NULL OR genres IS NULL OR popularity IS NULL"""
 
 
+SESSIONS_CTE = r"""
+breaks AS (
+    SELECT *, coalesce(played_at - lag(played_at) OVER earlier >= INTERVAL 30 MINUTE, true) AS starts
+    FROM plays WINDOW earlier AS (PARTITION BY listener_id ORDER BY played_at)
+),
+session_plays AS (
+    SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY listener_id ORDER BY played_at) AS session FROM breaks
+)"""
+
+LISTENER_SESSIONS = "WITH " + PLAYS_CTE + "," + SESSIONS_CTE + r"""
+SELECT listener_id, min(played_at) AS started_at, max(played_at) AS ended_at, count(*) AS play_count,
+       count(DISTINCT track_id) AS distinct_track_count, sum(duration_ms) / 60000.0::DOUBLE AS total_minutes
+FROM session_plays GROUP BY listener_id, session"""
+
+SIMILAR_CTE = SESSIONS_CTE + r""",
+members AS (
+    SELECT DISTINCT listener_id, session, trim(split_part(artist_names, ',', 1), ' ') AS artist
+    FROM session_plays WHERE coalesce(artist_names, '') <> ''
+),
+artist_sessions AS (SELECT artist, count(*) AS n FROM members GROUP BY 1),
+heard_together AS (
+    SELECT a.artist, b.artist AS other, count(*) AS shared_sessions
+    FROM members a JOIN members b USING (listener_id, session)
+    WHERE a.artist <> b.artist GROUP BY 1, 2 HAVING count(*) >= 3
+),
+scored AS (
+    SELECT t.artist AS artist_name, other AS similar_artist, shared_sessions,
+           shared_sessions / (x.n + y.n - shared_sessions) AS similarity
+    FROM heard_together t JOIN artist_sessions x ON x.artist = t.artist JOIN artist_sessions y ON y.artist = t.other
+),
+similar_artists AS (
+    SELECT *, row_number() OVER (PARTITION BY artist_name
+        ORDER BY similarity DESC, shared_sessions DESC, similar_artist) AS rank
+    FROM scored QUALIFY rank <= 20
+)"""
+
+SIMILAR_ARTISTS = "WITH " + PLAYS_CTE + "," + SIMILAR_CTE + "\nSELECT * FROM similar_artists"
+
+ARTIST_RECOMMENDATIONS = "WITH " + PLAYS_CTE + "," + PRIMARY_CTE + "," + SIMILAR_CTE + r""",
+candidates AS (
+    SELECT p.listener_id, s.similar_artist AS artist_name, count(*) AS score
+    FROM primary_plays p JOIN similar_artists s USING (artist_name)
+    GROUP BY 1, 2
+)
+SELECT listener_id, row_number() OVER (PARTITION BY listener_id ORDER BY score DESC, artist_name) AS rank,
+       artist_name, score
+FROM candidates
+WHERE (listener_id, artist_name) NOT IN (SELECT (listener_id, artist_name) FROM primary_plays)
+QUALIFY rank <= 20"""
+
+YEARLY_RECAP = "WITH " + PLAYS_CTE + "," + PRIMARY_CTE + r""",
+totals AS (
+    SELECT listener_id, year(played_at) AS year, count(*) AS play_count,
+           sum(duration_ms) / 60000.0::DOUBLE AS total_minutes, count(DISTINCT track_id) AS distinct_track_count
+    FROM plays GROUP BY 1, 2
+),
+variety AS (
+    SELECT p.listener_id, year(p.played_at) AS year, count(DISTINCT artist_name) AS distinct_artist_count,
+           count(DISTINCT artist_name) FILTER (NOT EXISTS (
+               SELECT 1 FROM primary_plays e WHERE e.listener_id = p.listener_id AND e.artist_name = p.artist_name
+                                               AND year(e.played_at) < year(p.played_at))) AS new_artist_count
+    FROM primary_plays p GROUP BY 1, 2
+),
+days AS (SELECT DISTINCT listener_id, year(played_at) AS year, CAST(played_at AS DATE) AS day FROM plays),
+day_runs AS (
+    SELECT a.listener_id, a.year, date_diff('day', a.day, b.day) + 1 AS length
+    FROM days a JOIN days b ON a.listener_id = b.listener_id AND a.year = b.year AND a.day <= b.day
+    JOIN days c ON c.listener_id = a.listener_id AND c.year = a.year AND c.day BETWEEN a.day AND b.day
+    GROUP BY a.listener_id, a.year, a.day, b.day HAVING count(*) = date_diff('day', a.day, b.day) + 1
+),
+streaks AS (SELECT listener_id, year, CAST(max(length) AS INTEGER) AS longest_streak_days FROM day_runs GROUP BY 1, 2),
+track AS (SELECT * FROM (""" + TOP_TRACKS_CALENDAR + r""") WHERE period_type = 'year' AND rank = 1),
+artist AS (SELECT * FROM (""" + TOP_ARTISTS_CALENDAR + r""") WHERE period_type = 'year' AND rank = 1),
+genre AS (SELECT * FROM (""" + TOP_GENRES_CALENDAR + r""") WHERE period_type = 'year' AND rank = 1)
+SELECT t.listener_id, CAST(t.year AS INTEGER) AS year, play_count, total_minutes, distinct_track_count,
+       coalesce(distinct_artist_count, 0) AS distinct_artist_count, coalesce(new_artist_count, 0) AS new_artist_count,
+       longest_streak_days,
+       (SELECT track_id FROM track c WHERE c.listener_id = t.listener_id AND year(c.period_start) = t.year) AS top_track_id,
+       (SELECT track_name FROM track c WHERE c.listener_id = t.listener_id AND year(c.period_start) = t.year) AS top_track_name,
+       (SELECT artist_names FROM artist c WHERE c.listener_id = t.listener_id AND year(c.period_start) = t.year) AS top_artist,
+       (SELECT genre FROM genre c WHERE c.listener_id = t.listener_id AND year(c.period_start) = t.year) AS top_genre
+FROM totals t LEFT JOIN variety USING (listener_id, year) LEFT JOIN streaks USING (listener_id, year)"""
+
+FEED_GAPS = "WITH " + FEED_ITEMS_CTE + r""",
+responses AS (
+    SELECT s.id, s.listener_id, s.collected_at, CAST(count(*) AS INTEGER) AS item_count,
+           coalesce(count(*) >= CASE WHEN json_type(any_value(payload), '$.limit') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                                     THEN CAST(json_extract(any_value(payload), '$.limit') AS DOUBLE) END, false) AS is_full,
+           min(played_at) AS earliest, max(played_at) AS latest
+    FROM typed t JOIN src s ON s.id = t.snapshot_id GROUP BY 1, 2, 3
+),
+known AS (
+    SELECT *, max(latest) OVER (PARTITION BY listener_id ORDER BY collected_at, id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_known
+    FROM responses
+)
+SELECT id AS snapshot_id, listener_id, collected_at, item_count, last_known AS last_known_played_at,
+       earliest AS first_new_played_at, (epoch_us(earliest) - epoch_us(last_known)) / 60000000.0::DOUBLE AS gap_minutes
+FROM known WHERE is_full AND earliest > last_known"""
+
+LISTENER_RETENTION = "WITH " + PLAYS_CTE + r""",
+active AS (SELECT DISTINCT listener_id, date_trunc('month', played_at) AS activity_month FROM plays),
+cohorts AS (SELECT listener_id, min(activity_month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+grid AS (
+    SELECT *, unnest(generate_series(CAST(cohort_month AS TIMESTAMP), (SELECT max(CAST(activity_month AS TIMESTAMP)) FROM active),
+                                     INTERVAL 1 MONTH)) AS activity_month
+    FROM sizes
+),
+counted AS (
+    SELECT *, (SELECT count(*) FROM cohorts c JOIN active a USING (listener_id)
+               WHERE c.cohort_month = g.cohort_month AND a.activity_month = g.activity_month) AS active_listeners
+    FROM grid g
+)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, CAST(activity_month AS DATE) AS activity_month,
+       CAST(date_diff('month', cohort_month, activity_month) AS INTEGER) AS months_since, cohort_size,
+       active_listeners, active_listeners / cohort_size AS retention
+FROM counted"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries stated here."""
@@ -743,4 +862,10 @@ def reference_sql() -> dict[str, str]:
         "backfill_summary": BACKFILL_SUMMARY,
         "artist_metadata_backfill": ARTIST_METADATA_BACKFILL,
         "artists_missing_metadata": ARTISTS_MISSING_METADATA,
+        "listener_sessions": LISTENER_SESSIONS,
+        "similar_artists": SIMILAR_ARTISTS,
+        "artist_recommendations": ARTIST_RECOMMENDATIONS,
+        "yearly_recap": YEARLY_RECAP,
+        "feed_gaps": FEED_GAPS,
+        "listener_retention": LISTENER_RETENTION,
     }

@@ -62,6 +62,12 @@ QUERIES = {
     "backfill_summary": q.backfill_summary,
     "artist_metadata_backfill": q.artist_metadata_backfill,
     "artists_missing_metadata": q.artists_missing_metadata,
+    "listener_sessions": q.listener_sessions,
+    "similar_artists": q.similar_artists,
+    "artist_recommendations": q.artist_recommendations,
+    "yearly_recap": q.yearly_recap,
+    "feed_gaps": q.feed_gaps,
+    "listener_retention": q.listener_retention,
 }
 
 
