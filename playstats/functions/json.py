@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playstats.schemas import CORRUPT
 
+# Drawn anew by every process, so that no landed text can hold it.
+SEAL = uuid4().hex
+
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 _STRICT = {**_PERMISSIVE, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -16,18 +21,14 @@ def parse_json(text: Column, ddl: str) -> Column:
     return F.from_json(text, ddl, _PERMISSIVE)
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
-
-
 def parse_sealed(text: Column, ddl: str) -> Column:
-    """Parse ``text`` as the one element of ``document``, with its hash after it.
+    """Parse ``text`` as the one element of ``document``, with a seal after it.
 
     The JSON parser stops at the end of the first value and ignores what
-    follows. The hash is only reached when nothing follows, so one parse both
+    follows. The seal is only reached when nothing follows, so one parse both
     reads the document and tells whether all of the text belongs to it.
     """
-    sealed = F.concat(F.lit('{"document":['), text, F.lit('],"seal":"'), _seal(text), F.lit('"}'))
+    sealed = F.concat(F.lit('{"document":['), text, F.lit(f'],"seal":"{SEAL}"}}'))
     return F.from_json(sealed, f"document ARRAY<STRUCT<{ddl}>>, seal STRING, {CORRUPT} STRING", _STRICT)
 
 
@@ -38,8 +39,8 @@ def is_valid_json(parsed: Column, text: Column) -> Column:
     shape, so only those few rows are parsed a second time, as plain JSON. A
     null text is no malformed text: it gives true.
     """
-    whole = (parsed["seal"] == _seal(text)) & (F.size(parsed["document"]) == 1)
-    plain = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
+    whole = (parsed["seal"] == SEAL) & (F.size(parsed["document"]) == 1)
+    plain = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SEAL}"]')))
     return (F.when(text.isNull(), F.lit(True))
             .when(parsed[CORRUPT].isNull(), F.coalesce(whole, F.lit(False)))
-            .otherwise(F.coalesce(F.try_variant_get(plain, "$[1]", "string") == _seal(text), F.lit(False))))
+            .otherwise(F.coalesce(F.try_variant_get(plain, "$[1]", "string") == SEAL, F.lit(False))))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.operators.items import explode_items, typed_items
+from playstats.operators.spread import join_by_listener
 from playstats.schemas import PLAY_COLUMNS, PLAY_LINEAGE
 
 PLAY_KEY = ["listener_id", "played_at"]
@@ -88,7 +89,7 @@ def plays_after_cursor(plays: DataFrame, cursors: DataFrame, limit: int | None =
     ``limit``, each listener keeps its newest ``limit`` plays, as one poll of
     the feed would return them.
     """
-    joined = plays.join(cursors.select("listener_id", "after_ms"), "listener_id", "left")
+    joined = join_by_listener(plays, cursors.select("listener_id", "after_ms"), how="left")
     after = F.timestamp_millis(F.col("after_ms"))
     newer = joined.where(F.col("after_ms").isNull() | (F.col("played_at") > after)).drop("after_ms")
     if limit is None:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstats.operators.spread import join_by_listener
+
 # The window catalogue: key, label and length in days (None = all time).
 WINDOWS: list[tuple[str, str, int | None]] = [
     ("7d", "Past 7 days", 7),
@@ -41,16 +43,16 @@ def in_window(played_at: Column, anchor: Column, days: int | None) -> Column:
 def with_anchor(plays: DataFrame, by: Sequence[str], name: str = "anchor") -> DataFrame:
     """Attach the latest ``played_at`` per ``by`` group (the whole frame if empty).
 
-    Per-listener anchors are a one-row-per-listener aggregate joined back on the
-    listener key: adaptive execution broadcasts it while it is small and falls
-    back to a shuffle join with skew splitting beyond that. A service-wide
-    anchor is one row, broadcast outright.
+    Per-listener anchors are a one-row-per-listener aggregate: adaptive execution
+    broadcasts it while it is small; beyond that, each listener's plays are joined
+    in shares, so a heavy listener is spread over tasks. A service-wide anchor is
+    one row, broadcast outright.
     """
     if not by:
         anchor = plays.agg(F.max("played_at").alias(name))
         return plays.crossJoin(F.broadcast(anchor))
     anchors = plays.groupBy(*by).agg(F.max("played_at").alias(name))
-    return plays.join(anchors, list(by))
+    return join_by_listener(plays, anchors, by)
 
 
 def trailing_window_plays(plays: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:

@@ -18,7 +18,7 @@ from playstats.operators.items import explode_items, typed_items
 from playstats.operators.plays import keep_winners, snapshots_since
 from playstats.schemas import PLAY_COLUMNS, PLAY_LINEAGE
 from playstats.sources import fs, play_store
-from playstats.sources.feed import ITEM_COUNT_SHAPE, snapshot_status, with_payload
+from playstats.sources.feed import ITEM_COUNT_SHAPE, snapshot_status, storable_snapshots, with_payload
 
 SNAPSHOT_PARTITION = "collected_date"
 STORED_SNAPSHOT_DDL = ("id BIGINT, listener_id BIGINT, collected_at TIMESTAMP, payload STRING, "
@@ -31,10 +31,16 @@ REJECT_DDL = ("snapshot_id BIGINT, listener_id BIGINT, position INT, reason STRI
 
 def append_new(df: DataFrame, path: str, key: list[str], ddl: str,
                 partition_by: str | None = None) -> None:
-    """Append rows whose key the table at ``path`` does not hold yet."""
+    """Append rows whose key the table at ``path`` does not hold yet.
+
+    Copies of a row share its partition, so only the partitions of the new rows are searched.
+    """
     spark = df.sparkSession
     existing = fs.read_parquet_or_none(spark, path, ddl)
     if existing is not None:
+        if partition_by:
+            touched = [row[0] for row in df.select(partition_by).distinct().collect()]
+            existing = existing.where(F.col(partition_by).isin(touched))
         df = df.join(existing.select(*key), key, "left_anti")
     writer = df.write.mode("append")
     if partition_by:
@@ -128,6 +134,39 @@ def load_play_increment(snapshots: DataFrame, table_path: str, rejects_path: str
     return parts
 
 
+def fold_plays(batch: DataFrame, table_path: str, rejects_path: str,
+               granularity: str = play_store.DAY) -> DataFrame:
+    """Merge a batch of newly landed responses into the play table.
+
+    Returns the play-table partitions the batch touched (kept on disk; the
+    caller unpersists them). ``granularity`` is the layout of a new table; an
+    existing one keeps its own. Per play key the larger ``ingested_at`` wins, then
+    the larger snapshot id, then the earlier item: the build's own rule, applied
+    across stored and new rows, so late or re-delivered responses and replays
+    converge to the full build.
+    """
+    spark = batch.sparkSession
+    typed = typed_feed_items(batch).persist(StorageLevel.DISK_ONLY)
+    winners = keep_winners(candidate_rows(typed))
+    append_new(rejected_rows(typed), rejects_path, ["snapshot_id", "position"], REJECT_DDL)
+    touched = play_store.upsert_plays(spark, table_path, winners, batch_wins=False, granularity=granularity)
+    touched.count()
+    typed.unpersist()
+    return touched
+
+
+def add_new_artists(batch: DataFrame, artists_path: str, catalogue: DataFrame, now: dt.datetime | None = None) -> None:
+    """Append dimension rows for the lead artists of newly landed responses that the table lacks.
+
+    An artist whose lookup comes later is added when next played, or by the backfill.
+    """
+    current = batch.sparkSession.read.schema(schemas.ARTISTS).parquet(artists_path)
+    leads = artist_dim.lead_artist_ids(storable_snapshots(batch, distinct=False))
+    new_ids = artist_dim.new_artist_ids(leads, current)
+    added = artist_dim.new_artist_rows(artist_dim.resolve_artists(new_ids, catalogue), now)
+    added.select(*schemas.ARTIST_COLUMNS).write.mode("append").parquet(artists_path)
+
+
 def write_artist_table(df: DataFrame, path: str) -> None:
     """Write a dimension version to a new path (the dimension is small)."""
     df.select(*schemas.ARTIST_COLUMNS).write.mode("overwrite").parquet(path)

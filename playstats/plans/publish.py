@@ -1,9 +1,10 @@
-"""Publishing marts and dashboard reads as tables with descriptions."""
+"""Publishing marts and dashboard reads as views with descriptions."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ MART_DESCRIPTIONS = {
     "top_genres_calendar": "Per listener, month and year: the 50 most played primary genres.",
 }
 
-# Column descriptions, shared by every table that has the column.
+# Column descriptions, shared by every view that has the column.
 COLUMN_DESCRIPTIONS = {
     "listener_id": "Account whose feed the plays come from.",
     "played_at": "End of the play (UTC).",
@@ -60,38 +61,33 @@ COLUMN_DESCRIPTIONS = {
 }
 
 
-def with_descriptions(df: DataFrame) -> DataFrame:
-    """Attach column descriptions as schema metadata (kept in the Parquet footer)."""
-    for name in df.columns:
-        if name in COLUMN_DESCRIPTIONS:
-            df = df.withMetadata(name, {"comment": COLUMN_DESCRIPTIONS[name]})
-    return df
-
-
 def _sql_text(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                   database: str, descriptions: dict[str, str]) -> DataFrame:
-    """Write each table under ``root`` and register it in ``database`` with its description.
+def _view_columns(df: DataFrame) -> str:
+    known = {name: COLUMN_DESCRIPTIONS.get(name, "") for name in df.columns}
+    return ", ".join(f"`{name}`" + (f" COMMENT '{_sql_text(text)}'" if text else "") for name, text in known.items())
+
+
+def publish_views(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                  database: str, descriptions: dict[str, str]) -> DataFrame:
+    """Publish each table as a view in ``database``, with its own and its columns' descriptions.
 
-    Re-publishing replaces the files and the catalogue entry. Returns one row
-    per table with its row count.
+    The rows are written to a new folder under ``root`` first, and then the view is
+    switched to it, so readers see either the old version or the new one.
+    Old versions stay, for readers still at work on them. Returns one row per table with its row count.
     """
     db_path = _sql_text(os.path.join(root, f"_{database}.db"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{db_path}'")
     out = []
     for name, df in tables.items():
-        path = os.path.join(root, name)
-        with_descriptions(df).write.mode("overwrite").parquet(path)
+        path = os.path.join(root, name, f"version-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
         full = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        comment = _sql_text(descriptions.get(name, name))
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{_sql_text(path)}' "
-                  f"COMMENT '{comment}'")
-        rows = spark.table(full).count()
-        out.append((name, f"{database}.{name}", rows, descriptions.get(name, "")))
+        spark.sql(f"CREATE OR REPLACE VIEW {full} ({_view_columns(df)}) COMMENT '{_sql_text(descriptions.get(name, name))}' "
+                  f"AS SELECT * FROM parquet.`{path}`")
+        out.append((name, f"{database}.{name}", spark.table(full).count(), descriptions.get(name, "")))
     return spark.createDataFrame(out, "table STRING, qualified_name STRING, row_count BIGINT, "
                                       "description STRING")
 
@@ -118,10 +114,10 @@ def refresh_marts(plays: DataFrame, artists: DataFrame, root: str, database: str
     Returns the published tables, each with its row count and ``failed_checks``.
     """
     spark = plays.sparkSession
-    summary = publish_tables(spark, build_marts(plays, artists), root, database, MART_DESCRIPTIONS)
+    summary = publish_views(spark, build_marts(plays, artists), root, database, MART_DESCRIPTIONS)
     published = {r["table"]: spark.table(r["qualified_name"]) for r in summary.collect()}
     checks = quality.column_assertions({"play_history_build": plays, **published})
-    publish_tables(spark, {"mart_checks": checks}, root, database,
+    publish_views(spark, {"mart_checks": checks}, root, database,
                    {"mart_checks": "Column assertions on the published marts, with their failures"})
     failed = (spark.table(f"`{database}`.`mart_checks`").groupBy(F.col("model").alias("table"))
               .agg(F.count_if(~F.col("passed")).alias("failed_checks")))

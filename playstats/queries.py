@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playstats.operators import affinity, artist_dim, completeness, items as item_ops, sessions, windows
 from playstats.operators.attribution import primary_artist_plays, primary_genre_plays
 from playstats.operators.measures import track_play_measures as track_measures
 from playstats.operators.plays import play_history_build as build_plays
 from playstats.operators.plays import plays_after_cursor as after_cursor
-from playstats.plans import dashboard, engagement, jobs, marts, publish, quality
+from playstats.plans import dashboard, engagement, jobs, marts, publish, quality, scheduled
 from playstats.schemas import ARTIST_COLUMNS, PLAY_COLUMNS, STORED_SNAPSHOT_COLUMNS
 from playstats.session import fresh_dir, materialize, use_utc
 from playstats.sources import play_store
@@ -30,6 +31,7 @@ NOW = dt.datetime(2026, 7, 1, tzinfo=UTC)
 TODAY = dt.date(2026, 6, 15)
 FROM_DATE = dt.date(2026, 1, 1)
 CHART_DAYS = 90
+SECOND_RUN_FROM = dt.datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def _tables(spark: SparkSession, folder: str) -> LandedTables:
@@ -425,9 +427,20 @@ def dashboard_refresh(spark, folder):
     t = _tables(spark, folder)
     root = fresh_dir(spark, "dashboard-refresh")
     plays = _written_plays(spark, t, root)
-    summary = publish.publish_tables(spark, publish.build_marts(plays, t.artists),
-                                     f"{root}/marts", "analytics", publish.MART_DESCRIPTIONS)
+    summary = publish.refresh_marts(plays, t.artists, f"{root}/marts", "analytics")
     published = {r["table"]: spark.table(r["qualified_name"]) for r in summary.collect()}
     reads = publish.dashboard_reads(published, _listeners(t), TODAY, FROM_DATE, CHART_DAYS)
-    return publish.publish_tables(spark, reads, f"{root}/reads", "dashboard",
+    return publish.publish_views(spark, reads, f"{root}/reads", "dashboard",
                                   {name: f"Dashboard read: {name}" for name in reads})
+
+
+def scheduled_run(spark, folder):
+    """The recurring run, once over all responses collected before 2026 and once over those since."""
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "scheduled-run")
+    scheduled.create_store(t.artists, root)
+    since = F.col("collected_at") >= F.lit(SECOND_RUN_FROM).cast("timestamp")
+    first, second = (scheduled.run(t.feed_snapshots.where(received), parse_lookups(t.artist_responses), root, "analytics", NOW)
+                     for received in (~since, since))
+    columns = ["run", "table_name", "row_count", "failed_assertions"]
+    return first.withColumn("run", F.lit(1)).select(columns).union(second.withColumn("run", F.lit(2)).select(columns))

@@ -7,7 +7,6 @@ local folders, HDFS and object stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -42,12 +41,8 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def read_parquet_or_none(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame | None:
+def read_parquet_or_none(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     if not exists(spark, path):
         return None
-    reader = spark.read if ddl is None else spark.read.schema(ddl)
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(ddl).parquet(path)

@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstats import schemas
-from playstats.operators import artist_dim
-from playstats.operators.plays import keep_winners
 from playstats.plans import jobs, marts
 from playstats.sources import play_store
-from playstats.sources.feed import storable_snapshots
 
 DAILY_TOTALS_COLUMNS = ["listener_id", "play_date", "play_count", "distinct_track_count",
                         "total_minutes", "total_hours", "total_days", "total_duration_ms"]
@@ -38,29 +34,6 @@ def _start(stream: DataFrame, fold: Callable[[DataFrame, int], None], checkpoint
     return writer.start()
 
 
-def fold_plays(batch: DataFrame, table_path: str, rejects_path: str,
-               granularity: str = play_store.DAY) -> DataFrame:
-    """Merge one micro-batch of responses into the play table.
-
-    Returns the play-table partitions the batch touched (kept on disk; the
-    caller unpersists them). ``granularity`` is the layout of a table the
-    stream creates; an existing table keeps its own. Per play key the
-    larger ``ingested_at`` wins, then the larger snapshot id, then the earlier
-    item: the build's own rule, applied across stored and new rows, so late or
-    re-delivered responses and replays converge to the full build.
-    """
-    spark = batch.sparkSession
-    typed = jobs.typed_feed_items(batch).persist(StorageLevel.DISK_ONLY)
-    winners = keep_winners(jobs.candidate_rows(typed))
-    jobs.append_new(jobs.rejected_rows(typed), rejects_path, ["snapshot_id", "position"],
-                     jobs.REJECT_DDL)
-    touched = play_store.upsert_plays(spark, table_path, winners, batch_wins=False,
-                                      granularity=granularity)
-    touched.count()
-    typed.unpersist()
-    return touched
-
-
 def stream_snapshot_ingest(stream: DataFrame, table_path: str, quarantine_path: str,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Store each landed response once as it arrives; quarantine invalid payloads."""
@@ -73,7 +46,7 @@ def stream_plays(stream: DataFrame, table_path: str, rejects_path: str, checkpoi
                  available_now: bool = True, granularity: str = play_store.DAY) -> StreamingQuery:
     """Fold landed responses into the play table with a restartable upsert."""
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_plays(batch, table_path, rejects_path, granularity).unpersist()
+        jobs.fold_plays(batch, table_path, rejects_path, granularity).unpersist()
     return _start(stream, fold, checkpoint, "play_fold", available_now)
 
 
@@ -89,14 +62,14 @@ def stream_daily_totals(stream: DataFrame, table_path: str, rejects_path: str,
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = fold_plays(batch, table_path, rejects_path, granularity)
+        touched = jobs.fold_plays(batch, table_path, rejects_path, granularity)
         layout = play_store.table_granularity(spark, table_path)
         column = play_store.partition_column(layout)
         plays = play_store.read_plays(spark, table_path).join(touched, column, "left_semi")
         daily = marts.daily_listening_totals(plays.drop(column))
         if column != "play_date":
             daily = daily.withColumn(column, play_store.partition_value(F.col("play_date"), layout))
-        (daily.repartition(column).write.mode("overwrite")
+        (daily.hint("rebalance", column).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(totals_path))
         touched.unpersist()
     return _start(stream, fold, checkpoint, "daily_totals", available_now)
@@ -117,12 +90,7 @@ def stream_artist_enrichment(stream: DataFrame, artists_path: str, catalogue: Da
     ids present and adds nothing. New rows are stamped with the batch time.
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = spark.read.schema(schemas.ARTISTS).parquet(artists_path)
-        leads = artist_dim.lead_artist_ids(storable_snapshots(batch, distinct=False))
-        new_ids = artist_dim.new_artist_ids(leads, current)
-        added = artist_dim.new_artist_rows(artist_dim.resolve_artists(new_ids, catalogue), None)
-        added.select(*schemas.ARTIST_COLUMNS).write.mode("append").parquet(artists_path)
+        jobs.add_new_artists(batch, artists_path, catalogue)
     return _start(stream, fold, checkpoint, "artist_enrichment", available_now)
 
 

@@ -52,6 +52,21 @@ def test_every_window_is_partitioned(spark, data_dir, name):
     assert "windowspecdefinition" not in plan or not unpartitioned_windows(plan)
 
 
+def test_a_heavy_listener_is_spread_over_tasks(spark, data_dir):
+    """With facts too large to broadcast, plays are joined and counted by more than their listener."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    for key in before:
+        spark.conf.set(key, "-1")
+    try:
+        plans = [_plan(spark, name, data_dir) for name in ("top_tracks_rolling", "plays_after_cursor")]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    for plan in plans:
+        assert re.search(r"hashpartitioning\(listener_id#\d+L?, _share#\d+", plan)
+    assert re.search(r"hashpartitioning\(listener_id#\d+L?, track_id#\d+, track_name#\d+", plans[0])
+
+
 def test_dimension_scan_reads_only_the_columns_used(spark, data_dir):
     plan = _plan(spark, "top_artists_rolling", data_dir)
     scans = [line for line in plan.splitlines()
