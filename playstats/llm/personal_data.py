@@ -5,7 +5,7 @@ card and phone numbers, and secrets assigned in configuration or code. Words
 that stand near an entity in several different passages, and seldom anywhere
 else in the corpus, disclose it even after it is gone. How strongly is estimated
 from corpus counts: the share of texts with the word that have it next to the
-entity. Words above the threshold are removed along with the entity.
+entity. Words above the threshold are removed from every text.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[ \t]*[=:][ \t]*[\"']?([A-Za-z0-9+/_.-]{16,})")
-MAY_HOLD_ENTITY = "[0-9@]|(?i)secret|password|passwd|token|[_-]key"
+SECRET_NAMES = "(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
+SECRET = re.compile(rf"(?i)\b{SECRET_NAMES}\b[ \t]*[=:][ \t]*[\"']?([A-Za-z0-9+/_.-]{{16,}})")
+MAY_HOLD_ENTITY = f"[0-9@]|(?i){SECRET_NAMES}"
 
 SPANS = T.ArrayType(T.StructType([T.StructField(name, T.IntegerType()) for name in ("kind", "start", "end")]))
 CONTEXTS = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ("entity", "context")]))
@@ -101,40 +102,75 @@ def _terms(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(words.offsets, pa.int32()), words.hashes.view(np.int64))
 
 
+def _hits(texts: pa.Array, bitmap: np.ndarray):
+    """For runs of texts, the words that may be among the terms of ``bitmap``: each one once per text, with the text's place."""
+    row = 0
+    for part in in_slices(texts):
+        words = words_of(part, LETTERS_AND_DIGITS)
+        hit = np.flatnonzero(may_hold(bitmap, words.hashes))
+        pairs = np.unique(np.stack([np.searchsorted(words.offsets, hit, "right") - 1 + row, words.hashes[hit].view(np.int64)]), axis=1)
+        yield pairs[0], pairs[1]
+        row += len(part)
+
+
 def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many different texts each term occurs."""
+    """In how many different texts each term occurs.
+
+    Texts that occur once are counted within each task. Only those that may have
+    copies are told apart by their hashes.
+    """
+    prints = docs.select(F.xxhash64("text").alias("print")).groupBy("print").agg(F.count("*").alias("n"))
+    copied = bitmap_of(prints.where("n > 1"), "print")
     bitmap = bitmap_of(terms, "term")
 
     def run(batches):
         for batch in batches:
-            row = 0
-            for part in in_slices(batch.column(0)):
-                words = words_of(part, LETTERS_AND_DIGITS)
-                hit = np.flatnonzero(may_hold(bitmap.value, words.hashes))
-                source = np.searchsorted(words.offsets, hit, "right") - 1 + row
-                yield pa.RecordBatch.from_arrays([pa.array(words.hashes[hit].view(np.int64)), batch.column(1).take(pa.array(source))],
-                                                 ["term", "source"])
-                row += len(part)
-
-    found = docs.select("text", F.xxhash64("text")).mapInArrow(run, "term long, source long").distinct()
-    return found.join(terms, "term").groupBy("term").agg(F.count("*").alias("n_texts"))
-
-
-def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``entity``, ``term``: the words that give an entity away.
+            source = batch.column(1).to_numpy().view(np.uint64)
+            once = ~may_hold(copied.value, source)
+            for row, term in _hits(batch.column(0), bitmap.value):
+                alone = once[row]
+                counted, n = np.unique(term[alone], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([counted, term[~alone]])),
+                     pa.array(np.concatenate([np.zeros(len(counted), np.int64), source[row[~alone]].view(np.int64)]),
+                              mask=np.arange(len(counted) + int((~alone).sum())) < len(counted)),
+                     pa.array(np.concatenate([n, np.ones(int((~alone).sum()), np.int64)]))], ["term", "source", "n"])
+
+    found = docs.select("text", F.xxhash64("text")).mapInArrow(run, "term long, source long, n long")
+    texts = F.when(F.col("source").isNull(), F.sum("n")).otherwise(1)
+    return (found.groupBy("term", "source").agg(texts.alias("n")).join(terms, "term")
+            .groupBy("term").agg(F.sum("n").alias("n_texts")))
+
+
+def disclosing_terms(docs: DataFrame) -> DataFrame:
+    """``term``: the words (as hashes) that give an entity away.
 
     A word must stand near the entity in at least three different passages, so
     copies of one document prove nothing.
     """
-    near = (found.where(F.size("spans") > 0).select(F.explode(_contexts("text", "spans")).alias("c"))
+    near = (docs.where(F.size("spans") > 0).select(F.explode(_contexts("text", "spans")).alias("c"))
             .select("c.entity", "c.context").distinct())
     pairs = (near.select("entity", F.explode(F.array_distinct(_terms("context"))).alias("term"))
              .groupBy("entity", "term").agg(F.count("*").alias("n_near")).where(F.col("n_near") >= MIN_CONTEXTS))
-    pairs = stored(pairs, "near-terms")
-    if pairs.isEmpty():
-        return pairs.select("entity", "term")
-    return (pairs.join(_texts_with(docs, pairs.select("term").distinct()), "term")
-            .where(F.col("n_near") >= DISCLOSURE * F.col("n_texts")).select("entity", "term"))
+    terms = stored(pairs.groupBy("term").agg(F.max("n_near").alias("n_near")), "near-terms")
+    if terms.isEmpty():
+        return terms.select("term")
+    disclosing = (terms.join(_texts_with(docs, terms.select("term")), "term")
+                  .where(F.col("n_near") >= DISCLOSURE * F.col("n_texts")).select("term"))
+    return stored(disclosing, "disclosing-terms")
+
+
+def _texts_to_clear(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``print``, ``terms``: the disclosing terms of every text that has any, by the text's hash."""
+    bitmap = bitmap_of(terms, "term")
+
+    def run(batches):
+        for batch in batches:
+            for row, term in _hits(batch.column(0), bitmap.value):
+                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(row)), pa.array(term)], ["print", "term"])
+
+    found = docs.select("text", F.xxhash64("text")).mapInArrow(run, "print long, term long")
+    return stored(found.join(terms, "term").groupBy("print").agg(F.collect_set("term").alias("terms")), "disclosing-texts")
 
 
 @F.arrow_udf(SPANS)
@@ -154,23 +190,20 @@ def _with_terms(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
     return _span_array(rows)
 
 
-def _scanned(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that may hold an entity, with all ``spans``, and the rows that can't.
+def _scanned(docs: DataFrame, text: str) -> DataFrame:
+    """Each row whole in ``record``, with its ``text`` and all ``spans`` found in it.
 
-    Each row is kept whole in ``record``.
+    Entities are looked for again where they are needed, which takes less than to store the texts.
     """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"),
                        F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"))
-    suspect = F.col("text").rlike(MAY_HOLD_ENTITY)
-    found = stored(rows.where(suspect).withColumn("spans", entity_spans("text")), "entities")
-    disclosing = disclosing_terms(found, rows)
-    named = found.where(F.size("spans") > 0).select(
-        F.xxhash64("text").alias("print"),
-        F.explode(F.transform("spans", lambda s: F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"])))).alias("entity"))
-    terms = named.join(disclosing, "entity").groupBy("print").agg(F.collect_set("term").alias("terms"))
-    found = (found.join(terms, F.xxhash64("text") == F.col("print"), "left")
-             .select("record", "text", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(_with_terms("text", "spans", "terms")).alias("spans")))
-    return found, rows.where(~suspect)
+    found = rows.withColumn("spans", entity_spans(F.when(F.col("text").rlike(MAY_HOLD_ENTITY), F.col("text"))))
+    terms = disclosing_terms(found.select("text", "spans"))
+    if terms.isEmpty():
+        return found
+    to_clear = _texts_to_clear(rows, terms)
+    marked = found.join(to_clear, F.xxhash64("text") == F.col("print"), "left")
+    return marked.select("record", "text", _with_terms(F.when(F.col("terms").isNotNull(), F.col("text")), "spans", "terms").alias("spans"))
 
 
 def _joined(spans: Column) -> Column:
@@ -183,13 +216,11 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     Returns ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``,
     ``base_spans`` (those four kinds) and ``spans`` (also secrets and disclosing
-    terms), both as ``kind:start:end`` joined by commas, by kind and then place.
+    terms, in whatever text they stand), both as ``kind:start:end`` joined by commas, by kind and then place.
     Null texts count as empty, repeated rows are reported each, extra columns
     are ignored, and an empty table gives an empty result.
     """
-    found, clean = _scanned(docs.select(docs[key].alias("doc_id"), docs[text].alias("text")), "text")
-    none = F.array().cast(SPANS)
-    rows = found.select("record.doc_id", "spans").unionAll(clean.select("record.doc_id", none.alias("spans")))
+    rows = _scanned(docs.select(docs[key].alias("doc_id"), docs[text].alias("text")), "text").select("record.doc_id", "spans")
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(N_BASE)]
     return rows.select("doc_id", *counts, _joined(F.filter("spans", lambda s: s["kind"] < N_BASE)).alias("base_spans"),
@@ -201,6 +232,9 @@ def _redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, row in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
         parts, done = [], 0
+        if not row:
+            out.append(text)
+            continue
         for a, b, kind in sorted((s["start"], s["end"], s["kind"]) for s in row):
             if a >= done:
                 parts += [text[done:a], f"[{KINDS[kind].upper()}]"]
@@ -216,7 +250,6 @@ def sanitised(docs: DataFrame, text: str = "text") -> DataFrame:
 
     All columns are kept, and texts without personal data stay as they are.
     """
-    found, clean = _scanned(docs, text)
-    new = F.when(F.size("spans") > 0, _redacted("text", "spans")).otherwise(F.col("record")[text])
-    changed = found.select(*[new.alias(c) if c == text else F.col("record")[c].alias(c) for c in docs.columns])
-    return changed.unionAll(clean.select("record.*"))
+    has_spans = F.size("spans") > 0
+    new = F.when(has_spans, _redacted(F.when(has_spans, F.col("text")), "spans")).otherwise(F.col("record")[text])
+    return _scanned(docs, text).select(*[new.alias(c) if c == text else F.col("record")[c].alias(c) for c in docs.columns])

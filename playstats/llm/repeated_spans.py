@@ -134,6 +134,8 @@ def _kept(rows: DataFrame) -> DataFrame:
                     if spans[i].is_valid:
                         change = np.zeros(last - first + 1, np.int64)
                         place, n, digest = (np.asarray(f) for f in spans[i].values.flatten())
+                        here = place + n + SPAN - 1 <= last - first     # other spans come from a text that shares this one's id
+                        place, n, digest = place[here], n[here], digest[here]
                         right = digests[first + place + n] ^ digests[first + place] == digest.view(np.uint64)
                         np.add.at(change, place[right], 1)
                         np.add.at(change, (place + n + SPAN - 1)[right], -1)

@@ -278,6 +278,38 @@ def test_disclosing_terms_go_with_their_entity(spark, docs):
     assert "[EMAIL]" in texts[0] and "Zebulon" not in texts[0] and texts[10] == dict(rows)[10]
 
 
+def test_disclosing_terms_are_found_far_from_their_entity(docs):
+    rng = random.Random(3)
+    rows = [(i, f"{made_up_text(rng, 20)} ask Zebulon at boss@corp.example, {made_up_text(rng, 20)}") for i in range(6)]
+    rows += [(10, "Zebulon was here. é Zebulon"), (11, "Zebulon was here. é Zebulon"), (12, "nobody was here"), (None, "so was zebulon")]
+    found = {r.doc_id: r.spans for r in personal_data.personal_data(docs(rows)).collect()}
+    assert found[10] == found[11] == "term:0:7,term:20:27" and found[12] == "" and found[None] == "term:7:14"
+    assert {r.text for r in personal_data.sanitised(docs(rows)).where("doc_id is null or doc_id > 9").collect()} == {
+        "[TERM] was here. é [TERM]", "nobody was here", "so was [TERM]"}
+
+
+@pytest.mark.parametrize("name", ["token", "apikey", "API-KEY", "accesskey", "access_key", "Passwd"])
+def test_secrets_without_digits_are_found(docs, name):
+    (row,) = personal_data.personal_data(docs([(1, f"{name}=ABCDEFGHIJKLMNOPQRST")])).collect()
+    assert row.spans == f"secret:{len(name) + 1}:{len(name) + 21}"
+
+
+def test_terms_are_counted_once_per_text(spark, docs):
+    texts = ["a b a", "a b a", "b c", "c", "", "c d"]
+    terms = docs([(1, t) for t in "abcx"]).select(personal_data._terms(F.array_join(F.array("text"), ""))[0].alias("term"), "text")
+    counted = personal_data._texts_with(docs(list(enumerate(texts))), terms.select("term"))
+    assert {r.text: r.n_texts for r in counted.join(terms, "term").collect()} == {"a": 1, "b": 2, "c": 3}
+
+
+def test_repeated_spans_of_texts_that_share_an_id(docs):
+    rng = random.Random(4)
+    passage, other = made_up_text(rng, 20), made_up_text(rng, 15)
+    rows = [(1, f"x {passage} y"), (2, f"{other} {passage} z"), (2, "short"), (2, other), (None, f"{passage} v"), (None, "w"), (None, f"u {other}")]
+    found = repeated_spans.without_repeats(docs(rows)).collect()
+    expected = [(1, f"x {passage} y"), (2, f"{other} z"), (2, "short"), (2, other), (None, "v"), (None, "w"), (None, "u")]
+    assert sorted((r.doc_id or 9, r.kept) for r in found) == sorted((i or 9, t) for i, t in expected)
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 5) / 20]) for i in range(300)]
