@@ -3,7 +3,7 @@
 The pieces are dealt to groups, and each group is packed by best-fit decreasing.
 A lower bound from dual feasible functions certifies groups that no packing
 could improve. The others exchange the pieces of their unfilled sequences and
-are packed again, in ever fewer groups, until all are certified or one is left.
+are packed again, for as long as that saves sequences. No group grows with the corpus.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from playstats.llm.tables import stored
 
 CACHED_WORDS = 400_000
 GROUP_PIECES = 50_000
+ROUNDED_PARTS = 12
+# Go on exchanging pieces while a round saves at least one sequence in so many.
+WORTHWHILE = 1_000
 SPECIAL = b"<|"
 STOPS = b",.;:!?"
 
@@ -86,18 +89,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
-    """A lower bound on the bins needed.
+    """A lower bound on the bins needed, from dual feasible functions: no bin holds more than one capacity of any.
 
-    For each cut c up to half the capacity, the function that counts pieces over
-    capacity - c as full, pieces under c as nothing and others by length is dual
-    feasible: no bin holds more than one capacity of it.
+    For each cut c up to half the capacity, pieces over capacity - c count as
+    full and pieces under c as nothing. Those between count by length, or
+    rounded down to multiples of 1/k after being taken (k + 1) / k times (exact
+    multiples of 1/(k + 1) by length). So two pieces of just over a third fill a bin.
     """
     count = np.bincount(lengths, minlength=capacity + 1)
-    pieces, tokens = np.cumsum(count), np.cumsum(count * np.arange(capacity + 1))
-    cut = np.arange(capacity // 2 + 1)
+    pieces, cut, size = np.cumsum(count), np.arange(capacity // 2 + 1), np.arange(capacity + 1)
     full = pieces[capacity] - pieces[capacity - cut]
-    middle = tokens[capacity - cut] - np.where(cut > 0, tokens[cut - 1], 0)
-    return int((full + -(-middle // capacity)).max())
+    bound = 0
+    for k in range(ROUNDED_PARTS + 1):
+        parts = max(k, 1)
+        value = size if k == 0 else np.where((k + 1) * size % capacity == 0, k * size, (k + 1) * size // capacity * capacity)
+        total = np.cumsum(count * value)
+        middle = total[capacity - cut] - np.where(cut > 0, total[cut - 1], 0)
+        bound = max(bound, int((full + -(-middle // (parts * capacity))).max()))
+    return bound
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,18 +133,19 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, np.array(room, np.int64)
 
 
-def _group_packer(columns: list[str], capacity: int, attempt: int, last: bool):
+def _group_packer(columns: list[str], capacity: int, attempt: int):
     """Packs one group; a piece is settled if its sequence is full or no packing can save one.
 
-    The emptiest sequence is never settled before the last round, so that the groups' leftovers meet.
+    The emptiest sequence is marked and not settled, so that the groups' leftovers meet.
     """
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece"], kind="stable")
         lengths = rows["length"].to_numpy()
         bins, offsets, room = best_fit(lengths, capacity)
         certified = len(room) <= fewest_bins(lengths, capacity)
+        emptiest = (bins == room.argmax()) & (room[bins] > 0)
         return rows[columns].assign(sequence_id=(attempt << 56) + (int(key[0]) << 28) + bins, offset=offsets,
-                                    settled=last | (room[bins] == 0) | (certified & (bins != room.argmax())))
+                                    settled=(room[bins] == 0) | (certified & ~emptiest), emptiest=emptiest)
 
     return run
 
@@ -145,22 +155,30 @@ def packed(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PI
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``, from 1 to ``capacity``.
     Sequences are filled from offset 0 without gaps. Ties and repeated rows are
-    packed like any others; an empty table gives an empty result.
+    packed like any others, null ids too; an empty table gives an empty result.
+    Groups have about ``group_pieces`` pieces in every round. Once a round saves
+    too little, only each group's emptiest sequence is packed again.
     """
     columns = pieces.columns
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long, settled boolean"
-    done = None
-    groups, attempt = 1 + pieces.count() // group_pieces, 0
+    schema = (f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, "
+              "sequence_id long, offset long, settled boolean, emptiest boolean")
+    done, used, left, attempt = None, None, pieces.count(), 0
     while True:
+        groups = 1 + left // group_pieces
         dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(attempt)), F.lit(groups)))
-        placed = stored(dealt.groupBy("group").applyInPandas(_group_packer(columns, capacity, attempt, groups == 1), schema), "packed")
-        settled = placed.where("settled").drop("settled")
+        placed = stored(dealt.groupBy("group").applyInPandas(_group_packer(columns, capacity, attempt), schema), "packed")
+        now = placed.where("offset = 0").count()
+        stalled = used is not None and (used - now) * WORTHWHILE < used
+        again = F.lit(False) if groups == 1 else F.col("emptiest") if stalled else ~F.col("settled")
+        settled = placed.where(~again).drop("settled", "emptiest")
         done = settled if done is None else done.unionAll(settled)
-        pieces = placed.where("not settled").select(columns)
-        left = 0 if groups == 1 else pieces.count()
+        if groups == 1:
+            return done
+        open_pieces = placed.where(again)
+        left, used = open_pieces.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
         if not left:
             return done
-        groups, attempt = min(groups // 2, 1 + left // group_pieces), attempt + 1
+        pieces, used, attempt = open_pieces.select(columns), None if stalled else used, attempt + 1
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, **columns) -> DataFrame:
