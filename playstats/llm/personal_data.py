@@ -76,19 +76,13 @@ def _span_array(spans: list[list[tuple[int, int, int]]]) -> pa.Array:
                                     pa.StructArray.from_arrays([pa.array(flat[:, k]) for k in range(3)], ["kind", "start", "end"]))
 
 
-@F.arrow_udf(SPANS)
-def entity_spans(texts: pa.Array) -> pa.Array:
-    return _span_array([find_entities(t) if t else [] for t in texts.to_pylist()])
-
-
 @F.arrow_udf(CONTEXTS)
-def _contexts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _contexts(texts: pa.Array) -> pa.Array:
     """Each entity with the whole words around it."""
     rows = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+    for text in texts.to_pylist():
         row = []
-        for span in found:
-            a, b = span["start"], span["end"]
+        for _, a, b in find_entities(text) if text else []:
             before = text[max(a - CONTEXT_CHARS, 0):a].split(" ", a > CONTEXT_CHARS)[-1]
             after = text[b:b + CONTEXT_CHARS].rsplit(" ", b + CONTEXT_CHARS < len(text))[0]
             row.append({"entity": text[a:b].lower(), "context": f"{before} {after}"})
@@ -114,49 +108,37 @@ def _hits(texts: pa.Array, bitmap: np.ndarray):
 
 
 def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many different texts each term occurs.
-
-    Texts that occur once are counted within each task. Only those that may have
-    copies are told apart by their hashes.
-    """
-    prints = docs.select(F.xxhash64("text").alias("print")).groupBy("print").agg(F.count("*").alias("n"))
-    copied = bitmap_of(prints.where("n > 1"), "print")
+    """In how many texts each term occurs, copies included; counted within each task first."""
     bitmap = bitmap_of(terms, "term")
 
     def run(batches):
+        known, totals = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            source = batch.column(1).to_numpy().view(np.uint64)
-            once = ~may_hold(copied.value, source)
-            for row, term in _hits(batch.column(0), bitmap.value):
-                alone = once[row]
-                counted, n = np.unique(term[alone], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([counted, term[~alone]])),
-                     pa.array(np.concatenate([np.zeros(len(counted), np.int64), source[row[~alone]].view(np.int64)]),
-                              mask=np.arange(len(counted) + int((~alone).sum())) < len(counted)),
-                     pa.array(np.concatenate([n, np.ones(int((~alone).sum()), np.int64)]))], ["term", "source", "n"])
+            found = [known, *(term for _, term in _hits(batch.column(0), bitmap.value))]
+            counts = np.ones(sum(map(len, found)), np.int64)
+            counts[:len(known)] = totals
+            known, place = np.unique(np.concatenate(found), return_inverse=True)
+            totals = np.bincount(place, counts, len(known)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(totals)], ["term", "n"])
 
-    found = docs.select("text", F.xxhash64("text")).mapInArrow(run, "term long, source long, n long")
-    texts = F.when(F.col("source").isNull(), F.sum("n")).otherwise(1)
-    return (found.groupBy("term", "source").agg(texts.alias("n")).join(terms, "term")
-            .groupBy("term").agg(F.sum("n").alias("n_texts")))
+    found = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_texts"))
+    return found.join(terms, "term")
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """``term``: the words (as hashes) that give an entity away.
 
     A word must stand near the entity in at least three different passages, so
-    copies of one document prove nothing.
+    copies of one document prove nothing, and in at least half of the texts that have it.
     """
-    near = (docs.where(F.size("spans") > 0).select(F.explode(_contexts("text", "spans")).alias("c"))
-            .select("c.entity", "c.context").distinct())
-    pairs = (near.select("entity", F.explode(F.array_distinct(_terms("context"))).alias("term"))
-             .groupBy("entity", "term").agg(F.count("*").alias("n_near")).where(F.col("n_near") >= MIN_CONTEXTS))
+    near = (docs.select(F.explode(_contexts(_suspect(F.col("text")))).alias("c"))
+            .groupBy("c.entity", "c.context").agg(F.count("*").alias("copies")))
+    pairs = (near.select("entity", "copies", F.explode(F.array_distinct(_terms("context"))).alias("term"))
+             .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("copies").alias("n_near")).where(F.col("contexts") >= MIN_CONTEXTS))
     terms = stored(pairs.groupBy("term").agg(F.max("n_near").alias("n_near")), "near-terms")
     if terms.isEmpty():
         return terms.select("term")
-    disclosing = (terms.join(_texts_with(docs, terms.select("term")), "term")
-                  .where(F.col("n_near") >= DISCLOSURE * F.col("n_texts")).select("term"))
+    disclosing = _texts_with(docs, terms).where(F.col("n_near") >= DISCLOSURE * F.col("n_texts")).select("term")
     return stored(disclosing, "disclosing-terms")
 
 
@@ -173,37 +155,46 @@ def _texts_to_clear(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return stored(found.join(terms, "term").groupBy("print").agg(F.collect_set("term").alias("terms")), "disclosing-texts")
 
 
+def _all_spans(text: str | None, wanted: list[int] | None) -> list[tuple[int, int, int]]:
+    """Every entity, and the given words outside of them."""
+    spans = find_entities(text) if text else []
+    if text and wanted:
+        entities = list(spans)
+        words = words_of(pa.array([text]), LETTERS_AND_DIGITS)
+        place = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+        for i in np.flatnonzero(np.isin(words.hashes.view(np.int64), wanted)):
+            a, b = int(place[words.starts[i]]), int(place[words.ends[i]])
+            if not any(a < end and start < b for _, start, end in entities):
+                spans.append((5, a, b))
+    return spans
+
+
 @F.arrow_udf(SPANS)
-def _with_terms(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
-    """Add the places of the given words, outside the spans there are."""
-    rows = []
-    for text, row, wanted in zip(texts, spans.to_pylist(), terms.to_pylist(), strict=True):
-        row = [(s["kind"], s["start"], s["end"]) for s in row]
-        if wanted:
-            words = words_of(pa.array([text.as_py()]), LETTERS_AND_DIGITS)
-            place = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-            for i in np.flatnonzero(np.isin(words.hashes.view(np.int64), wanted)):
-                a, b = int(place[words.starts[i]]), int(place[words.ends[i]])
-                if not any(a < s[2] and s[1] < b for s in row):
-                    row.append((5, a, b))
-        rows.append(row)
-    return _span_array(rows)
+def _spans(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    return _span_array([_all_spans(text.as_py(), row) for text, row in zip(texts, terms.to_pylist(), strict=True)])
+
+
+def _suspect(text: Column, *others: Column) -> Column:
+    """The text if it may hold an entity or if one of ``others`` holds, else null: nothing has to be looked for."""
+    wanted = text.rlike(MAY_HOLD_ENTITY)
+    for other in others:
+        wanted = wanted | other
+    return F.when(wanted, text)
 
 
 def _scanned(docs: DataFrame, text: str) -> DataFrame:
-    """Each row whole in ``record``, with its ``text`` and all ``spans`` found in it.
+    """Each row whole in ``record``, with the disclosing ``terms`` in its text, and ``text`` itself where there is something to find.
 
-    Entities are looked for again where they are needed, which takes less than to store the texts.
+    Texts are not stored in between: to look for entities again takes less.
     """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"),
                        F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"))
-    found = rows.withColumn("spans", entity_spans(F.when(F.col("text").rlike(MAY_HOLD_ENTITY), F.col("text"))))
-    terms = disclosing_terms(found.select("text", "spans"))
+    terms = disclosing_terms(rows.select("text"))
     if terms.isEmpty():
-        return found
+        return rows.select("record", _suspect(F.col("text")).alias("text"), F.lit(None).cast("array<long>").alias("terms"))
     to_clear = _texts_to_clear(rows, terms)
-    marked = found.join(to_clear, F.xxhash64("text") == F.col("print"), "left")
-    return marked.select("record", "text", _with_terms(F.when(F.col("terms").isNotNull(), F.col("text")), "spans", "terms").alias("spans"))
+    return (rows.join(to_clear, F.xxhash64("text") == F.col("print"), "left")
+            .select("record", _suspect(F.col("text"), F.col("terms").isNotNull()).alias("text"), "terms"))
 
 
 def _joined(spans: Column) -> Column:
@@ -220,7 +211,8 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Null texts count as empty, repeated rows are reported each, extra columns
     are ignored, and an empty table gives an empty result.
     """
-    rows = _scanned(docs.select(docs[key].alias("doc_id"), docs[text].alias("text")), "text").select("record.doc_id", "spans")
+    rows = _scanned(docs.select(docs[key].alias("doc_id"), docs[text].alias("text")), "text").select(
+        "record.doc_id", _spans("text", "terms").alias("spans"))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(N_BASE)]
     return rows.select("doc_id", *counts, _joined(F.filter("spans", lambda s: s["kind"] < N_BASE)).alias("base_spans"),
@@ -228,20 +220,16 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
 
 @F.arrow_udf(T.StringType())
-def _redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _redacted(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    """The texts with each span replaced; null where there is none."""
     out = []
-    for text, row in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        parts, done = [], 0
-        if not row:
-            out.append(text)
-            continue
-        for a, b, kind in sorted((s["start"], s["end"], s["kind"]) for s in row):
+    for value, wanted in zip(texts, terms.to_pylist(), strict=True):
+        text, parts, done = value.as_py(), [], 0
+        for a, b, kind in sorted((a, b, kind) for kind, a, b in _all_spans(text, wanted)):
             if a >= done:
                 parts += [text[done:a], f"[{KINDS[kind].upper()}]"]
-            elif b > done:
-                parts.append("")
             done = max(done, b)
-        out.append("".join([*parts, text[done:]]))
+        out.append("".join([*parts, text[done:]]) if parts else None)
     return pa.array(out, pa.string())
 
 
@@ -250,6 +238,5 @@ def sanitised(docs: DataFrame, text: str = "text") -> DataFrame:
 
     All columns are kept, and texts without personal data stay as they are.
     """
-    has_spans = F.size("spans") > 0
-    new = F.when(has_spans, _redacted(F.when(has_spans, F.col("text")), "spans")).otherwise(F.col("record")[text])
+    new = F.coalesce(_redacted("text", "terms"), F.col("record")[text])
     return _scanned(docs, text).select(*[new.alias(c) if c == text else F.col("record")[c].alias(c) for c in docs.columns])

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playstats.session import fresh_dir
 from playstats.sources.fs import delete_own
@@ -48,6 +49,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """Give every row a number of its own; returns the table, stored, and the new column's name.
+
+    For tables whose own ids may be null or occur more than once.
+    """
+    name = "row"
+    while name in df.columns:
+        name += "_"
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
 def discard(table: DataFrame) -> None:
     """Delete a table that :func:`stored` wrote, once nothing reads it any more."""
     delete_own(table.sparkSession, _folders.pop(table))

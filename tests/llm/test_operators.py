@@ -294,11 +294,11 @@ def test_secrets_without_digits_are_found(docs, name):
     assert row.spans == f"secret:{len(name) + 1}:{len(name) + 21}"
 
 
-def test_terms_are_counted_once_per_text(spark, docs):
+def test_terms_count_once_in_each_text(spark, docs):
     texts = ["a b a", "a b a", "b c", "c", "", "c d"]
     terms = docs([(1, t) for t in "abcx"]).select(personal_data._terms(F.array_join(F.array("text"), ""))[0].alias("term"), "text")
     counted = personal_data._texts_with(docs(list(enumerate(texts))), terms.select("term"))
-    assert {r.text: r.n_texts for r in counted.join(terms, "term").collect()} == {"a": 1, "b": 2, "c": 3}
+    assert {r.text: r.n_texts for r in counted.join(terms, "term").collect()} == {"a": 2, "b": 3, "c": 3}
 
 
 def test_repeated_spans_of_texts_that_share_an_id(docs):
@@ -356,6 +356,20 @@ def test_bin_bound_never_exceeds_a_packing():
         lengths = rng.integers(1, 101, rng.integers(1, 60))
         assert packing.fewest_bins(lengths, 100) <= len(packing.best_fit(lengths, 100)[2])
     assert packing.fewest_bins(np.array([60, 60, 60]), 100) == 3
+    for length, per_bin in ((700, 2), (600, 3), (420, 4), (1024, 2)):
+        assert packing.fewest_bins(np.full(1000, length), 2048) == -(-1000 // per_bin)
+
+
+@pytest.mark.parametrize("lengths, fewest", [([700], 500), ([700, 600, 5], 223), ([1000, 40], 255)])
+def test_packing_in_many_small_groups(spark, lengths, fewest):
+    pieces = spark.range(1000).selectExpr("id AS doc_id", "0 AS piece", f"element_at(array({', '.join(map(str, lengths))}), int(id % {len(lengths)}) + 1) AS length")
+    placed = packing.packed(pieces, 2048, group_pieces=60).collect()
+    assert len(placed) == len({r.doc_id for r in placed}) == 1000
+    end = {}
+    for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == end.get(r.sequence_id, 0)
+        end[r.sequence_id] = r.offset + r.length
+    assert max(end.values()) <= 2048 and len(end) <= fewest * 1.05
 
 
 def test_classifier_on_held_out_texts(spark, docs):
