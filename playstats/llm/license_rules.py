@@ -101,36 +101,93 @@ FORMS = [
 # A name with a version after it needs no other words around it.
 VERSION = "( v| version)? ?"
 
-# Licence texts and notices that do not name the licence.
+# The licences' own wording: label, a keyword, and words of its text or notice that
+# contain the keyword. A notice that also names the licence outranks the bare name.
 TEXTS = [
-    ("mit", " permission is hereby granted free of charge to any person obtaining a copy ", 35, 0.95),
-    ("isc", " permission to use copy modify and or distribute this software for any purpose ", 35, 0.95),
-    ("bsd", " redistribution and use in source and binary forms with or without modification ", 35, 0.9),
-    ("zlib", " this software is provided as is without any express or implied warranty ", 35, 0.8),
-    ("public-domain", " (released|dedicated|placed)( in)?to the public domain ", 30, 0.9),
-    ("proprietary", " all rights reserved ", 5, 0.5),
+    ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
+    ("apache-2.0", "license", "you may not use this file except in compliance with the license"),
+    ("apache-2.0", "license", "unless required by applicable law or agreed to in writing software distributed under the license"),
+    ("apache-2.0", "license", "perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("artistic-1.0", "under", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic-2.0", "license", "this license establishes the terms under which a given free software package may be copied"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
+    ("bsd", "copyright", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "copyright", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "endorse", "the names of its contributors may be used to endorse or promote products"),
+    ("bsd-4-clause", "acknowledgement", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("bsl-1.0", "permission", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("busl-1.1", "licensor", "the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use"),
+    ("cc0-1.0", "copyright", "has waived all copyright and related or neighboring rights"),
+    ("cc0-1.0", "domain", "has dedicated the work to the public domain by waiving all of his or her rights"),
+    ("cddl-1.0", "license", "subject to the terms of the common development and distribution license"),
+    ("cecill-2.1", "license", "governed by the cecill license under french law and abiding by the rules of distribution of free software"),
+    ("cpl-1.0", "license", "provided under the terms of this common public license"),
+    ("epl", "eclipse", "made available under the terms of the eclipse public license"),
+    ("epl", "eclipse", "provided under the terms of this eclipse public license"),
+    ("gfdl", "permission", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation"),
+    ("gpl", "licenses", "the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-3.0", "license", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3.0", "license", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose"),
+    ("lgpl-2.1", "license", "either version 2 1 of the license or at your option any later version"),
+    ("lgpl-3.0", "license", "gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("lppl-1.3c", "license", "distributed and or modified under the conditions of the latex project public license"),
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "permission", "the above copyright notice and this permission notice shall be included in all copies"),
+    ("mit", "sublicense", "use copy modify merge publish distribute sublicense and or sell copies of the software"),
+    ("mit", "copyright", "in no event shall the authors or copyright holders be liable for any claim damages or other liability"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("odbl-1.0", "license", "any rights in individual contents of the database are licensed under the database contents license"),
+    ("ofl-1.1", "licensed", "the ofl allows the licensed fonts to be used studied modified and redistributed freely"),
+    ("openssl", "openssl", "this product includes software developed by the openssl project"),
+    ("php-3.01", "php", "this product includes php software freely available from"),
+    ("psf-2.0", "licensee", "psf is making python available to licensee on an as is basis"),
+    ("public-domain", "domain", "(released|dedicated|placed) (in)?to the public domain"),
+    ("unicode", "permission", "permission is hereby granted free of charge to any person obtaining a copy of the unicode data files"),
+    ("unlicense", "domain", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "copyright", "in jurisdictions that recognize copyright laws the author or authors of this software dedicate any and all copyright"),
+    ("upl-1.0", "permission", "subject to the condition set forth below permission is hereby granted to any person obtaining a copy"),
+    ("w3c", "permission", "permission to copy modify and distribute this work with or without modification for any purpose and without fee or royalty"),
+    ("wtfpl", "license", "everyone is permitted to copy and distribute verbatim or modified copies of this license document"),
+    ("zlib", "warranty", "this software is provided as is without any express or implied warranty"),
+    ("zlib", "permission", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("zlib", "misrepresented", "altered source versions must be plainly marked as such and must not be misrepresented"),
 ]
 
+# No match of any rule is longer.
+MAX_WORDS = 24
 
-def rules() -> list[Rule]:
-    """Every name in every form, then the texts that name no licence."""
-    named = [Rule(label, form.format(name=name, granted=GRANTED), priority, confidence)
-             for form, priority, confidence in FORMS for label, name in NAMES]
-    versioned = [Rule(label, f" {name} ", 25, 0.85) for label, name in NAMES if VERSION in name]
-    return named + versioned + [Rule(*text) for text in TEXTS]
+
+class Signature(NamedTuple):
+    """Rules of which none matches where the pattern ``needs`` does not."""
+
+    needs: str
+    rules: list[Rule]
+
+
+def signatures() -> list[Signature]:
+    """Every name in every form, then the licences' own wording."""
+    named = [Signature(f" {name} ", [Rule(label, form.format(name=name, granted=GRANTED), priority, confidence)
+                                     for form, priority, confidence in FORMS]
+                       + [Rule(label, f" {name} ", 25, 0.85)] * (VERSION in name)) for label, name in NAMES]
+    worded = [Signature(f" {words} ", [Rule(label, f" {words} ", 35, 0.9)]) for label, _, words in TEXTS]
+    return [*named, *worded, Signature(" all rights reserved ", [Rule("proprietary", " all rights reserved ", 5, 0.5)])]
 
 
 # Every match of a rule holds one of these words, or words that begin with one of
 # these pairs: what the forms and texts say around a name, and how the versioned
 # names start, which stand alone.
-KEYWORDS = (
-    "license", "licence", "licensed", "licenced", "under", "permission", "redistribution", "warranty", "domain", "reserved",
+KEYWORDS = sorted({
+    "license", "licence", "licensed", "licenced", "under", "reserved",
     "affero", "agpl", "agpl3", "agplv3", "apache", "apache1", "apache2", "artistic", "artistic1", "artistic2", "eclipse", "epl",
-    "gpl", "gpl1", "gpl2", "gpl3", "gplv1", "gplv2", "gplv3", "lgpl", "lgpl2", "lgpl3", "lgplv2", "lgplv3", "mozilla", "mpl", "php", "php3")
+    "gpl", "gpl1", "gpl2", "gpl3", "gplv1", "gplv2", "gplv3", "lgpl", "lgpl2", "lgpl3", "lgplv2", "lgplv3", "mozilla", "mpl", "php", "php3",
+    *(keyword for _, keyword, _ in TEXTS)})
 KEYWORD_PAIRS = (("general", "public"), ("open", "software"))
 
 # The same for whole texts in any case, before any other work. It may find more.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 KEYWORD_IN_TEXT = (
-    "(?i)licen[sc]|permission|redistribution|warranty|affero|apache|artistic|eclipse|mozilla|gpl|(?<![a-z0-9])(under|epl|mpl|php3?)(?![a-z0-9])|"
+    "(?i)licen[sc]|permission|redistribution|warranty|copyright|endorse|acknowledgement|misrepresented|openssl|affero|apache|artistic|eclipse|mozilla|gpl|(?<![a-z0-9])(under|epl|mpl|php3?)(?![a-z0-9])|"
     + "|".join(BETWEEN_WORDS.join(pair) for pair in (("public", "domain"), ("rights", "reserved"), *KEYWORD_PAIRS)))

@@ -1,9 +1,10 @@
 """Find licence notices with ordered signature rules, in built-in Spark functions only.
 
-A cheap keyword test decides which texts are looked at. There, every keyword
-opens a stretch of words around it, to which all rules are applied. A detection
-inside another's span gives way to it if that one has the higher priority, or
-the same priority and a longer span.
+A cheap keyword test decides which texts are looked at. A detection inside
+another's span gives way to it if that one has the higher priority, or the same
+priority and a longer span. Every detection contains a keyword, and so does
+whatever contains the detection: it is enough to compare the matches around each
+keyword, however long the text is.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.llm.license_rules import KEYWORD_IN_TEXT, KEYWORD_PAIRS, KEYWORDS, rules
+from playstats.llm.license_rules import KEYWORD_IN_TEXT, KEYWORD_PAIRS, KEYWORDS, MAX_WORDS, signatures
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORDS_BEFORE, WORDS_AROUND = 14, 30
+# Stands for the space before the keyword that a stretch of words is about.
+HERE = "\n"
 
 # Phrases whose every place is counted, with the label each stands for.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -39,10 +41,19 @@ def _phrase_places(words: Column, phrase: str) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(words) - 1), here)
 
 
+def _any_space(pattern: str) -> str:
+    return pattern.replace(" ", r"\s")
+
+
 def _detections(stretch: Column) -> Column:
-    """The detections in one stretch of words that no other one outranks."""
-    table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in rule._asdict().items()]) for rule in rules()])
-    hits = F.filter(F.transform(table, lambda r: F.struct(
+    """The detections around a stretch's keyword that no other one outranks."""
+    def table(rules) -> Column:
+        return F.array(*[F.struct(
+            F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"), F.lit(r.confidence).alias("confidence"),
+            F.lit(rf"(?=[^\n]*\n){_any_space(r.pattern)}(?![^\n]*\n)").alias("pattern")) for r in rules])
+
+    likely = F.array(*[F.when(stretch.rlike(_any_space(s.needs)), table(s.rules)) for s in signatures()])
+    hits = F.filter(F.transform(F.flatten(F.filter(likely, lambda rules: rules.isNotNull())), lambda r: F.struct(
         r["label"].alias("label"), r["priority"].alias("priority"), r["confidence"].alias("confidence"),
         F.regexp_instr(stretch, r["pattern"]).alias("start"),
         F.length(F.regexp_substr(stretch, r["pattern"])).alias("length"))), lambda d: d["start"] > 0)
@@ -66,7 +77,8 @@ def _found(text: Column) -> Column:
             lambda a, b: a | b, [(F.get(w, i) == first) & F.coalesce(F.get(w, i + 1).startswith(second), F.lit(False))
                                  for first, second in KEYWORD_PAIRS], F.get(w, i).isin(*KEYWORDS)))
         stretches = F.array_distinct(F.transform(sites, lambda i: F.concat(
-            F.lit(" "), F.array_join(F.slice(w, F.greatest(i - WORDS_BEFORE, F.lit(0)) + 1, WORDS_AROUND), " "), F.lit(" "))))
+            F.array_join(F.concat(F.array(F.lit("")), F.slice(w, F.greatest(i - MAX_WORDS, F.lit(0)) + 1, F.least(i, F.lit(MAX_WORDS)))), " "),
+            F.lit(HERE), F.array_join(F.slice(w, i + 1, MAX_WORDS), " "), F.lit(" "))))
         return F.struct(
             F.filter(phrases, lambda p: F.size(p["places"]) > 0).alias("phrases"),
             F.flatten(F.transform(stretches, _detections)).alias("detections"))

@@ -15,6 +15,7 @@ from playstats.llm import (
     decontamination,
     graph,
     language_model,
+    license_rules,
     licenses,
     near_duplicates,
     packing,
@@ -184,7 +185,7 @@ def test_license_phrases_and_rules(spark, docs):
 def test_licenses_are_found_without_other_words_around_them(spark, docs):
     texts = {
         "This tool is GPLv3.": "gpl-3.0", "Code: Apache 2.0": "apache-2.0", "apache2": "apache-2.0", "See Apache 1.1": "apache-1.1",
-        "Released under\nCC BY 4.0": "cc-by-4.0", "placed into the public\ndomain": "public-domain",
+        "Released under\nCC BY 4.0": "cc-by-4.0", "placed into the public\ndomain": "public-domain", "released to the public domain": "public-domain",
         "All rights\nreserved": "proprietary", "GNU General\tPublic v2": "gpl-2.0", "general public3": "gpl-3.0", "gpl 1": "gpl-1.0",
         "AGPLv3": "agpl-3.0", "Affero General Public 3": "agpl-3.0", "LGPL-2.1": "lgpl-2.1", "Lesser General Public 3.0": "lgpl-3.0",
         "MPL 1.1": "mpl-1.1", "Mozilla Public 2.0": "mpl-2.0", "EPL-1.0": "epl-1.0", "Eclipse Public 2.0": "epl-2.0",
@@ -196,6 +197,33 @@ def test_licenses_are_found_without_other_words_around_them(spark, docs):
     assert found[len(texts) - 1] == [""]
 
 
+def plain_labels(text):
+    """All matches of all rules in the whole text, less those inside a match that outranks them."""
+    padded = f" {' '.join(re.findall('[a-z0-9]+', text.lower()))} "
+    hits = [(r.label, r.priority, m.start(), m.end() + 1) for s in license_rules.signatures() for r in s.rules
+            for m in re.finditer(r.pattern[:-1] + "(?= )", padded)]
+    return {label for label, priority, start, end in hits if not any(
+        a <= start and end <= b and (other > priority or other == priority and b - a > end - start) for _, other, a, b in hits)}
+
+
+def test_license_rules_match_brute_force_over_whole_texts(spark, docs):
+    assert all(keyword in words.split() or "(" in words for _, keyword, words in license_rules.TEXTS)
+    assert all(len(words.split()) <= license_rules.MAX_WORDS for _, _, words in license_rules.TEXTS)
+    parts = ["Mozilla Public License version 2.0", "under", "MIT License", "released under the terms of the", "Apache License", "Apache License, Version 2.0",
+             "GNU Lesser General Public License v3", "SPDX-License-Identifier: GPL-2.0", "BSD 3-clause license", "license", "All rights reserved."]
+    parts += [words for _, _, words in license_rules.TEXTS if "(" not in words]
+    rng = random.Random(8)
+    texts = [words for _, _, words in license_rules.TEXTS if "(" not in words]
+    apart = [f"under {'x ' * n}mozilla public license version 2.0" for n in range(30)]
+    texts += apart
+    texts += [" ".join(rng.choice(parts) + " x" * rng.choice([0, 0, 1, 5, 12]) for _ in range(rng.randrange(1, 9))) for _ in range(300)]
+    found = {r.doc_id: r for r in licenses.license_notices(docs(list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        base = set(found[i].base_labels.split(",")) - {""}
+        assert set(found[i].labels.split(",")) - {""} == plain_labels(text) | base, text
+    assert {found[texts.index(text)].labels for text in apart} == {"mpl-2.0"}
+
+
 def test_seeds_survive_two_changed_words():
     for changed in combinations(range(decontamination.MIN_WORDS), 2):
         assert any(all(i + k not in changed for k, c in enumerate(seed) if c == "1")
