@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.llm.membership import bitmap_of, may_hold
-from playstats.llm.tables import stored
+from playstats.llm.tables import numbered, stored
 from playstats.llm.words import LETTERS_AND_DIGITS, in_slices, odd_weights, windows, words_of
 
 # Whichever fifth of a passage's words is changed, one of these masks (1: the word
@@ -140,24 +140,30 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     best such passage in each (``doc_word``, ``item_word``), its length and the
     number of equal words. Items under 13 words are too short to tell from
     chance and find nothing. Null texts count as empty, repeated rows give one
-    pair, extra columns are ignored.
+    pair, and so do all rows without an id, whose ``doc_id`` is null. Texts may be
+    of any length; extra columns are ignored.
     """
     tests = stored(_item_rows(items, item_key, item_text), "test-items")
     seeds = tests.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         "item_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("item_place"))
-    passages = stored(_passages(docs, bitmap_of(seeds, "seed"), key, text), "passages")
-    hits = passages.select("doc_id", "start", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
-        "doc_id", "start", F.col("s.seeds").alias("seed"), F.col("s.places").alias("doc_place"))
-    pairs = (hits.join(seeds, "seed").select("doc_id", "start", "item_id", (F.col("doc_place") - F.col("item_place")).alias("shift"))
+    # Ids may be null or shared by several texts, so passages have numbers of their own.
+    passages, passage = numbered(_passages(docs, bitmap_of(seeds, "seed"), key, text))
+    hits = passages.select(passage, F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
+        passage, F.col("s.seeds").alias("seed"), F.col("s.places").alias("doc_place"))
+    pairs = (hits.join(seeds, "seed").select(passage, "item_id", (F.col("doc_place") - F.col("item_place")).alias("shift"))
              .distinct())
-    sides = (pairs.join(passages.select("doc_id", "start", "doc_words").distinct(), ["doc_id", "start"])
+    sides = (pairs.join(passages.select(passage, "doc_id", "start", "doc_words"), passage)
              .join(tests.select("item_id", "item_words").distinct(), "item_id"))
     best = _verified(sides).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("n_words", "n_equal", "doc_word", "item_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.doc_word", "best.item_word", "best.n_words", "best.n_equal")
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no passage of any test item, with all their columns."""
-    leaks = contaminated(docs, items, key=key, **options).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaks, docs[key] == leaks["leaked_id"], "left_anti")
+def without_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+    """The documents that hold no passage of any test item, with all their columns.
+
+    Every row is judged on its own text, whatever its id.
+    """
+    rows, row = numbered(docs)
+    leaks = contaminated(rows, items, **options | {"key": row}).select(F.col("doc_id").alias("leaked")).distinct()
+    return rows.join(leaks, rows[row] == leaks["leaked"], "left_anti").drop(row)

@@ -268,6 +268,20 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, docs):
     assert {(r.doc_word, r.item_word, r.n_words, r.n_equal) for r in found.collect()} == {(50, 0, 20, 18)}
 
 
+def test_leaks_in_rows_with_null_and_shared_ids(spark, docs):
+    rng = random.Random(6)
+    items = [(i, made_up_text(rng, 20)) for i in range(4)]
+    clean, leaks = made_up_text(rng, 60), [f"{made_up_text(rng, 30)} {text}" for _, text in items]
+    rows = [(None, leaks[0]), (None, clean), (7, leaks[1]), (7, leaks[2]), (7, clean), (8, leaks[3]), (8, leaks[3])]
+    corpus = docs(rows).withColumns({"row": F.lit(1), "start": F.lit("x"), "item_id": F.lit(None)})
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.contaminated(corpus, tests).collect()]
+    assert sorted(found, key=str) == sorted([(None, 0), (7, 1), (7, 2), (8, 3)], key=str)
+    kept = decontamination.without_leaks(corpus, tests)
+    assert kept.columns == corpus.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(None, clean), (7, clean)], key=str)
+
+
 def plain_entities(text):
     """The four base patterns applied directly."""
     def luhn(d):
