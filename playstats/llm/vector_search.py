@@ -18,6 +18,8 @@ from playstats.llm.tables import stored
 
 BLOCK_ROWS = 32_768
 QUERY_BATCH = 256
+# So many tasks share the queries to each block.
+SHARES = 8
 
 
 def build_index(vectors: np.ndarray) -> tuple[int, np.ndarray]:
@@ -105,34 +107,37 @@ def _blocks(rows: DataFrame, block_rows: int, width: int, indexed: bool) -> tupl
     blocks = 1 + rows.count() // block_rows
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("id")
+        table = table.combine_chunks().sort_by([("id", "ascending"), ("row", "ascending")])
         ids, values = table["id"].to_numpy(), _matrix(table["vector"].combine_chunks(), width)
         low, data = build_index(values) if indexed else (0, values)
-        return pa.table({"block": table["block"][:1], "low": [low], "ids": [ids.tobytes()], "data": [data.tobytes()]})
+        return pa.table({"block": table["block"][:1], "low": [low], "ids": [ids.tobytes()],
+                         "rows": [table["row"].to_numpy().tobytes()], "data": [data.tobytes()]})
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    return dealt.groupBy("block").applyInArrow(run, "block long, low long, ids binary, data binary"), blocks
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
+    return dealt.groupBy("block").applyInArrow(run, "block long, low long, ids binary, rows binary, data binary"), blocks
 
 
 def _searched(pairs: DataFrame, width: int, k: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            for row in range(len(batch)):
-                low, ids, data, query_ids, queries = (batch.column(c)[row].as_py() for c in ("low", "ids", "data", "query_ids", "queries"))
-                ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
+            for pair in range(len(batch)):
+                low, data, queries = (batch.column(c)[pair].as_py() for c in ("low", "data", "queries"))
+                ids, rows, query_ids, query_rows = (np.frombuffer(batch.column(c)[pair].as_py(), np.int64)
+                                                    for c in ("ids", "rows", "query_ids", "query_rows"))
                 slices = np.frombuffer(data, np.uint64).reshape(width, -1, -(-len(ids) // 64))
                 everyone = np.packbits(np.arange(slices.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
                 found = []
-                for query_id, query in zip(query_ids, np.frombuffer(queries, np.int64).reshape(-1, width), strict=True):
+                for query_id, query_row, query in zip(query_ids, query_rows, np.frombuffer(queries, np.int64).reshape(-1, width), strict=True):
                     allowed = everyone.copy()
-                    for own in range(*np.searchsorted(ids, [query_id, query_id + 1])):
+                    for own in np.flatnonzero(rows == query_row):
                         allowed[own >> 6] &= ~(np.uint64(1) << np.uint64(own & 63))
                     total, offset = scores(slices, low, query)
                     best = best_rows(total, allowed, k)
-                    found.append((np.full(len(best), query_id), ids[best], _numbers(total, best) + offset))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+                    found.append((np.full(len(best), query_row), np.full(len(best), query_id), ids[best], _numbers(total, best) + offset))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
+                                                 ["query_row", "query_id", "vec_id", "score"])
 
-    return pairs.mapInArrow(run, "query_id long, vec_id long, score long")
+    return pairs.mapInArrow(run, "query_row long, query_id long, vec_id long, score long")
 
 
 def top_vectors(vectors: DataFrame, is_query: str, k: int = 20, scale: int = 64,
@@ -143,20 +148,24 @@ def top_vectors(vectors: DataFrame, is_query: str, k: int = 20, scale: int = 64,
     ``id`` holds; every other row is a candidate. Components x count as
     floor(scale * x). Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id, and a query has fewer rows if there
-    are fewer candidates. Rows with a null id, a null vector or a null or
+    are fewer candidates. Rows that share an id are candidates of their own, also
+    for each other, and each that is a query gets its own ranks. An empty table
+    gives an empty result; extra columns are ignored. Rows with a null id, a null vector or a null or
     non-finite component take no part, and shorter vectors are filled up with
     zeros. Scores must fit 62 bits.
     """
     component = vectors[vector].cast("array<double>")
     usable = F.coalesce(F.forall(component, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))), F.lit(False))
     rows = stored(vectors.where(usable & vectors[key].isNotNull()).select(
-        vectors[key].cast("long").alias("id"), F.transform(component, lambda x: F.floor(x * scale)).alias("vector")), "vectors")
+        F.monotonically_increasing_id().alias("row"), vectors[key].cast("long").alias("id"), F.transform(component, lambda x: F.floor(x * scale)).alias("vector")), "vectors")
     width = max(rows.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
     index, blocks = _blocks(rows, BLOCK_ROWS, width, indexed=True)
     queries, _ = _blocks(rows.where(is_query), QUERY_BATCH, width, indexed=False)
-    asked = queries.select(F.col("ids").alias("query_ids"), F.col("data").alias("queries"),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
-    found = _searched(asked.join(stored(index, "vector-index"), "block"), width, k)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    asked = queries.select(
+        F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows"), F.col("data").alias("queries"), (F.col("block") % SHARES).alias("share"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    shared = stored(index, "vector-index").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    found = _searched(asked.join(shared, ["block", "share"]), width, k)
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -365,6 +365,22 @@ def test_vectors_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_vectors_that_share_an_id_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(vector_search, "QUERY_BATCH", 4)
+    rng = np.random.default_rng(2)
+    rows = [(i % 50, [float(x) for x in rng.integers(-9, 10, 6)]) for i in range(130)]
+    rows += [rows[20]] * 3 + [(0, rows[7][1])] * 30
+    expected = []
+    for own, (q, query) in enumerate(rows):
+        if q % 20 == 0:
+            best = sorted((-int(np.dot(query, v)), i) for row, (i, v) in enumerate(rows) if row != own)[:20]
+            expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "'x' AS row", "0 AS id", "1 AS block", "2 AS share")
+    found = vector_search.top_vectors(table, "id % 20 = 0", scale=1)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_word_cache_gives_the_tokenizers_ids(tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     for text in ["It's 12 O'CLOCK,, café É́ x y z", "\x1c a\x01b ΣΑΣ İ ", "", "a <|endoftext|> b", "don't can't!!... $5.00"]:
