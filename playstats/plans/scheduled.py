@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.plans import jobs, publish, quality
+from playstats.plans import erasure, jobs, publish, quality
 from playstats.schemas import ARTISTS, PLAY_COLUMNS
 from playstats.sources import play_store
 
@@ -24,19 +24,26 @@ def create_store(artists: DataFrame, root: str) -> None:
     jobs.write_artist_table(artists, f"{root}/artists")
 
 
+def load(landed: DataFrame, root: str) -> None:
+    """Store new responses and merge their plays into the history; erased listeners' are left out."""
+    landed = erasure.without_erased(landed, root)
+    jobs.ingest_snapshots(landed, f"{root}/raw_history", f"{root}/quarantine")
+    jobs.fold_plays(landed, f"{root}/track_history", f"{root}/rejects", play_store.MONTH).unpersist()
+
+
 def run(landed: DataFrame, catalogue: DataFrame, root: str, database: str, now: dt.datetime) -> DataFrame:
     """Take in the responses landed since the last run and bring every table up to date.
 
     New responses are stored, their new lead artists looked up in ``catalogue``, and their plays
-    merged into the history; older responses are not read again. The marts are then
+    merged into the history; older responses are not read again, and those of erased listeners are left out. The marts are then
     published as views in ``database``, with ``mart_checks``, the outcome of every
     assertion on them, and ``source_freshness`` as of ``now``. Returns how many
     rows each table holds and how many of its assertions fail.
     """
     spark = landed.sparkSession
-    jobs.ingest_snapshots(landed, f"{root}/raw_history", f"{root}/quarantine")
+    landed = erasure.without_erased(landed, root)
+    load(landed, root)
     jobs.add_new_artists(landed, f"{root}/artists", catalogue, now)
-    jobs.fold_plays(landed, f"{root}/track_history", f"{root}/rejects", play_store.MONTH).unpersist()
 
     stored = jobs.read_stored_snapshots(spark, f"{root}/raw_history")
     artists = spark.read.schema(ARTISTS).parquet(f"{root}/artists")

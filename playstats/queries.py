@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.operators import affinity, artist_dim, completeness, items as item_ops, sessions, windows
+from playstats.operators import affinity, artist_dim, completeness, genre_repair, items as item_ops, sessions, skips, windows
 from playstats.operators.attribution import primary_artist_plays, primary_genre_plays
 from playstats.operators.measures import track_play_measures as track_measures
 from playstats.operators.plays import play_history_build as build_plays
 from playstats.operators.plays import plays_after_cursor as after_cursor
-from playstats.plans import dashboard, engagement, jobs, marts, publish, quality, scheduled
+from playstats.plans import churn, dashboard, engagement, erasure, jobs, mart_sync as syncing, marts, publish, quality, scheduled
 from playstats.schemas import ARTIST_COLUMNS, PLAY_COLUMNS, STORED_SNAPSHOT_COLUMNS
 from playstats.session import fresh_dir, materialize, use_utc
 from playstats.sources import play_store
@@ -281,6 +281,25 @@ def listener_retention(spark, folder):
     return engagement.listener_retention(_shared_plays(spark, folder))
 
 
+def track_skip_rates(spark, folder):
+    """Per track, how often it is cut short."""
+    return skips.track_skip_rates(_shared_plays(spark, folder))
+
+
+def artist_genre_repair(spark, folder):
+    """A genre for every played artist that has none."""
+    t = _tables(spark, folder)
+    plays = materialize(build_plays(t.feed_snapshots), "plays")
+    return genre_repair.artist_genre_repair(plays, t.artists, parse_lookups(t.artist_responses), affinity.similar_artists(plays))
+
+
+def listener_churn(spark, folder):
+    """Who was likely to stop listening at the start of 2026, and who did."""
+    t = _tables(spark, folder)
+    known = t.feed_snapshots.where(F.col("collected_at") < F.lit(SECOND_RUN_FROM).cast("timestamp"))
+    return churn.listener_churn(materialize(build_plays(known), "known-plays"), build_plays(t.feed_snapshots), SECOND_RUN_FROM)
+
+
 # --- dashboard ----------------------------------------------------------------
 
 def recent_page(spark, folder):
@@ -444,3 +463,26 @@ def scheduled_run(spark, folder):
                      for received in (~since, since))
     columns = ["run", "table_name", "row_count", "failed_assertions"]
     return first.withColumn("run", F.lit(1)).select(columns).union(second.withColumn("run", F.lit(2)).select(columns))
+
+
+def mart_sync(spark, folder):
+    """Bring a copy of the marts from the start of 2026 up to date, and count what changed."""
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "mart-sync")
+    known = t.feed_snapshots.where(F.col("collected_at") < F.lit(SECOND_RUN_FROM).cast("timestamp"))
+    before, after = (publish.build_marts(materialize(build_plays(s), "plays"), t.artists) for s in (known, t.feed_snapshots))
+    publish.publish_views(spark, before, root, "website", publish.MART_DESCRIPTIONS)
+    return syncing.sync_marts(after, root, "website")
+
+
+def listener_erasure(spark, folder):
+    """Erase every tenth listener id from a full store, and count each table's rows before and after."""
+    t = _tables(spark, folder)
+    root = fresh_dir(spark, "listener-erasure")
+    scheduled.load(t.feed_snapshots, root)
+    erasure.publish_reports(t.artists, root, "reports")
+    before = {name: table.count() for name, table in erasure.tables(spark, root, "reports").items()}
+    erasure.erase_listeners(_listeners(t).where("listener_id % 10 = 0"), t.artists, root, "reports")
+    after = erasure.tables(spark, root, "reports")
+    return spark.createDataFrame([(name, n, after[name].count()) for name, n in before.items()],
+                                 "table_name STRING, rows_before BIGINT, rows_after BIGINT")
