@@ -179,36 +179,49 @@ def _join_artist_images(agg: DataFrame, artists: DataFrame) -> DataFrame:
             .drop("name_key").withColumnRenamed("artist_name", "artist_names"))
 
 
-def top_artists_rolling(plays: DataFrame, artists: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Per listener and trailing window, the ``n`` most played primary artists."""
-    anchored = with_anchor(primary_artist_plays(plays), BY)
-    agg = windowed_measures(anchored, [*BY, "artist_name"])
-    joined = _join_artist_images(agg, artists)
+def artists_by_window(plays: DataFrame) -> DataFrame:
+    """Per listener and primary artist, the measures of every trailing window."""
+    return windowed_measures(with_anchor(primary_artist_plays(plays), BY), [*BY, "artist_name"])
+
+
+def artists_by_period(plays: DataFrame) -> DataFrame:
+    """Per listener, month or year and primary artist, the play measures."""
+    return period_measures(primary_artist_plays(plays), BY, ["artist_name"])
+
+
+def top_artists_rolling(plays: DataFrame, artists: DataFrame, n: int = TOP_N, measures: DataFrame | None = None) -> DataFrame:
+    """Per listener and trailing window, the ``n`` most played primary artists.
+
+    ``measures`` is the outcome of :func:`artists_by_window`, where it is already known.
+    """
+    joined = _join_artist_images(artists_by_window(plays) if measures is None else measures, artists)
     stacked = stack_windows(joined, BY, extra=["artist_names", "image_url", "artist_id"])
     ranked = rank_top_n(stacked, [*BY, "window_key"], chart_order("artist_names", "artist_id"), n)
     return _units(ranked).select(*BY, *WINDOW, "artist_names", "image_url", "play_count", *TIME,
                                  "last_played_at", "rank")
 
 
-def top_artists_calendar(plays: DataFrame, artists: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Per listener, month and year, the ``n`` most played primary artists."""
-    periods = period_measures(primary_artist_plays(plays), BY, ["artist_name"])
-    joined = _join_artist_images(periods, artists)
+def top_artists_calendar(plays: DataFrame, artists: DataFrame, n: int = TOP_N, measures: DataFrame | None = None) -> DataFrame:
+    """Per listener, month and year, the ``n`` most played primary artists.
+
+    ``measures`` is the outcome of :func:`artists_by_period`, where it is already known.
+    """
+    joined = _join_artist_images(artists_by_period(plays) if measures is None else measures, artists)
     ranked = rank_top_n(joined, [*BY, "period_type", "period_start"],
                         chart_order("artist_names", "artist_id"), n)
     return _units(ranked).select(*BY, *PERIOD, "artist_names", "image_url", "play_count", *TIME,
                                  "last_played_at", "rank")
 
 
-def top_genres_rolling(plays: DataFrame, artists: DataFrame, n: int = TOP_N) -> DataFrame:
+def top_genres_rolling(plays: DataFrame, artists: DataFrame, n: int = TOP_N, measures: DataFrame | None = None) -> DataFrame:
     """Per listener and trailing window, the ``n`` most played primary genres.
 
     The anchor comes from all plays with a primary artist, before plays
     without a genre drop out. Plays are aggregated per artist name first; the
     genre join multiplies those few rows by their namesakes, not the plays.
+    ``measures`` is the outcome of :func:`artists_by_window`, where it is already known.
     """
-    anchored = with_anchor(primary_artist_plays(plays), BY)
-    per_artist = windowed_measures(anchored, [*BY, "artist_name"])
+    per_artist = artists_by_window(plays) if measures is None else measures
     genres = genre_dimension(artists)
     credited = per_artist.join(genres, per_artist.artist_name == genres.name_key)
     per_genre = reaggregate_windowed(credited, [*BY, "genre"])
@@ -218,9 +231,12 @@ def top_genres_rolling(plays: DataFrame, artists: DataFrame, n: int = TOP_N) ->
                                  "rank")
 
 
-def top_genres_calendar(plays: DataFrame, artists: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Per listener, month and year, the ``n`` most played primary genres."""
-    periods = period_measures(primary_artist_plays(plays), BY, ["artist_name"])
+def top_genres_calendar(plays: DataFrame, artists: DataFrame, n: int = TOP_N, measures: DataFrame | None = None) -> DataFrame:
+    """Per listener, month and year, the ``n`` most played primary genres.
+
+    ``measures`` is the outcome of :func:`artists_by_period`, where it is already known.
+    """
+    periods = artists_by_period(plays) if measures is None else measures
     genres = genre_dimension(artists)
     credited = periods.join(genres, periods.artist_name == genres.name_key)
     per_genre = credited.groupBy(*BY, *PERIOD, "genre").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.plans import dashboard, marts, quality
+from playstats.session import materialize
 
 # Table descriptions of the nine marts.
 MART_DESCRIPTIONS = {
@@ -92,18 +93,24 @@ def publish_views(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                                       "description STRING")
 
 
-def build_marts(plays: DataFrame, artists: DataFrame) -> dict[str, DataFrame]:
-    """The nine marts over a play table and the artist dimension."""
+def build_marts(plays: DataFrame, artists: DataFrame, share: bool = True) -> dict[str, DataFrame]:
+    """The nine marts over a play table and the artist dimension.
+
+    The artist and genre charts share their measures per artist, which are computed once and
+    stored in the scratch folder. With ``share=False`` no such copy is left there.
+    """
+    by_window = materialize(marts.artists_by_window(plays), "artists-by-window") if share else None
+    by_period = materialize(marts.artists_by_period(plays), "artists-by-period") if share else None
     return {
         "recent_tracks": marts.recent_tracks(plays),
         "daily_listening_totals": marts.daily_listening_totals(plays),
         "listening_totals_windows": marts.listening_totals_windows(plays),
         "top_tracks_rolling": marts.top_tracks_rolling(plays),
         "top_tracks_calendar": marts.top_tracks_calendar(plays),
-        "top_artists_rolling": marts.top_artists_rolling(plays, artists),
-        "top_artists_calendar": marts.top_artists_calendar(plays, artists),
-        "top_genres_rolling": marts.top_genres_rolling(plays, artists),
-        "top_genres_calendar": marts.top_genres_calendar(plays, artists),
+        "top_artists_rolling": marts.top_artists_rolling(plays, artists, measures=by_window),
+        "top_artists_calendar": marts.top_artists_calendar(plays, artists, measures=by_period),
+        "top_genres_rolling": marts.top_genres_rolling(plays, artists, measures=by_window),
+        "top_genres_calendar": marts.top_genres_calendar(plays, artists, measures=by_period),
     }
 
 

@@ -165,3 +165,11 @@ def test_number_rows_matches_a_sorted_list(spark):
     got = sorted((r.position, r.k) for r in numbered.collect())
     want = list(enumerate(sorted((r.k for r in df.collect()), reverse=True), start=1))
     assert got == want
+
+
+def test_artist_and_genre_charts_share_their_measures(spark):
+    plays = play_history_build(feed(spark, [(1, 7, "2024-01-02T11:00:00", payload([item("2024-01-01T10:00:00Z")]))]))
+    charts = build_marts(plays, artists(spark, [("a1", "Zed", "i", ["rock"], 5)]))
+    for kind in ("rolling", "calendar"):
+        measures = [set(charts[f"top_{what}_{kind}"].inputFiles()) for what in ("artists", "genres")]
+        assert measures[0] and measures[0] == measures[1]
