@@ -33,13 +33,17 @@ def without_erased(rows: DataFrame, root: str) -> DataFrame:
     return rows if erased is None else rows.join(erased, "listener_id", "left_anti").select(*rows.columns)
 
 
-def publish_reports(artists: DataFrame, root: str, database: str) -> None:
-    """Publish the marts and the service-wide charts from the store's plays."""
+def publish_reports(artists: DataFrame, root: str, database: str, listener_marts: dict[str, DataFrame] | None = None) -> None:
+    """Publish the marts and the service-wide charts from the store's plays.
+
+    ``listener_marts`` are the nine marts, where their rows are already known.
+    """
     plays = play_store.read_plays(artists.sparkSession, f"{root}/track_history").select(*PLAY_COLUMNS)
+    known = publish.build_marts(plays, artists, share=False) if listener_marts is None else listener_marts
     service = {"global_daily_totals": marts.global_daily_totals(plays),
                "global_top_tracks_calendar": marts.global_top_tracks_calendar(plays),
                "global_top_artists_rolling": marts.global_top_artists_rolling(plays, artists)}
-    publish.publish_views(artists.sparkSession, {**publish.build_marts(plays, artists), **service}, f"{root}/marts", database,
+    publish.publish_views(artists.sparkSession, {**known, **service}, f"{root}/marts", database,
                           {**publish.MART_DESCRIPTIONS, **SERVICE_REPORTS})
 
 
@@ -80,7 +84,7 @@ def _written(partition: str | None = None) -> Callable[[DataFrame, str], None]:
     return write
 
 
-def erase_listeners(requests: DataFrame, artists: DataFrame, root: str, database: str) -> None:
+def erase_listeners(requests: DataFrame, artists: DataFrame, root: str, database: str, marts_current: bool = False) -> None:
     """Erase the listeners in ``requests`` as if they had never been there.
 
     The requests are stored first, so later loads leave these listeners out even if they are
@@ -88,6 +92,10 @@ def erase_listeners(requests: DataFrame, artists: DataFrame, root: str, database
     are published anew, and the earlier versions of all reports in the store are emptied, also for
     readers still at work on them. Reports of the recurring run that are not
     published here stay empty until its next run.
+
+    A listener's rows in the nine marts come from that listener's plays alone. So if the marts were published from the
+    store's present plays and from ``artists``, as ``marts_current`` says, they are
+    published anew without the erased rows; otherwise they are computed again. The service-wide charts always are.
     """
     spark = requests.sparkSession
     listeners = requests.select(F.col("listener_id").cast("bigint")).where("listener_id is not null").distinct()
@@ -106,7 +114,8 @@ def erase_listeners(requests: DataFrame, artists: DataFrame, root: str, database
 
     earlier = [(report.rstrip("/").rsplit("/", 1)[-1], version)
                for report in fs.list_dirs(spark, f"{root}/marts") for version in fs.list_dirs(spark, report)]
-    publish_reports(artists, root, database)
+    kept = {name: without_erased(spark.table(f"`{database}`.`{name}`"), root) for name in publish.MART_DESCRIPTIONS} if marts_current else None
+    publish_reports(artists, root, database, kept)
     for name, version in earlier:
         view = f"`{database}`.`{name}`"
         _emptied(spark, version, spark.table(view).schema if spark.catalog.tableExists(view) else REQUESTS_DDL)

@@ -34,6 +34,8 @@ def append_new(df: DataFrame, path: str, key: list[str], ddl: str,
     """Append rows whose key the table at ``path`` does not hold yet.
 
     Copies of a row share its partition, so only the partitions of the new rows are searched.
+    Each partition's new rows are brought together before they are written; otherwise
+    every task would add a small file to every partition.
     """
     spark = df.sparkSession
     existing = fs.read_parquet_or_none(spark, path, ddl)
@@ -44,8 +46,9 @@ def append_new(df: DataFrame, path: str, key: list[str], ddl: str,
         df = df.join(existing.select(*key), key, "left_anti")
     writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def ingest_snapshots(landed: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:

@@ -482,7 +482,7 @@ def listener_erasure(spark, folder):
     scheduled.load(t.feed_snapshots, root)
     erasure.publish_reports(t.artists, root, "reports")
     before = {name: table.count() for name, table in erasure.tables(spark, root, "reports").items()}
-    erasure.erase_listeners(_listeners(t).where("listener_id % 10 = 0"), t.artists, root, "reports")
+    erasure.erase_listeners(_listeners(t).where("listener_id % 10 = 0"), t.artists, root, "reports", marts_current=True)
     after = erasure.tables(spark, root, "reports")
     return spark.createDataFrame([(name, n, after[name].count()) for name, n in before.items()],
                                  "table_name STRING, rows_before BIGINT, rows_after BIGINT")

@@ -107,3 +107,19 @@ def test_mart_refresh_publishes_described_tables(spark, data_dir):
     comments = {r.col_name: r.comment for r in table}
     assert comments["play_count"] == "Number of plays."
     assert any(r.col_name == "Comment" for r in table)
+
+
+def test_new_responses_add_one_file_to_each_day(spark):
+    root = fresh_dir(spark, "files-test")
+    plays = payload([item("2024-01-01T10:00:00Z")])
+    rows = feed(spark, [(i, 7, f"2024-01-0{i % 3 + 1}T11:00:00", plays) for i in range(60)]).repartition(8)
+    jobs.ingest_snapshots(rows, f"{root}/s", f"{root}/q")
+    stored = jobs.read_stored_snapshots(spark, f"{root}/s")
+    assert stored.count() == 60 and len(stored.inputFiles()) == 3
+
+
+def test_first_batch_goes_straight_into_the_play_table(spark):
+    root = fresh_dir(spark, "first-batch-test")
+    jobs.fold_plays(_snapshots(spark, [1, 2]), f"{root}/plays", f"{root}/rejects", play_store.MONTH).unpersist()
+    assert _months(spark, f"{root}/plays") == [1, 2]
+    assert not os.path.exists(f"{root}/plays__staging")

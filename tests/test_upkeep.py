@@ -144,7 +144,8 @@ def every_stored_listener(spark, root):
     return {r.listener_id for r in rows.distinct().collect()} - {None}
 
 
-def test_erased_listeners_leave_no_row_and_do_not_come_back(spark, landed, known):
+@pytest.mark.parametrize("marts_current", [False, True])
+def test_erased_listeners_leave_no_row_and_do_not_come_back(spark, landed, known, marts_current):
     stores = [fresh_dir(spark, "erasure-test") for _ in range(2)]
     gone = F.col("listener_id").isin(0, 3)
     for root, rows, database in zip(stores, (landed, landed.where(~gone)), ("erased", "never_there"), strict=True):
@@ -152,7 +153,7 @@ def test_erased_listeners_leave_no_row_and_do_not_come_back(spark, landed, known
         erasure.publish_reports(known, root, database)
     assert every_stored_listener(spark, stores[0]) == {0, 1, 2, 3}
     requests = landed.where(gone).select("listener_id")
-    erasure.erase_listeners(requests, known, stores[0], "erased")
+    erasure.erase_listeners(requests, known, stores[0], "erased", marts_current)
     assert every_stored_listener(spark, stores[0]) == {1, 2}
     scheduled.load(landed, stores[0])
     expected = erasure.tables(spark, stores[1], "never_there")
