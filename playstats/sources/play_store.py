@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.operators.plays import merge_plays
+from playstats.operators.plays import keep_winners, merge_plays
 from playstats.schemas import PLAY_COLUMNS, PLAY_LINEAGE
 from playstats.sources import fs
 
@@ -100,9 +100,10 @@ def _publish(spark: SparkSession, staged: str, table_path: str) -> None:
     granularity = table_granularity(spark, staged)
     if granularity is None:
         return
-    rows = read_plays(spark, staged)
-    (_writer(rows, granularity).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .parquet(table_path))
+    # The staged files already hold one partition each, so they are copied without another shuffle.
+    (read_plays(spark, staged).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy(partition_column(granularity)).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(table_path))
 
 
 def _pending(spark: SparkSession, table_path: str) -> list[str]:
@@ -124,6 +125,8 @@ def upsert_plays(spark: SparkSession, table_path: str, batch: DataFrame, batch_w
                  granularity: str = DAY) -> DataFrame:
     """Merge ``batch`` (play rows with lineage) into the stored table.
 
+    With ``batch_wins`` the batch holds one row per play key. Without it, the batch may
+    hold every candidate: the winner rule is applied once, to stored and new rows together.
     Only the partitions the batch touches are read and rewritten: their values,
     at most one per day or month, are put into the scan's filter. An existing
     table keeps its layout; ``granularity`` applies to a new one. Returns the
@@ -139,6 +142,11 @@ def upsert_plays(spark: SparkSession, table_path: str, batch: DataFrame, batch_w
         stored = read_plays(spark, table_path)
         affected = stored.where(F.col(column).isin([row[0] for row in touched.collect()])).drop(column)
         merged = merge_plays(affected, merged, batch_wins=batch_wins)
+    elif not batch_wins:
+        # Nothing to protect yet, and a batch repeated after a failure converges to the same rows.
+        (_writer(stored_columns(with_partition(keep_winners(merged), granularity), granularity), granularity)
+         .mode("append").parquet(table_path))
+        return touched
     staged = os.path.join(_staging_root(table_path), f"run-{uuid.uuid4().hex}")
     (_writer(stored_columns(with_partition(merged, granularity), granularity), granularity)
      .mode("overwrite").parquet(staged))
