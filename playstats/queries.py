@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playstats.operators import affinity, artist_dim, completeness, genre_repair, items as item_ops, sessions, skips, windows
 from playstats.operators.attribution import primary_artist_plays, primary_genre_plays
 from playstats.operators.measures import track_play_measures as track_measures
+from playstats.operators.plays import keep_winners, play_candidates
 from playstats.operators.plays import play_history_build as build_plays
 from playstats.operators.plays import plays_after_cursor as after_cursor
 from playstats.plans import churn, dashboard, engagement, erasure, jobs, mart_sync as syncing, marts, publish, quality, scheduled
@@ -469,8 +470,9 @@ def mart_sync(spark, folder):
     """Bring a copy of the marts from the start of 2026 up to date, and count what changed."""
     t = _tables(spark, folder)
     root = fresh_dir(spark, "mart-sync")
-    known = t.feed_snapshots.where(F.col("collected_at") < F.lit(SECOND_RUN_FROM).cast("timestamp"))
-    before, after = (publish.build_marts(materialize(build_plays(s), "plays"), t.artists) for s in (known, t.feed_snapshots))
+    candidates = materialize(play_candidates(t.feed_snapshots), "play-candidates")
+    known = candidates.where(F.col("ingested_at") < F.lit(SECOND_RUN_FROM).cast("timestamp"))
+    before, after = (publish.build_marts(materialize(keep_winners(c).select(*PLAY_COLUMNS), "plays"), t.artists) for c in (known, candidates))
     publish.publish_views(spark, before, root, "website", publish.MART_DESCRIPTIONS)
     return syncing.sync_marts(after, root, "website")
 
