@@ -18,7 +18,7 @@ from playstats.operators.items import explode_items, typed_items
 from playstats.operators.plays import keep_winners, snapshots_since
 from playstats.schemas import PLAY_COLUMNS, PLAY_LINEAGE
 from playstats.sources import fs, play_store
-from playstats.sources.feed import ITEM_COUNT_SHAPE, snapshot_status, storable_snapshots, with_payload
+from playstats.sources.feed import ITEM_COUNT_SHAPE, snapshot_status, with_payload
 
 SNAPSHOT_PARTITION = "collected_date"
 STORED_SNAPSHOT_DDL = ("id BIGINT, listener_id BIGINT, collected_at TIMESTAMP, payload STRING, "
@@ -44,7 +44,6 @@ def append_new(df: DataFrame, path: str, key: list[str], ddl: str,
             touched = [row[0] for row in df.select(partition_by).distinct().collect()]
             existing = existing.where(F.col(partition_by).isin(touched))
         df = df.join(existing.select(*key), key, "left_anti")
-    writer = df.write.mode("append")
     if partition_by:
         df.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
     else:
@@ -150,7 +149,6 @@ def fold_plays(batch: DataFrame, table_path: str, rejects_path: str,
     """
     spark = batch.sparkSession
     typed = typed_feed_items(batch).persist(StorageLevel.DISK_ONLY)
-    winners = keep_winners(candidate_rows(typed))
     append_new(rejected_rows(typed), rejects_path, ["snapshot_id", "position"], REJECT_DDL)
     touched = play_store.upsert_plays(spark, table_path, candidate_rows(typed), batch_wins=False, granularity=granularity)
     touched.count()
@@ -164,7 +162,7 @@ def add_new_artists(batch: DataFrame, artists_path: str, catalogue: DataFrame, n
     An artist whose lookup comes later is added when next played, or by the backfill.
     """
     current = batch.sparkSession.read.schema(schemas.ARTISTS).parquet(artists_path)
-    leads = artist_dim.lead_artist_ids(storable_snapshots(batch, distinct=False))
+    leads = artist_dim.lead_artist_ids(batch)
     new_ids = artist_dim.new_artist_ids(leads, current)
     added = artist_dim.new_artist_rows(artist_dim.resolve_artists(new_ids, catalogue), now)
     added.select(*schemas.ARTIST_COLUMNS).write.mode("append").parquet(artists_path)
