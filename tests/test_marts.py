@@ -168,8 +168,7 @@ def test_number_rows_matches_a_sorted_list(spark):
 
 
 def test_artist_and_genre_charts_share_their_measures(spark):
-    plays = play_history_build(feed(spark, [(1, 7, "2024-01-02T11:00:00", payload([item("2024-01-01T10:00:00Z")]))]))
-    charts = build_marts(plays, artists(spark, [("a1", "Zed", "i", ["rock"], 5)]))
+    charts = build_marts(plays(spark, [("2024-01-01T10:00:00", "t1", "One", "Zed", 1000)]), artists(spark, [("a1", "Zed", "i", ["rock"], 5)]))
     for kind in ("rolling", "calendar"):
         measures = [set(charts[f"top_{what}_{kind}"].inputFiles()) for what in ("artists", "genres")]
         assert measures[0] and measures[0] == measures[1]
